@@ -1,0 +1,24 @@
+"""Partitioning helpers shared by the jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def cluster_cores(df: DataFrame) -> int:
+    """The session's default parallelism: roughly the number of task slots."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread rows over the cluster when the source gives fewer partitions than cores.
+
+    A table stored as one large row group is read by one task; exploding it there would leave
+    the other cores idle. A well-split source is left alone, so no shuffle is added at scale.
+    Hashing on ``keys`` lets a later aggregation or de-duplication on those keys reuse the
+    partitioning.
+    """
+    cores = cluster_cores(df)
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
