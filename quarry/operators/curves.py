@@ -166,3 +166,83 @@ def judge_pairs(pairs: DataFrame, t: float = 0.5, u: float = 0.3, keep: tuple[st
 def evidence(judge: str = "judge") -> Column:
     """The evidence part of a verdict text, after '#'."""
     return F.substring_index(F.col(judge), "#", -1)
+
+
+def pair_profile(pairs: DataFrame, thresholds: tuple[float, ...]) -> DataFrame:
+    """Per pair: ``dt, valid, n_active`` and ``n_exceed_<i>`` for each gap threshold ``i``.
+
+    The same staged rule as ``judge_pairs``; several thresholds share one floor computation.
+    """
+    first = pairs.select(
+        "dt", "a", "c",
+        (cf.complete_series("a") & cf.complete_series("c")).alias("valid"),
+        cf.series_sum("a").alias("_a_sum"),
+        cf.series_sum("c").alias("_c_sum"),
+    )
+    valid = F.col("valid")
+    second = first.select(
+        "dt", "a", "c", "valid",
+        F.when(valid, F.least(F.col("_a_sum") / F.lit(float(cf.SLOTS)), F.col("_c_sum") / F.lit(float(cf.SLOTS)))).alias("_floor"),
+    )
+    floor = F.col("_floor")
+    return second.select(
+        "dt", "valid",
+        F.when(valid, cf.active_count("a", "c", floor)).cast("int").alias("n_active"),
+        *[
+            F.when(valid, cf.exceed_count("a", "c", floor, F.lit(float(t)))).cast("int").alias(f"n_exceed_{i}")
+            for i, t in enumerate(thresholds)
+        ],
+    )
+
+
+def slot_profile(pairs: DataFrame, t: float) -> DataFrame:
+    """``slot, n_active, n_exceed`` over the valid pairs, for the slots that occur.
+
+    Each pair contributes a 96-entry array of per-slot flags that is exploded and counted
+    map-side, so only 96 partial rows per task reach the shuffle.
+    """
+    first = pairs.select(
+        "a", "c",
+        (cf.complete_series("a") & cf.complete_series("c")).alias("valid"),
+        cf.series_sum("a").alias("_a_sum"),
+        cf.series_sum("c").alias("_c_sum"),
+    ).where("valid")
+    second = first.select(
+        "a", "c", F.least(F.col("_a_sum") / F.lit(float(cf.SLOTS)), F.col("_c_sum") / F.lit(float(cf.SLOTS))).alias("_floor")
+    )
+    flags = second.select(F.posexplode(cf.slot_flags("a", "c", F.col("_floor"), F.lit(float(t)))).alias("i", "f"))
+    return flags.groupBy((F.col("i") + 1).cast("int").alias("slot")).agg(
+        F.count_if(F.col("f.active")).alias("n_active"), F.count_if(F.col("f.exceeds")).alias("n_exceed")
+    )
+
+
+def curve_quality(curves: DataFrame) -> DataFrame:
+    """Per ``(dt, phase_flag)``: curves, complete, with a null, non-finite, superseded and late.
+
+    Two aggregation levels: per curve group (dt, phase, point, meter) first, where all but one
+    row of the largest id are superseded, then per day and phase.
+    """
+    packed = curves.select(
+        "dt", "phase_flag", "mp_id", "meter_id", "id", "data_date", cf.pack_readings().alias("r")
+    ).select(
+        "dt", "phase_flag", "mp_id", "meter_id",
+        cf.complete_series("r").alias("complete"),
+        (cf.null_count("r") > 0).alias("with_null"),
+        cf.nonfinite_present("r").alias("nonfinite"),
+        (F.col("data_date") < F.to_date(F.col("dt"), "yyyyMMdd")).alias("late"),
+    )
+    groups = packed.groupBy("dt", "phase_flag", "mp_id", "meter_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("complete").alias("n_complete"),
+        F.count_if("with_null").alias("n_with_null"),
+        F.count_if("nonfinite").alias("n_nonfinite"),
+        F.count_if("late").alias("n_late"),
+    )
+    return groups.groupBy("dt", "phase_flag").agg(
+        F.sum("n").cast("bigint").alias("n_curves"),
+        F.sum("n_complete").cast("bigint").alias("n_complete"),
+        F.sum("n_with_null").cast("bigint").alias("n_with_null"),
+        F.sum("n_nonfinite").cast("bigint").alias("n_nonfinite"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("n_superseded"),
+        F.sum("n_late").cast("bigint").alias("n_late"),
+    )

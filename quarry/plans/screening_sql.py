@@ -83,8 +83,10 @@ def _judged(t: str = "0.5", u: str = "0.3") -> str:
 )"""
 
 
-_ONE_DAY = f"days AS (SELECT {DEFAULT_DAY_SQL} AS dt)"
-_CLOCK = "(SELECT strptime(dt, '%Y%m%d') + INTERVAL 26 HOUR FROM days)"
+_CLOCK_CTE = f"clock AS (SELECT strptime({DEFAULT_DAY_SQL}, '%Y%m%d') + INTERVAL 26 HOUR AS ts)"
+_ONE_DAY = f"days AS (SELECT {DEFAULT_DAY_SQL} AS dt), {_CLOCK_CTE}"
+_ALL_DAYS = f"days AS (SELECT DISTINCT dt FROM phase_curves), {_CLOCK_CTE}"
+_CLOCK = "(SELECT ts FROM clock)"
 
 _FINDINGS = f"""flagged AS (
   SELECT dt, meter_id, mp_id, split_part(judge, '#', 2) AS prob_desc FROM verdicts WHERE flagged
@@ -144,3 +146,92 @@ LATEST_ONLY_FINDINGS_SQL = FINDINGS_SQL.replace(
     "), a AS (\n  SELECT DISTINCT * FROM packed WHERE phase_flag = '1'\n"
     "  QUALIFY id = max(id) OVER (PARTITION BY dt, mp_id, meter_id)\n)",
 )
+
+FINDINGS_BY_ORG_SQL = f"""WITH {_ONE_DAY}, {_judged()}, {_FINDINGS}
+SELECT org_no, count(*) AS n_findings, count(DISTINCT cons_no) AS n_consumers,
+       count(*) FILTER (WHERE bar_code IS NULL) AS n_null_bar_code
+FROM findings GROUP BY org_no"""
+
+FLAGGED_CONSUMERS_SQL = f"""WITH {_ONE_DAY}, {_judged()}, {_FINDINGS}
+SELECT org_no, cons_no, count(*) AS n_findings, count(DISTINCT bar_code) AS n_bar_codes
+FROM findings GROUP BY org_no, cons_no"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {_ONE_DAY}, {_judged()}, grid AS (
+  SELECT CAST(t AS DOUBLE) AS t, CAST(u AS DOUBLE) AS u
+  FROM (VALUES (0.3), (0.4), (0.5), (0.6), (0.7)) tt(t) CROSS JOIN (VALUES (0.1), (0.2), (0.3), (0.4), (0.5)) uu(u)
+), swept AS (
+  SELECT g.t, g.u, j.valid, j.n_active,
+         CASE WHEN j.valid THEN len(list_filter(range(1, 97), lambda i: j.a[i] >= j.fl AND j.c[i] >= j.fl AND coalesce(
+           CASE WHEN greatest(j.a[i], j.c[i]) <> 0 THEN abs(j.a[i] - j.c[i]) / greatest(j.a[i], j.c[i]) >= g.t
+                WHEN j.a[i] <> j.c[i] THEN true END, false))) END AS n_ex
+  FROM j3 j CROSS JOIN grid g
+), counted AS (
+  SELECT t, u, count(*) FILTER (WHERE valid) AS n_valid,
+         count(*) FILTER (WHERE valid AND n_ex >= n_active * u) AS n_flagged
+  FROM swept GROUP BY t, u
+)
+SELECT g.t, g.u, coalesce(c.n_valid, 0) AS n_valid, coalesce(c.n_flagged, 0) AS n_flagged
+FROM grid g LEFT JOIN counted c ON c.t = g.t AND c.u = g.u"""
+
+TERMINAL_FLAG_RATES_SQL = f"""WITH {_ONE_DAY}, {_judged()}
+SELECT a_coll_obj_id AS coll_obj_id, count(*) AS n_pairs, count(*) FILTER (WHERE valid) AS n_valid,
+       count(*) FILTER (WHERE flagged) AS n_flagged,
+       CASE WHEN count(*) FILTER (WHERE valid) > 0
+            THEN CAST(count(*) FILTER (WHERE flagged) AS DOUBLE) / count(*) FILTER (WHERE valid) END AS flagged_share
+FROM verdicts GROUP BY a_coll_obj_id"""
+
+CURVE_COMPLETENESS_SQL = """WITH p AS (
+  SELECT dt, phase_flag, mp_id, meter_id, data_date, [*COLUMNS('^I[0-9]+$')] AS r FROM phase_curves
+), f AS (
+  SELECT dt, phase_flag, mp_id, meter_id,
+         len(list_filter(r, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0 AS complete,
+         len(list_filter(r, lambda x: x IS NULL)) > 0 AS with_null,
+         len(list_filter(r, lambda x: x IS NOT NULL AND (isnan(x) OR isinf(x)))) > 0 AS nonfinite,
+         data_date < CAST(strptime(dt, '%Y%m%d') AS DATE) AS late
+  FROM p
+), g AS (
+  SELECT dt, phase_flag, mp_id, meter_id, count(*) AS n, count(*) FILTER (WHERE complete) AS n_complete,
+         count(*) FILTER (WHERE with_null) AS n_with_null, count(*) FILTER (WHERE nonfinite) AS n_nonfinite,
+         count(*) FILTER (WHERE late) AS n_late
+  FROM f GROUP BY dt, phase_flag, mp_id, meter_id
+)
+SELECT dt, phase_flag, CAST(sum(n) AS BIGINT) AS n_curves, CAST(sum(n_complete) AS BIGINT) AS n_complete,
+       CAST(sum(n_with_null) AS BIGINT) AS n_with_null, CAST(sum(n_nonfinite) AS BIGINT) AS n_nonfinite,
+       CAST(sum(n - 1) AS BIGINT) AS n_superseded, CAST(sum(n_late) AS BIGINT) AS n_late
+FROM g GROUP BY dt, phase_flag"""
+
+SLOT_EXCEED_PROFILE_SQL = f"""WITH {_ONE_DAY}, {_judged()}, slots AS (
+  SELECT CAST(unnest(range(1, 97)) AS INTEGER) AS slot
+), x AS (
+  SELECT s.slot, j.a[s.slot] >= j.fl AND j.c[s.slot] >= j.fl AS act,
+         j.a[s.slot] >= j.fl AND j.c[s.slot] >= j.fl AND coalesce(
+           CASE WHEN greatest(j.a[s.slot], j.c[s.slot]) <> 0
+                THEN abs(j.a[s.slot] - j.c[s.slot]) / greatest(j.a[s.slot], j.c[s.slot]) >= CAST(0.5 AS DOUBLE)
+                WHEN j.a[s.slot] <> j.c[s.slot] THEN true END, false) AS ex
+  FROM j2 j CROSS JOIN slots s WHERE j.valid
+), counted AS (
+  SELECT slot, count(*) FILTER (WHERE act) AS n_active, count(*) FILTER (WHERE ex) AS n_exceed FROM x GROUP BY slot
+)
+SELECT s.slot, coalesce(c.n_active, 0) AS n_active, coalesce(c.n_exceed, 0) AS n_exceed
+FROM slots s LEFT JOIN counted c ON c.slot = s.slot"""
+
+REPEAT_OFFENDER_METERS_SQL = f"""WITH {_ALL_DAYS}, {_judged()}
+SELECT meter_id, count(DISTINCT dt) AS days_flagged, min(dt) AS first_dt, max(dt) AS last_dt
+FROM verdicts WHERE flagged GROUP BY meter_id HAVING count(DISTINCT dt) >= 3"""
+
+BACKFILL_SQL = f"""WITH {_ALL_DAYS}, {_judged()}, {_FINDINGS}
+SELECT dt, run_list_no, record_no || dt AS record_no, org_no, bar_code, cons_no, analysis_time, prob_desc,
+       type_code, mdl_id, mdl_source
+FROM findings"""
+
+DAILY_SCREENING_SUMMARY_SQL = f"""WITH {_ALL_DAYS}, {_judged()}, {_FINDINGS}
+SELECT d.dt,
+  (SELECT count(*) FROM eligible) AS eligible_points,
+  (SELECT count(*) FROM packed p JOIN eligible e ON e.mp_id = p.mp_id WHERE p.dt = d.dt) AS curves_in_scope,
+  (SELECT count(*) FROM a WHERE a.dt = d.dt AND EXISTS (SELECT 1 FROM c WHERE c.dt = a.dt AND c.meter_id = a.meter_id)) AS phase_a,
+  (SELECT count(*) FROM c WHERE c.dt = d.dt) AS phase_c,
+  (SELECT count(*) FROM pairs WHERE pairs.dt = d.dt) AS pairs,
+  (SELECT count(*) FROM verdicts v WHERE v.dt = d.dt AND v.valid) AS valid_pairs,
+  (SELECT count(*) FROM verdicts v WHERE v.dt = d.dt AND v.flagged) AS flagged,
+  (SELECT count(*) FROM findings f WHERE f.dt = d.dt) AS findings
+FROM days d"""

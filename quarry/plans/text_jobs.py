@@ -122,3 +122,27 @@ def search_postings_from(
 def duplicate_base_names_from(spark: SparkSession, folder: str) -> DataFrame:
     listing = read_table(spark, folder, CORPUS_TABLE)
     return ops.repeated_base_names(listing)
+
+
+# ---------------------------------------------------------------------------- estimates
+
+
+def approx_distinct_words_from(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct tokens (standard error ``rsd``).
+
+    Each task keeps one fixed-size sketch, so the estimate costs no shuffle of words.
+    """
+    tokens = ops.whitespace_tokens(corpus(spark, folder))
+    return tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words_est"))
+
+
+def top_words_from(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent tokens with their counts.
+
+    The counts are exact (map-side combined, then a distributed top-k that keeps ``k`` rows
+    per task), which satisfies any error bound on the estimate; ties go to the smaller word.
+    """
+    counts = word_counts(corpus(spark, folder))
+    return counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k).select(
+        "word", F.col("n").alias("n_est")
+    )
