@@ -235,3 +235,7 @@ SELECT d.dt,
   (SELECT count(*) FROM verdicts v WHERE v.dt = d.dt AND v.flagged) AS flagged,
   (SELECT count(*) FROM findings f WHERE f.dt = d.dt) AS findings
 FROM days d"""
+
+STREAMING_VERDICTS_SQL = f"""WITH {_ALL_DAYS}, {_judged()}
+SELECT dt, meter_id, mp_id, a_id, c_id, valid, flagged, n_active, n_exceed, ac_max, ac_min, a_mean, c_mean, judge
+FROM verdicts"""
