@@ -6,7 +6,7 @@ screen every load day in one plan, the day being a grouping and join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import curves as ops
@@ -173,3 +173,56 @@ def backfill_from(spark: SparkSession, folder: str) -> DataFrame:
     clock = nightly_run(latest_load_day(screening.tables.curves)).clock
     return publishing.backfill_findings(screening, clock).select("dt", *FINDING_COLUMNS)
 
+
+
+def point_pair_history(screening: Screening) -> DataFrame:
+    """Per eligible point (the phase C curve's) and load day: pairs, verdicts and flagged streak.
+
+    ``max_exceed_share`` is the largest share of exceeding slots among the day's valid pairs
+    with an active slot. ``flagged_run`` counts consecutive calendar days, ending on this one,
+    on which the point had a flagged pair (0 when it had none). The streak windows hold one
+    point's days, so their size is bounded by the length of the history, never by the number
+    of points.
+    """
+    verdicts = ops.judge_pairs(screening.pairs(), screening.t, screening.u, keep=("c_mp_id",))
+    share = F.when(F.col("valid") & (F.col("n_active") > 0), F.col("n_exceed") / F.col("n_active"))
+    daily = verdicts.groupBy(F.col("c_mp_id").alias("mp_id"), "dt").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if("valid").alias("n_valid"),
+        F.count_if("flagged").alias("n_flagged"),
+        F.max(share).alias("max_exceed_share"),
+    )
+    marked = with_flagged_run(daily)
+    return marked.select(
+        "mp_id",
+        "dt",
+        F.col("n_pairs").cast("bigint").alias("n_pairs"),
+        F.col("n_valid").cast("bigint").alias("n_valid"),
+        F.col("n_flagged").cast("bigint").alias("n_flagged"),
+        "max_exceed_share",
+        "flagged_run",
+    )
+
+
+def with_flagged_run(daily: DataFrame) -> DataFrame:
+    """Add ``flagged_run`` to rows ``mp_id, dt (yyyyMMdd), n_flagged``, at most one per point and day.
+
+    Consecutive flagged calendar days share the difference between the day number and the
+    running count of flagged days, which labels each streak without any self-join.
+    """
+    is_flagged = F.col("n_flagged") > 0
+    upto_now = Window.partitionBy("mp_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day_number = F.unix_date(F.to_date(F.col("dt"), "yyyyMMdd"))
+    marked = daily.withColumn("_streak", day_number - F.sum(is_flagged.cast("int")).over(upto_now))
+    in_streak = (
+        Window.partitionBy("mp_id", is_flagged, "_streak")
+        .orderBy("dt")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    run = F.when(is_flagged, F.count(F.lit(1)).over(in_streak)).otherwise(F.lit(0)).cast("int")
+    return marked.withColumn("flagged_run", run).drop("_streak")
+
+
+def point_pair_history_from(spark: SparkSession, folder: str) -> DataFrame:
+    """The point-by-day verdict history over every load day in the curves."""
+    return point_pair_history(_all_days(spark, folder))

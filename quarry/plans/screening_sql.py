@@ -239,3 +239,22 @@ FROM days d"""
 STREAMING_VERDICTS_SQL = f"""WITH {_ALL_DAYS}, {_judged()}
 SELECT dt, meter_id, mp_id, a_id, c_id, valid, flagged, n_active, n_exceed, ac_max, ac_min, a_mean, c_mean, judge
 FROM verdicts"""
+
+POINT_PAIR_HISTORY_SQL = f"""WITH {_ALL_DAYS}, {_judged()}, daily AS (
+  SELECT c_mp_id AS mp_id, dt, count(*) AS n_pairs,
+         count(*) FILTER (WHERE valid) AS n_valid,
+         count(*) FILTER (WHERE flagged) AS n_flagged,
+         max(CASE WHEN valid AND n_active > 0 THEN CAST(n_exceed AS DOUBLE) / n_active END) AS max_exceed_share
+  FROM verdicts GROUP BY c_mp_id, dt
+), marked AS (
+  SELECT *, n_flagged > 0 AS is_flagged,
+    date_diff('day', DATE '1970-01-01', CAST(strptime(dt, '%Y%m%d') AS DATE))
+      - sum(CASE WHEN n_flagged > 0 THEN 1 ELSE 0 END) OVER (
+          PARTITION BY mp_id ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak
+  FROM daily
+)
+SELECT mp_id, dt, n_pairs, n_valid, n_flagged, max_exceed_share,
+  CASE WHEN is_flagged THEN CAST(count(*) OVER (
+    PARTITION BY mp_id, is_flagged, streak ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER)
+  ELSE 0 END AS flagged_run
+FROM marked"""

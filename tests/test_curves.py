@@ -200,3 +200,38 @@ def test_pack_curves_counts_nulls_and_completeness(spark):
     tables = world(spark)
     packed = ops.pack_curves(tables.curves.withColumn("I5", F.lit(None).cast("double"))).collect()
     assert {(r.n_null, r.complete) for r in packed} == {(1, False)}
+
+
+def test_flagged_run_counts_consecutive_calendar_days(spark):
+    from quarry.plans.meter_reports import with_flagged_run
+
+    rows = [
+        # a streak of two, an unflagged day, then a new streak; rows arrive out of order
+        ("p1", "20240103", 0),
+        ("p1", "20240101", 2),
+        ("p1", "20240102", 1),
+        ("p1", "20240104", 1),
+        # a missing calendar day breaks the streak even though both days are flagged
+        ("p2", "20240101", 1),
+        ("p2", "20240103", 1),
+        ("p2", "20240104", 3),
+        # a streak across a month end
+        ("p3", "20240131", 1),
+        ("p3", "20240201", 1),
+        # a point never flagged
+        ("p4", "20240101", 0),
+    ]
+    daily = spark.createDataFrame(rows, "mp_id string, dt string, n_flagged long")
+    got = {(r.mp_id, r.dt): r.flagged_run for r in with_flagged_run(daily).collect()}
+    assert got == {
+        ("p1", "20240101"): 1,
+        ("p1", "20240102"): 2,
+        ("p1", "20240103"): 0,
+        ("p1", "20240104"): 1,
+        ("p2", "20240101"): 1,
+        ("p2", "20240103"): 1,
+        ("p2", "20240104"): 2,
+        ("p3", "20240131"): 1,
+        ("p3", "20240201"): 2,
+        ("p4", "20240101"): 0,
+    }

@@ -48,6 +48,7 @@ CASES = {
     "repeat_offender_meters": (meter_reports.repeat_offender_meters_from, lambda: screening_sql.REPEAT_OFFENDER_METERS_SQL),
     "daily_screening_summary": (meter_reports.daily_screening_summary_from, lambda: screening_sql.DAILY_SCREENING_SUMMARY_SQL),
     "backfill": (meter_reports.backfill_from, lambda: screening_sql.BACKFILL_SQL),
+    "point_pair_history": (meter_reports.point_pair_history_from, lambda: screening_sql.POINT_PAIR_HISTORY_SQL),
     "ranking": (ranking.pagerank_job_from, lambda: ranking_sql.PAGERANK_SQL),
     "ranking_literal_stop": (ranking.pagerank_literal_stop_from, lambda: ranking_sql.PAGERANK_LITERAL_STOP_SQL),
     "ranking_resume": (ranking.pagerank_resume_from, lambda: ranking_sql.PAGERANK_RESUME_SQL),
