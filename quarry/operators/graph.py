@@ -99,9 +99,12 @@ def rank_shares(state: DataFrame) -> DataFrame:
 
 
 def incoming_mass(live_edges: DataFrame, shares: DataFrame) -> DataFrame:
-    """``page, mass``: rank received by each page, summed map-side before the shuffle."""
+    """``page, mass``: rank received by each page, summed map-side before the shuffle.
+
+    The join builds its hash table on the narrow shares, so the edges are streamed, never sorted.
+    """
     return (
-        live_edges.join(shares, "src", "inner")
+        live_edges.join(shares.hint("shuffle_hash"), "src", "inner")
         .groupBy(F.col("dst").alias("page"))
         .agg(F.sum("share").alias("mass"))
     )
@@ -116,7 +119,7 @@ def rank_step(state: DataFrame, live_edges: DataFrame, n_pages: int, damping: fl
     mass = incoming_mass(live_edges, rank_shares(state))
     # 1 - d written as its decimal value (0.15, not 0.15000000000000002) before dividing by N
     base = round(1.0 - damping, 12) / n_pages
-    return state.join(mass, "page", "left").select(
+    return state.join(mass.hint("shuffle_hash"), "page", "left").select(
         "page",
         "out_degree",
         F.coalesce(F.col("mass"), F.lit(0.0)).alias("mass"),

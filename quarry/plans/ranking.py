@@ -1,10 +1,14 @@
 """Iterative link ranking over adjacency lines, with saved rounds and restart from a snapshot.
 
-The loop runs on the driver, one Spark job per round. The live edges are hash-partitioned by
-source and the link lists by page once, then cached; per round only the small rank state and
-the map-side partial sums of received rank are shuffled. Each round's state is checkpointed,
-so a lost executor costs at most one round, and a one-row summary observed during that write
-returns to the driver for the stopping rule.
+The loop runs on the driver, one Spark job per round. The rank state, the live edges (by
+source) and the saved link lines (by page) share one hash partitioning on the page key, fixed
+for the whole run, so a round shuffles only the map-side partial sums of received rank: the
+state meets the edges, the received rank and the link lines without moving. Each round's state
+is checkpointed with that partitioning, so a lost executor costs at most one round, and a one-row
+summary observed during that write returns to the driver for the stopping rule.
+
+A page's links are saved as lines of at most ``LINKS_PER_LINE`` links, all carrying the page's
+rank, so a hub page linking to a large share of the graph never becomes one array or one line.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ LINKS_TABLE = "link_lines"
 SNAPSHOTS_TABLE = "rank_snapshots"
 TOLERANCE = 0.001
 MAX_ROUNDS = 100
+# Largest number of links written on one saved line; a page with more is saved on several lines.
+LINKS_PER_LINE = 10_000
 TOP_K = 100
 
 HISTORY_SCHEMA = T.StructType(
@@ -41,7 +47,7 @@ HISTORY_SCHEMA = T.StructType(
 
 @dataclass
 class Graph:
-    """A prepared graph: live edges by source, ranked pages by page, their link lists and N."""
+    """A prepared graph: live edges by source, ranked pages and their link lines by page, and N."""
 
     live_edges: DataFrame
     nodes: DataFrame
@@ -69,39 +75,75 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def prepare_graph(edge_rows: DataFrame, adjacency: DataFrame, n_pages: int) -> Graph:
-    """Partition the parts of a graph that every round reuses.
+def prepare_graph(edge_rows: DataFrame, n_pages: int) -> Graph:
+    """Partition the parts of a graph that every round reuses, all on one page partitioning.
 
-    Each part is checkpointed (durable, short lineage) and then cached hash-partitioned: a
-    cached relation keeps its partitioning, so the per-round joins on ``src`` and ``page`` do
-    not move edges or link lists again. A lost cache block is rebuilt from its checkpoint.
+    Each part is cached hash-partitioned into the session's shuffle partition count: a cached
+    relation keeps its partitioning, so the per-round joins on ``src`` and ``page`` move
+    neither edges nor link lines. Their lineage is a scan, a parse and one aggregation, so a
+    lost cache block is rebuilt from the source.
     """
     spark = edge_rows.sparkSession
     p = _partitions(spark)
-    nodes = ops.out_degrees(edge_rows).checkpoint(eager=True)
-    live = edge_rows.join(nodes.select(F.col("page").alias("dst")), "dst", "left_semi").checkpoint(eager=True)
-    adj = adjacency.where(F.size("links") > 0).select("page", "links").checkpoint(eager=True)
     with _fixed_cache_partitioning(spark):
+        nodes = _cache_partitioned(ops.out_degrees(edge_rows), p, "page")
+        live = edge_rows.join(nodes.select(F.col("page").alias("dst")), "dst", "left_semi")
         live = _cache_partitioned(live, p, "src")
-        adj = _cache_partitioned(adj, p, "page")
-    return Graph(live_edges=live, nodes=nodes, adjacency=adj, n_pages=n_pages)
+        lines = _cache_partitioned(link_lines(edge_rows, nodes), p, "page")
+    return Graph(live_edges=live, nodes=nodes, adjacency=lines, n_pages=n_pages)
+
+
+def link_lines(edge_rows: DataFrame, nodes: DataFrame, per_line: int | None = None) -> DataFrame:
+    """``page, links``: each ranked page's links, in lines of about ``per_line`` (default ``LINKS_PER_LINE``).
+
+    A page with more links spreads them over ``ceil(out_degree / per_line)`` lines by a hash of
+    the target, so the grouping key ``(page, line_no)`` bounds every collected list; a page
+    with fewer links has one line. Links within a line are sorted.
+    """
+    per_line = per_line or LINKS_PER_LINE
+    degree = nodes.select(F.col("page").alias("src"), "out_degree")
+    n_lines = F.ceil(F.col("out_degree") / F.lit(per_line))
+    line_no = F.when(F.col("out_degree") > F.lit(per_line), F.pmod(F.xxhash64("dst"), n_lines)).otherwise(F.lit(0))
+    return (
+        edge_rows.join(degree, "src", "inner")
+        .groupBy(F.col("src").alias("page"), line_no.alias("line_no"))
+        .agg(F.array_sort(F.collect_list("dst")).alias("links"))
+        .select("page", "links")
+    )
 
 
 CACHED_PARTITIONING_CONF = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+ADAPTIVE_CONF = "spark.sql.adaptive.enabled"
 
 
 @contextmanager
-def _fixed_cache_partitioning(spark: SparkSession):
-    """Cache plans with their declared partitioning (adaptive re-planning may otherwise drop it)."""
-    before = spark.conf.get(CACHED_PARTITIONING_CONF, None)
-    spark.conf.set(CACHED_PARTITIONING_CONF, "false")
+def _session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply session settings for the duration of a block, then restore the previous values."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(CACHED_PARTITIONING_CONF)
-        else:
-            spark.conf.set(CACHED_PARTITIONING_CONF, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _fixed_cache_partitioning(spark: SparkSession):
+    """Cache plans with their declared partitioning (adaptive re-planning may otherwise drop it)."""
+    return _session_conf(spark, {CACHED_PARTITIONING_CONF: "false"})
+
+
+def _fixed_round_partitioning(spark: SparkSession):
+    """Plan rounds without adaptive re-planning, which would hide the state's partitioning.
+
+    The round's only shuffle is a partially aggregated sum, and the cached sides are not
+    shuffle reads, so adaptive skew splitting and coalescing have nothing to act on here.
+    """
+    return _session_conf(spark, {ADAPTIVE_CONF: "false"})
 
 
 def _cache_partitioned(df: DataFrame, partitions: int, key: str) -> DataFrame:
@@ -112,7 +154,7 @@ def _cache_partitioned(df: DataFrame, partitions: int, key: str) -> DataFrame:
 
 def graph_from_lines(lines: DataFrame) -> Graph:
     n_pages = ops.page_count(lines).select("n_pages").first()[0]
-    return prepare_graph(ops.edges(lines), read_adjacency(lines), n_pages)
+    return prepare_graph(ops.edges(lines), n_pages)
 
 
 def _summary_columns(tol: float) -> list:
@@ -143,23 +185,25 @@ def iterate_ranks(
     round's summary is observed while that checkpoint is written. With ``snapshot_folder``
     every round is also saved as ``page TAB rank TAB link...`` lines in ``part<round>``.
     """
+    spark = state.sparkSession
     run = RankingRun(state=state)
-    current = state.select("page", "out_degree", "rank")
-    for round_no in range(start_round + 1, start_round + max_rounds + 1):
-        observation = Observation(f"round{round_no}")
-        step = ops.rank_step(current, graph.live_edges, graph.n_pages, damping).observe(
-            observation, *_summary_columns(tol)
-        )
-        current = step.select("page", "out_degree", "rank").checkpoint(eager=True)
-        s = observation.get
-        n_ranked, n_converged = s["n_ranked"], s["n_converged"]
-        run.history.append((round_no, n_ranked, n_converged, s["rank_sum"], s["max_change"]))
-        if snapshot_folder is not None:
-            saved = current.join(graph.adjacency, "page", "inner").select("page", "rank", "links")
-            run.snapshots.append(write_rank_state(saved, snapshot_folder, round_no))
-        done = n_converged == n_ranked if min_converged is None else n_converged >= min_converged
-        if done:
-            break
+    with _fixed_round_partitioning(spark):
+        current = state.select("page", "out_degree", "rank").repartition(_partitions(spark), "page")
+        for round_no in range(start_round + 1, start_round + max_rounds + 1):
+            observation = Observation(f"round{round_no}")
+            step = ops.rank_step(current, graph.live_edges, graph.n_pages, damping).observe(
+                observation, *_summary_columns(tol)
+            )
+            current = step.select("page", "out_degree", "rank").checkpoint(eager=True)
+            s = observation.get
+            n_ranked, n_converged = s["n_ranked"], s["n_converged"]
+            run.history.append((round_no, n_ranked, n_converged, s["rank_sum"], s["max_change"]))
+            if snapshot_folder is not None:
+                saved = graph.adjacency.join(current.hint("shuffle_hash"), "page", "inner")
+                run.snapshots.append(write_rank_state(saved.select("page", "rank", "links"), snapshot_folder, round_no))
+            done = n_converged == n_ranked if min_converged is None else n_converged >= min_converged
+            if done:
+                break
     run.state = current.select("page", "rank", F.lit(run.last_round).cast("int").alias("round_no"))
     return run
 
@@ -193,7 +237,6 @@ class Snapshot:
     round_no: int
     ranks: DataFrame
     edge_rows: DataFrame
-    adjacency: DataFrame
     n_unreadable: int
     n_pages: int
 
@@ -211,11 +254,10 @@ def latest_snapshot(snapshots: DataFrame) -> Snapshot:
     kept = parsed.where(F.col("rank").isNotNull())
     ranks = kept.groupBy("page").agg(F.max("rank").alias("rank"))
     edge_rows = kept.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
-    adjacency = kept.groupBy("page").agg(F.flatten(F.collect_list("links")).alias("links"))
     n_unreadable = parsed.where(F.col("rank").isNull()).count()
     names = parsed.select("page").unionByName(parsed.select(F.explode("links").alias("page")))
     n_pages = names.distinct().count()
-    return Snapshot(last, ranks, edge_rows, adjacency, n_unreadable, n_pages)
+    return Snapshot(last, ranks, edge_rows, n_unreadable, n_pages)
 
 
 def resume(
@@ -227,7 +269,7 @@ def resume(
 ) -> tuple[RankingRun, Snapshot]:
     """Continue a stopped run from its latest saved round; new rounds go to their own folders."""
     snap = latest_snapshot(snapshots)
-    graph = prepare_graph(snap.edge_rows, snap.adjacency, n_pages or snap.n_pages)
+    graph = prepare_graph(snap.edge_rows, n_pages or snap.n_pages)
     state = graph.nodes.join(snap.ranks, "page", "inner").select("page", "out_degree", "rank")
     run = iterate_ranks(
         graph, state, start_round=snap.round_no, min_converged=min_converged,

@@ -93,3 +93,25 @@ def test_snapshot_lines_with_unreadable_ranks_are_set_aside(spark):
 def test_approximate_page_count_is_close(spark):
     df = lines(spark, EDGE_CASES)
     assert abs(ops.approx_page_count(df).first()[0] - 5) <= 0.1
+
+
+# a hub page H linking to every other page, some targets twice, plus a small ring
+HUB = "H\tA\tB\tC\tD\tE\tF\tA\tB\nA\tB\nB\tC\nC\tA\tH\nD\tH\nE\tH\nF\tH\tA\n"
+
+
+def test_hub_page_is_saved_on_several_lines_and_restarts_exactly(spark, scratch, monkeypatch):
+    df = lines(spark, HUB)
+    unbroken = ranking.rank_lines(df)
+    monkeypatch.setattr(ranking, "LINKS_PER_LINE", 3)
+    stopped = ranking.rank_lines(df, max_rounds=2, snapshot_folder=f"{scratch}/ranks")
+    saved_lines = [r.value for r in spark.read.text(stopped.snapshots[-1]).collect()]
+    hub = [line.split("\t") for line in saved_lines if line.startswith("H\t")]
+    assert len(hub) >= 2
+    assert len({fields[1] for fields in hub}) == 1
+    assert sorted(link for fields in hub for link in fields[2:]) == sorted("ABCDEFAB")
+    saved = spark.read.text(stopped.snapshots[-1]).select(
+        F.lit(2).alias("round_no"), F.lit("part-0").alias("shard"), F.col("value").alias("line")
+    )
+    resumed, _ = ranking.resume(saved, n_pages=7)
+    assert resumed.last_round == unbroken.last_round
+    assert ranks(resumed.state) == ranks(unbroken.state)
