@@ -329,6 +329,63 @@ def rank_step_from(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rank_mass_audit(snapshots: DataFrame) -> DataFrame:
+    """Per saved round: ranked pages, links, rank total and the rank lost to pages with no rank.
+
+    A round's lines are merged per page as a restart merges them (largest rank, all links). A
+    page with links sends ``rank / out_degree`` along each link; what reaches a page that has no
+    links in that round is lost, which is why ranks do not sum to a fixed total. Returns
+    ``round_no, n_ranked, n_links, n_unreadable, rank_sum, lost_mass, lost_share`` for every
+    round present, ``lost_share`` null when nothing was sent.
+
+    Sums run in 18-decimal fixed point, which is exact in any order, so the figures do not
+    depend on partitioning or cluster size. Shares are summed per target before the lost ones
+    are picked out, so a target linked from everywhere costs one partial sum per task; a page
+    with a huge link list is a skewed join key that adaptive execution splits.
+    """
+    exact = "decimal(38,18)"
+    parsed = parse_rank_lines(snapshots)
+    kept = parsed.where(F.col("rank").isNotNull())
+    senders = (
+        kept.groupBy("round_no", "page")
+        .agg(F.max("rank").alias("rank"), F.sum(F.size("links")).cast("bigint").alias("out_degree"))
+        .where(F.col("out_degree") > 0)
+    )
+    shares = senders.select("round_no", F.col("page").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"))
+    links = kept.select("round_no", F.col("page").alias("src"), F.explode("links").alias("dst"))
+    received = links.join(shares, ["round_no", "src"], "inner").groupBy("round_no", "dst").agg(
+        F.sum(F.col("share").cast(exact)).alias("mass")
+    )
+    lost = (
+        received.join(senders.select("round_no", F.col("page").alias("dst")), ["round_no", "dst"], "left_anti")
+        .groupBy("round_no")
+        .agg(F.sum("mass").alias("lost_mass"))
+    )
+    totals = senders.groupBy("round_no").agg(
+        F.count(F.lit(1)).alias("n_ranked"),
+        F.sum("out_degree").alias("n_links"),
+        F.sum(F.col("rank").cast(exact)).alias("rank_sum"),
+    )
+    unreadable = parsed.where(F.col("rank").isNull()).groupBy("round_no").agg(F.count(F.lit(1)).alias("n_unreadable"))
+    rounds = snapshots.select("round_no").distinct()
+    out = rounds.join(totals, "round_no", "left").join(unreadable, "round_no", "left").join(lost, "round_no", "left")
+    rank_sum = F.coalesce(F.col("rank_sum").cast("double"), F.lit(0.0))
+    lost_mass = F.coalesce(F.col("lost_mass").cast("double"), F.lit(0.0))
+    return out.select(
+        F.col("round_no").cast("int").alias("round_no"),
+        F.coalesce(F.col("n_ranked"), F.lit(0)).cast("bigint").alias("n_ranked"),
+        F.coalesce(F.col("n_links"), F.lit(0)).cast("bigint").alias("n_links"),
+        F.coalesce(F.col("n_unreadable"), F.lit(0)).cast("bigint").alias("n_unreadable"),
+        rank_sum.alias("rank_sum"),
+        lost_mass.alias("lost_mass"),
+        F.when(rank_sum > 0, lost_mass / rank_sum).alias("lost_share"),
+    )
+
+
+def rank_mass_audit_from(spark: SparkSession, folder: str) -> DataFrame:
+    return rank_mass_audit(read_table(spark, folder, SNAPSHOTS_TABLE))
+
+
 def read_adjacency_from(spark: SparkSession, folder: str) -> DataFrame:
     return read_adjacency(_lines(spark, folder))
 

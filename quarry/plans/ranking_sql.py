@@ -133,3 +133,29 @@ _RESUME_GRAPH = f"""{_SNAPSHOT_LINES}, latest AS (
 PAGERANK_RESUME_SQL = f"""WITH {_RESUME_GRAPH}, {_ranking('n_converged = n_ranked')}
 SELECT page, rank, CAST(round_no + (SELECT max(round_no) FROM rank_snapshots) AS INTEGER) AS round_no
 FROM all_ranks WHERE round_no = (SELECT round_no FROM last)"""
+
+RANK_MASS_AUDIT_SQL = f"""WITH {_SNAPSHOT_LINES}, kept AS (
+  SELECT * FROM snap WHERE rank IS NOT NULL
+), senders AS (
+  SELECT round_no, page, max(rank) AS rank, sum(len(links)) AS out_degree
+  FROM kept GROUP BY round_no, page HAVING sum(len(links)) > 0
+), sent AS (
+  SELECT k.round_no, unnest(k.links) AS dst, s.rank / s.out_degree AS share
+  FROM kept k JOIN senders s ON s.round_no = k.round_no AND s.page = k.page
+), lost AS (
+  SELECT round_no, CAST(sum(CAST(share AS DECIMAL(38,18))) AS DOUBLE) AS lost_mass FROM sent
+  WHERE NOT EXISTS (SELECT 1 FROM senders s WHERE s.round_no = sent.round_no AND s.page = sent.dst)
+  GROUP BY round_no
+), totals AS (
+  SELECT round_no, count(*) AS n_ranked, sum(out_degree) AS n_links,
+         CAST(sum(CAST(rank AS DECIMAL(38,18))) AS DOUBLE) AS rank_sum
+  FROM senders GROUP BY round_no
+), bad AS (
+  SELECT round_no, count(*) AS n_unreadable FROM snap WHERE rank IS NULL GROUP BY round_no
+)
+SELECT r.round_no, coalesce(t.n_ranked, 0) AS n_ranked, coalesce(t.n_links, 0) AS n_links,
+       coalesce(b.n_unreadable, 0) AS n_unreadable, coalesce(t.rank_sum, 0.0) AS rank_sum,
+       coalesce(l.lost_mass, 0.0) AS lost_mass,
+       CASE WHEN coalesce(t.rank_sum, 0.0) > 0 THEN coalesce(l.lost_mass, 0.0) / t.rank_sum END AS lost_share
+FROM (SELECT DISTINCT round_no FROM rank_snapshots) r
+LEFT JOIN totals t USING (round_no) LEFT JOIN bad b USING (round_no) LEFT JOIN lost l USING (round_no)"""

@@ -115,3 +115,25 @@ def test_hub_page_is_saved_on_several_lines_and_restarts_exactly(spark, scratch,
     resumed, _ = ranking.resume(saved, n_pages=7)
     assert resumed.last_round == unbroken.last_round
     assert ranks(resumed.state) == ranks(unbroken.state)
+
+
+def test_rank_mass_audit_on_a_hand_worked_round(spark):
+    # made-up saved rounds: page A appears on two lines, X is a link-only target, one line unreadable
+    rows = [
+        (1, "s", "A\t0.4\tB\tX"),
+        (1, "s", "A\t0.2\tB"),
+        (1, "s", "B\t0.3\tA"),
+        (1, "s", "C\tbad\tA"),
+        (1, "s", "D\t0.5"),
+        (2, "s", "E\tn/a"),
+    ]
+    snapshots = spark.createDataFrame(rows, "round_no int, shard string, line string")
+    got = {r.round_no: r for r in ranking.rank_mass_audit(snapshots).collect()}
+    one = got[1]
+    # A: rank 0.4 over 3 links (B, X, B); B: rank 0.3 over 1 link; X gets 0.4 / 3
+    assert (one.n_ranked, one.n_links, one.n_unreadable) == (2, 4, 1)
+    assert one.rank_sum == pytest.approx(0.7)
+    assert one.lost_mass == pytest.approx(0.4 / 3)
+    assert one.lost_share == pytest.approx((0.4 / 3) / 0.7)
+    two = got[2]
+    assert (two.n_ranked, two.n_links, two.n_unreadable, two.rank_sum, two.lost_mass, two.lost_share) == (0, 0, 1, 0.0, 0.0, None)
