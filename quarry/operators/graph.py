@@ -98,25 +98,42 @@ def rank_shares(state: DataFrame) -> DataFrame:
     return state.select(F.col("page").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"))
 
 
-def incoming_mass(live_edges: DataFrame, shares: DataFrame) -> DataFrame:
+def incoming_mass(
+    live_edges: DataFrame,
+    shares: DataFrame,
+    hot_edges: DataFrame | None = None,
+    hot_pages: DataFrame | None = None,
+) -> DataFrame:
     """``page, mass``: rank received by each page, summed map-side before the shuffle.
 
-    The join builds its hash table on the narrow shares, so the edges are streamed, never sorted.
+    The join builds its hash table on the narrow shares, so the edges are streamed, never
+    sorted. Edges of hot pages (``hot_edges``, spread over all partitions) meet a broadcast of
+    just those pages' shares, whose size ``hot_pages`` bounds.
     """
-    return (
-        live_edges.join(shares.hint("shuffle_hash"), "src", "inner")
-        .groupBy(F.col("dst").alias("page"))
-        .agg(F.sum("share").alias("mass"))
-    )
-
-
-def rank_step(state: DataFrame, live_edges: DataFrame, n_pages: int, damping: float = DAMPING) -> DataFrame:
+    sent = live_edges.join(shares.hint("shuffle_hash"), "src", "inner").select("src", "dst", "share")
+    if hot_edges is not None:
+        hot_src = F.broadcast(hot_pages.select(F.col("page").alias("src")))
+        hot_shares = shares.join(hot_src, "src", "left_semi")
+        hot_sent = hot_edges.join(F.broadcast(hot_shares), "src", "inner").select("src", "dst", "share")
+        sent = sent.unionByName(hot_sent)
+    return sent.groupBy(F.col("dst").alias("page")).agg(F.sum("share").alias("mass"))
+
+
+def rank_step(
+    state: DataFrame,
+    live_edges: DataFrame,
+    n_pages: int,
+    damping: float = DAMPING,
+    hot_edges: DataFrame | None = None,
+    hot_pages: DataFrame | None = None,
+) -> DataFrame:
     """One round: ``page, out_degree, mass, rank, previous`` for every ranked page.
 
     ``state`` holds ``page, out_degree, rank``; ``live_edges`` holds the links whose target is a
-    ranked page (links to other pages carry rank that is lost anyway).
+    ranked page (links to other pages carry rank that is lost anyway), and ``hot_edges`` those
+    of the hot pages listed in ``hot_pages``, when there are any.
     """
-    mass = incoming_mass(live_edges, rank_shares(state))
+    mass = incoming_mass(live_edges, rank_shares(state), hot_edges, hot_pages)
     # 1 - d written as its decimal value (0.15, not 0.15000000000000002) before dividing by N
     base = round(1.0 - damping, 12) / n_pages
     return state.join(mass.hint("shuffle_hash"), "page", "left").select(

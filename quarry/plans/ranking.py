@@ -32,6 +32,12 @@ TOLERANCE = 0.001
 MAX_ROUNDS = 100
 # Largest number of links written on one saved line; a page with more is saved on several lines.
 LINKS_PER_LINE = 10_000
+# A page with more links than this is hot: its edges are spread over all partitions instead of
+# sitting in the one partition of its page key.
+HOT_OUT_DEGREE = 1_000_000
+# Most hot pages whose rank state is broadcast each round; the hot threshold rises with the
+# link total so that no more pages than this can exceed it.
+MAX_HOT_PAGES = 100_000
 TOP_K = 100
 
 HISTORY_SCHEMA = T.StructType(
@@ -47,12 +53,20 @@ HISTORY_SCHEMA = T.StructType(
 
 @dataclass
 class Graph:
-    """A prepared graph: live edges by source, ranked pages and their link lines by page, and N."""
+    """A prepared graph: live edges by source, ranked pages and their link lines by page, and N.
+
+    Pages with more than the hot out-degree keep their edges and lines apart, spread evenly
+    over the partitions (``hot_edges``, ``hot_lines``); ``hot_pages`` lists them and is small
+    by construction. All three are None when no page is hot.
+    """
 
     live_edges: DataFrame
     nodes: DataFrame
     adjacency: DataFrame
     n_pages: int
+    hot_pages: DataFrame | None = None
+    hot_edges: DataFrame | None = None
+    hot_lines: DataFrame | None = None
 
 
 @dataclass
@@ -82,15 +96,41 @@ def prepare_graph(edge_rows: DataFrame, n_pages: int) -> Graph:
     relation keeps its partitioning, so the per-round joins on ``src`` and ``page`` move
     neither edges nor link lines. Their lineage is a scan, a parse and one aggregation, so a
     lost cache block is rebuilt from the source.
+
+    A page with more than ``max(HOT_OUT_DEGREE, links / MAX_HOT_PAGES)`` links would put all
+    of its edges in one task; such hot pages are split off and their edges and lines spread
+    round-robin. At most ``MAX_HOT_PAGES`` pages can pass that threshold, which bounds every
+    broadcast of hot pages or of their rank state.
     """
     spark = edge_rows.sparkSession
     p = _partitions(spark)
     with _fixed_cache_partitioning(spark):
         nodes = _cache_partitioned(ops.out_degrees(edge_rows), p, "page")
+        n_links = nodes.agg(F.sum("out_degree")).first()[0] or 0
+        threshold = max(HOT_OUT_DEGREE, -(-n_links // MAX_HOT_PAGES))
         live = edge_rows.join(nodes.select(F.col("page").alias("dst")), "dst", "left_semi")
+        lines = link_lines(edge_rows, nodes)
+        hot_pages = hot_edges = hot_lines = None
+        hot = nodes.where(F.col("out_degree") > F.lit(threshold)).select("page")
+        if hot.count() > 0:
+            hot_pages = _cache_spread(hot, 1)
+            hot_src = F.broadcast(hot_pages.select(F.col("page").alias("src")))
+            hot_edges = _cache_spread(live.join(hot_src, "src", "left_semi"), p)
+            hot_lines = _cache_spread(lines.join(F.broadcast(hot_pages), "page", "left_semi"), p)
+            live = live.join(hot_src, "src", "left_anti")
+            lines = lines.join(F.broadcast(hot_pages), "page", "left_anti")
         live = _cache_partitioned(live, p, "src")
-        lines = _cache_partitioned(link_lines(edge_rows, nodes), p, "page")
-    return Graph(live_edges=live, nodes=nodes, adjacency=lines, n_pages=n_pages)
+        lines = _cache_partitioned(lines, p, "page")
+    return Graph(
+        live_edges=live, nodes=nodes, adjacency=lines, n_pages=n_pages,
+        hot_pages=hot_pages, hot_edges=hot_edges, hot_lines=hot_lines,
+    )
+
+
+def _cache_spread(df: DataFrame, partitions: int) -> DataFrame:
+    cached = df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
 
 
 def link_lines(edge_rows: DataFrame, nodes: DataFrame, per_line: int | None = None) -> DataFrame:
@@ -191,16 +231,22 @@ def iterate_ranks(
         current = state.select("page", "out_degree", "rank").repartition(_partitions(spark), "page")
         for round_no in range(start_round + 1, start_round + max_rounds + 1):
             observation = Observation(f"round{round_no}")
-            step = ops.rank_step(current, graph.live_edges, graph.n_pages, damping).observe(
-                observation, *_summary_columns(tol)
-            )
+            step = ops.rank_step(
+                current, graph.live_edges, graph.n_pages, damping, graph.hot_edges, graph.hot_pages
+            ).observe(observation, *_summary_columns(tol))
             current = step.select("page", "out_degree", "rank").checkpoint(eager=True)
             s = observation.get
             n_ranked, n_converged = s["n_ranked"], s["n_converged"]
             run.history.append((round_no, n_ranked, n_converged, s["rank_sum"], s["max_change"]))
             if snapshot_folder is not None:
-                saved = graph.adjacency.join(current.hint("shuffle_hash"), "page", "inner")
-                run.snapshots.append(write_rank_state(saved.select("page", "rank", "links"), snapshot_folder, round_no))
+                saved = graph.adjacency.join(current.hint("shuffle_hash"), "page", "inner").select(
+                    "page", "rank", "links"
+                )
+                if graph.hot_lines is not None:
+                    hot_ranks = current.join(F.broadcast(graph.hot_pages), "page", "left_semi").select("page", "rank")
+                    hot = graph.hot_lines.join(F.broadcast(hot_ranks), "page", "inner")
+                    saved = saved.unionByName(hot.select("page", "rank", "links"))
+                run.snapshots.append(write_rank_state(saved, snapshot_folder, round_no))
             done = n_converged == n_ranked if min_converged is None else n_converged >= min_converged
             if done:
                 break
@@ -324,9 +370,10 @@ def top_ranked_pages_from(spark: SparkSession, folder: str, k: int = TOP_K) -> D
 def rank_step_from(spark: SparkSession, folder: str) -> DataFrame:
     """Round one from rank 1.0 everywhere, with each page's received mass."""
     graph = graph_from_lines(_lines(spark, folder))
-    return ops.rank_step(initial_state(graph), graph.live_edges, graph.n_pages).select(
-        "page", "out_degree", "mass", "rank"
+    step = ops.rank_step(
+        initial_state(graph), graph.live_edges, graph.n_pages, hot_edges=graph.hot_edges, hot_pages=graph.hot_pages
     )
+    return step.select("page", "out_degree", "mass", "rank")
 
 
 def rank_mass_audit(snapshots: DataFrame) -> DataFrame:

@@ -137,3 +137,24 @@ def test_rank_mass_audit_on_a_hand_worked_round(spark):
     assert one.lost_share == pytest.approx((0.4 / 3) / 0.7)
     two = got[2]
     assert (two.n_ranked, two.n_links, two.n_unreadable, two.rank_sum, two.lost_mass, two.lost_share) == (0, 0, 1, 0.0, 0.0, None)
+
+
+@pytest.mark.parametrize("text", [FOUR_PAGES, EDGE_CASES, HUB], ids=["four_pages", "edge_cases", "hub"])
+def test_hot_pages_rank_exactly_as_the_plain_path(spark, scratch, monkeypatch, text):
+    df = lines(spark, text)
+    plain = ranking.rank_lines(df, snapshot_folder=f"{scratch}/plain")
+    monkeypatch.setattr(ranking, "HOT_OUT_DEGREE", 1)
+    graph = ranking.graph_from_lines(df)
+    assert graph.hot_pages is not None and graph.hot_pages.count() > 0
+    hot = ranking.rank_lines(df, snapshot_folder=f"{scratch}/hot")
+    assert hot.last_round == plain.last_round
+    assert ranks(hot.state) == ranks(plain.state)
+    assert [h[:3] for h in hot.history] == [h[:3] for h in plain.history]
+
+    def saved(path):
+        return sorted(
+            (f[0], round(float(f[1]), 9), tuple(sorted(f[2:])))
+            for f in (r.value.split("\t") for r in spark.read.text(path).collect())
+        )
+
+    assert saved(hot.snapshots[-1]) == saved(plain.snapshots[-1])
