@@ -1,9 +1,10 @@
 """Imbalance verdicts kept current while curves stream in, day by day.
 
 A curve belongs to the load day in its ``dt`` whenever it arrives. Each micro-batch appends its
-curves to a store (one ``epoch=<n>`` folder per batch, replaced on replay) and then re-screens
-only the load days that batch touched, from everything stored for them, replacing those days'
-verdict partitions. Late and re-sent curves therefore revise their own day, and after the whole
+curves to a store (one ``epoch=<n>`` folder per batch, replaced on replay, partitioned by
+``dt`` inside) and then re-screens only the load days that batch touched, from everything
+stored for them, replacing those days' verdict partitions. The re-screen reads only the
+``dt`` folders of those days, so a batch costs what its days hold, not the whole history. Late and re-sent curves therefore revise their own day, and after the whole
 stream every day's verdicts equal the batch screening of that day.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import curves as ops
 from quarry.plans.screening import DEFAULT_T, DEFAULT_U, TABLES, MeterTables, Screening
@@ -24,12 +26,14 @@ STREAM_VERDICT_COLUMNS = ("dt", *ops.VERDICT_COLUMNS)
 def _rescreen_days(points: DataFrame, store: str, verdicts_out: str, t: float, u: float):
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{store}/epoch={epoch_id}")
+        batch.write.mode("overwrite").partitionBy("dt").parquet(f"{store}/epoch={epoch_id}")
         # the days of one micro-batch: a handful of values, collected to name the partitions
         days = [r["dt"] for r in batch.select("dt").distinct().collect() if r["dt"] is not None]
         if not days:
             return
-        curves = spark.read.parquet(store).drop("epoch")
+        # the stored schema is given, so dt stays a string and the day filter prunes folders
+        stored = T.StructType([*batch.schema.fields, T.StructField("epoch", T.LongType())])
+        curves = spark.read.schema(stored).parquet(store).drop("epoch")
         tables = MeterTables(curves=curves, points=points, meters=None, consumers=None)
         verdicts = Screening(tables, days=days, t=t, u=u).verdicts().select(*STREAM_VERDICT_COLUMNS)
         (
