@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.byte_bpe import encode_texts, round_trip_digests
+from quarry.llm.embedding_duplicates import near_duplicate_vectors
 from quarry.llm.html_text import extract_text
 from quarry.llm.near_duplicates import near_duplicate_classes
 from quarry.llm.packing import pack_documents
@@ -49,3 +50,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(read(spark, folder, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of vectors of one label with a cosine of at least 0.98."""
+    return near_duplicate_vectors(read(spark, folder, "embeddings"))
