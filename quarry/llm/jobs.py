@@ -11,10 +11,15 @@ from quarry.llm.embedding_duplicates import near_duplicate_vectors
 from quarry.llm.html_text import extract_text
 from quarry.llm.near_duplicates import near_duplicate_classes
 from quarry.llm.packing import pack_documents
+from quarry.llm.personal_data import pseudonymize
+from quarry.llm.quality_classifier import classify
 from quarry.llm.quality_rules import rule_verdicts
 from quarry.llm.tables import read
 from quarry.llm.token_counts import count_tokens
 
+#: Set SURROGATE_KEY to a secret of your own: who knows the key can test guesses.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "documents")
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -55,3 +60,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of vectors of one label with a cosine of at least 0.98."""
     return near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier's and the sites' evidence for every document, and the verdict."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    verdicts = classify(docs, read(spark, folder, "labels"))
+    return verdicts.select("doc.doc_id", "doc.source", "doc.lang", "quality.*")
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    return pseudonymize(read(spark, folder, "documents"), SURROGATE_KEY)

@@ -203,3 +203,18 @@ def near_duplicate_classes(
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"),
     )
+
+
+def keep_one_of_each_class(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of every class of near duplicates, columns unchanged.
+
+    Of rows that repeat id and text one stays. Rows without an id and texts without words stay.
+    """
+    classes = near_duplicate_classes(docs, shingle_words, percent).select("doc_id", "kept")
+    classes = stored(classes.filter("doc_id is not null"), "duplicates")
+    dropped = classes.filter(~F.col("kept")).select("doc_id")
+    repeated = stored(classes.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_anti")
+    several = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(several).select(*docs.columns)

@@ -176,5 +176,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", share:
     labelled = with_labels(docs.select("doc_id", stratum, "text"), labels)
     labelled = labelled.select(stratum, "good", text_measures("text").alias("measures"))
     cutoffs = certified_cutoffs(labelled, stratum, share)
-    measured = docs.withColumn("measures", text_measures("text"))
-    return judge(measured, cutoffs, stratum).filter("kept").select(*docs.columns)
+    measured = docs.select(
+        F.struct(*docs.columns).alias("doc"), F.col(stratum), text_measures("text").alias("measures")
+    )
+    return judge(measured, cutoffs, stratum).filter("kept").select("doc.*")
