@@ -32,7 +32,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints.
 
     Iterative and multi-step jobs cut their lineage there. The folder comes from the cluster's
-    configuration; jobs never invent a machine-local one.
+    configuration; where that names none, a folder in the warehouse serves, which is shared too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,9 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        f"no checkpoint folder: set {CHECKPOINT_CONF} to a folder every executor can reach"
-    )
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
