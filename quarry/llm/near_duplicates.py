@@ -186,9 +186,11 @@ def near_duplicate_classes(
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(t.as_py() or "", shingle_words).tobytes() for t in texts], pa.binary())
 
+    # One plan at every size: the share of texts that are compared does not shrink with the corpus.
+    comparisons = stored(_comparisons(classes), "comparisons").hint("merge")
     compared = (
         docs.select("doc_id", "text")
-        .join(stored(_comparisons(classes), "comparisons"), "doc_id")
+        .join(comparisons, "doc_id")
         .select("doc_id", shingles("text").alias("shingles"), "tasks")
         .select("doc_id", "shingles", F.explode("tasks").alias("task"))
     )
@@ -214,7 +216,6 @@ def keep_one_of_each_class(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = stored(classes.filter("doc_id is not null"), "duplicates")
     dropped = classes.filter(~F.col("kept")).select("doc_id")
     repeated = stored(classes.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    several = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.union(several).select(*docs.columns)
+    once = docs.join(repeated, "doc_id", "left_anti").join(dropped.hint("merge"), "doc_id", "left_anti")
+    several = docs.join(repeated, "doc_id", "left_semi").join(dropped, "doc_id", "left_anti")
+    return once.union(several.dropDuplicates(["doc_id", "text"])).select(*docs.columns)
