@@ -20,6 +20,7 @@ from quarry.plans.screening import (
     latest_load_day,
     nightly_run,
 )
+from quarry.session import work_folder
 from quarry.sources.tables import read_table
 
 # Grid of the threshold sweep: gap thresholds t and share thresholds u.
@@ -54,12 +55,6 @@ def flagged_consumers_from(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_record_from(spark: SparkSession, folder: str) -> DataFrame:
-    """The day's one-row run record (findings export not attempted, so run result '01')."""
-    screening, run = _one_day(spark, folder)
-    return publishing.run_record(screening.findings(run), run, export_failed=False)
-
-
 def threshold_sweep_from(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and flagged pair counts for every (t, u) of the grid, in one pass over the pairs."""
     screening, _ = _one_day(spark, folder)
@@ -167,12 +162,21 @@ def daily_screening_summary_from(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def backfill_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Findings of every load day, each day screened alone, under one backfill clock."""
-    screening = _all_days(spark, folder)
-    clock = nightly_run(latest_load_day(screening.tables.curves)).clock
-    return publishing.backfill_findings(screening, clock).select("dt", *FINDING_COLUMNS)
+def backfill_from(
+    spark: SparkSession, folder: str, days: list[str] | None = None, output: str | None = None
+) -> DataFrame:
+    """Findings of every load day (or of ``days``), each day screened alone, under one clock.
 
+    Stores ``findings`` and one ``run_record`` row per day, by default in a new shared work folder.
+    """
+    screening = Screening(MeterTables.from_folder(spark, folder), days=days)
+    clock = nightly_run(latest_load_day(screening.tables.curves)).clock
+    output = output or work_folder(spark, "screening-backfill")
+    findings = publishing.backfill_findings(screening, clock).select("dt", *FINDING_COLUMNS)
+    findings.write.parquet(f"{output}/findings")
+    findings = spark.read.schema(findings.schema).parquet(f"{output}/findings")
+    publishing.backfill_run_records(screening, findings, clock).write.parquet(f"{output}/run_record")
+    return findings
 
 
 def point_pair_history(screening: Screening) -> DataFrame:

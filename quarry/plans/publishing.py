@@ -1,15 +1,16 @@
 """Publishing a screening run: result tables, the run record and the database export.
 
 A run replaces its findings table, builds a one-row run record (also when nothing was found),
-appends both to an external database over JDBC, and replaces the run-record table. A failed
-findings export is recorded as run result '02'; a failed run-record export raises.
+replaces the run-record table, and can append both to an external database. A failed findings
+export is recorded as run result '02'; a failed run-record export raises.
 
-Backfills write tables partitioned by load day with dynamic partition overwrite, so a failed
-day can be screened again alone and replaces only its own partition.
+Backfills write tables partitioned by load day, so a failed day can be screened again alone and
+replaces only its own partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -17,14 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.screening import (
+    DEFAULT_T,
+    DEFAULT_U,
     MODEL_ID,
     RUN_EXPORT_FAILED,
     RUN_OK,
+    MeterTables,
     Screening,
     ScreeningRun,
+    latest_load_day,
+    nightly_run,
 )
-from quarry.sources.jdbc import JdbcTarget, export_jdbc
-from quarry.sources.tables import overwrite_table
+from quarry.session import work_folder
 
 RUN_RECORD_COLUMNS = (
     "record_no", "task_no", "start_time", "end_time", "run_result", "abnormal_cons_cnt",
@@ -60,38 +65,73 @@ def run_record(findings: DataFrame, run: ScreeningRun, export_failed: bool, end_
     )
 
 
+#: Appends rows to an external store, ``findings`` or ``run_record``; False if that failed.
+Export = Callable[[DataFrame, str], bool]
+
+
 @dataclass
 class Published:
+    """What a run stored, read back."""
+
     findings: DataFrame
     run_record: DataFrame
-    stage_counts: list[tuple[str, int]]
+    stage_counts: DataFrame
 
 
-def publish_day(
-    screening: Screening,
-    run: ScreeningRun,
-    findings_table: str | None = None,
-    run_record_table: str | None = None,
-    database: JdbcTarget | None = None,
-) -> Published:
-    """Screen ``run.day`` and publish it; returns the findings, the run record and stage counts.
+def _replaced(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    The findings are checkpointed once and feed the table, the export and the record's count.
+
+def publish_day(screening: Screening, run: ScreeningRun, output: str, export: Export | None = None) -> Published:
+    """Screen ``run.day`` and replace the tables ``findings``, ``run_record`` and ``stage_counts``.
+
+    They lie in the folder ``output``. With ``export``, findings and record are also appended to
+    an external store: failed findings give the run result '02', a failed record raises.
     """
-    findings = screening.findings(run).checkpoint(eager=True)
-    if findings_table:
-        overwrite_table(findings, findings_table)
-    export_failed = False
-    if database is not None:
-        export_failed = not export_jdbc(findings, database, database.findings_table)
-    record = run_record(findings, run, export_failed).checkpoint(eager=True)
-    if run_record_table:
-        overwrite_table(record, run_record_table)
-    if database is not None and not export_jdbc(record, database, database.run_record_table):
+    findings = _replaced(screening.findings(run), f"{output}/findings")
+    export_failed = export is not None and not export(findings, "findings")
+    record = _replaced(run_record(findings, run, export_failed), f"{output}/run_record")
+    if export is not None and not export(record, "run_record"):
         raise RuntimeError(f"run record {run.record} could not be exported")
-    counts = [(r["stage"], r["n"]) for r in screening.stage_counts().select("stage", "n").collect()]
-    counts.append(("eligible_points", screening.eligible().count()))
-    return Published(findings, record, counts)
+    counts = screening.stage_counts().select("stage", F.col("n").cast("bigint").alias("n"))
+    eligible = screening.eligible().agg(F.lit("eligible_points").alias("stage"), F.count("*").alias("n"))
+    return Published(findings, record, _replaced(counts.union(eligible), f"{output}/stage_counts"))
+
+
+def published_day_from(
+    spark: SparkSession,
+    folder: str,
+    day: str | None = None,
+    t: float = DEFAULT_T,
+    u: float = DEFAULT_U,
+    clock: datetime | None = None,
+    record_no: str | None = None,
+    output: str | None = None,
+    export: Export | None = None,
+    latest_only: bool = False,
+) -> Published:
+    """Publish one day of a table folder: by default the latest, to a new shared work folder."""
+    tables = MeterTables.from_folder(spark, folder)
+    day = day or latest_load_day(tables.curves)
+    run = ScreeningRun(day=day, clock=clock or nightly_run(day).clock, record_no=record_no)
+    screening = Screening(tables, days=[day], t=t, u=u, latest_only=latest_only)
+    return publish_day(screening, run, output or work_folder(spark, "screening"), export)
+
+
+def findings_from(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Publish a day's screening and return its findings; options as in ``published_day_from``."""
+    return published_day_from(spark, folder, **options).findings
+
+
+def latest_only_findings_from(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The same with only the latest version of each phase A curve."""
+    return published_day_from(spark, folder, latest_only=True, **options).findings
+
+
+def run_record_from(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Publish a day's screening and return its run record."""
+    return published_day_from(spark, folder, **options).run_record
 
 
 def backfill_findings(screening: Screening, clock: datetime) -> DataFrame:
@@ -127,15 +167,17 @@ def backfill_run_records(screening: Screening, findings: DataFrame, clock: datet
     )
 
 
-def write_by_day(df: DataFrame, table: str) -> None:
-    """Replace only the ``dt`` partitions present in ``df`` of a day-partitioned table."""
+def write_by_day(df: DataFrame, table: str, days: list[str]) -> None:
+    """Replace the partitions of ``days`` in a table partitioned by ``dt``.
+
+    A day without rows ends up empty; other days stay as they are.
+    """
     spark: SparkSession = df.sparkSession
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if spark.catalog.tableExists(table):
-            df.select(*[c for c in spark.table(table).columns]).write.insertInto(table, overwrite=True)
-        else:
-            df.write.partitionBy("dt").mode("overwrite").saveAsTable(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    df = df.where(F.col("dt").isin(days))
+    if not spark.catalog.tableExists(table):
+        df.write.partitionBy("dt").saveAsTable(table)
+        return
+    columns = spark.table(table).columns
+    for day in days:
+        rows = df.where(F.col("dt") == day).select(*(c for c in columns if c != "dt"))
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{day}') SELECT * FROM {{rows}}", rows=rows)

@@ -112,13 +112,14 @@ def latest_load_day(curves: DataFrame) -> str:
 
     Late rows are loaded a day or two after their data day, so the last few ``dt`` values
     may hold only stragglers; a day counts once some curve of it arrived on its own data day.
+    If all curves are late, the latest load day serves.
     """
     on_time = (F.col("phase_flag") == F.lit(ops.PHASE_A)) & (
         F.to_date(F.col("dt"), "yyyyMMdd") == F.col("data_date")
     )
-    day = curves.where(on_time).agg(F.max("dt")).first()[0]
+    day = curves.agg(F.coalesce(F.max(F.when(on_time, F.col("dt"))), F.max("dt"))).first()[0]
     if day is None:
-        raise ValueError("no phase A curves delivered on their data day")
+        raise ValueError("no curves with a load day")
     return day
 
 
@@ -280,16 +281,6 @@ def curves_in_scope_from(spark: SparkSession, folder: str) -> DataFrame:
     return screening.in_scope().select("id", "phase_flag", "mp_id", "meter_id", "cons_id")
 
 
-def findings_from(spark: SparkSession, folder: str) -> DataFrame:
-    screening, run = _day_screening(spark, folder)
-    return screening.findings(run)
-
-
-def latest_only_findings_from(spark: SparkSession, folder: str) -> DataFrame:
-    screening, run = _day_screening(spark, folder, latest_only=True)
-    return screening.findings(run)
-
-
 def stage_counts_from(spark: SparkSession, folder: str) -> DataFrame:
     """Six rows ``stage, n`` for the default day, zero for an empty stage."""
     screening, run = _day_screening(spark, folder)

@@ -10,15 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.partitioning import cluster_cores
+from quarry.session import work_folder
 
 CORPUS_COLUMNS = ("path", "file_name", "body")
 
-# Largest number of repeated paths whose identities are broadcast to drop the extra copies in
-# place; beyond it the corpus is de-duplicated with a shuffle on path.
-REPEATED_PATHS_BROADCAST_LIMIT = 100_000
-
-
 def distinct_files(files: DataFrame) -> DataFrame:
     """One row per path for any corpus DataFrame, by a shuffle on ``path``.
 
@@ -30,39 +25,20 @@ def distinct_files(files: DataFrame) -> DataFrame:
 def read_doc_files(spark: SparkSession, location: str) -> DataFrame:
     """Read a corpus listing stored as Parquet, one row per distinct path.
 
-    When the scan yields fewer partitions than the cluster has cores, the rows are spread by a
-    hash of ``path`` and de-duplicated on that same partitioning (one shuffle, needed anyway to
-    use the cores). Otherwise the bodies are not shuffled at all: only the repeated paths, found
-    by an aggregation over the narrow ``path`` column, are broadcast together with the file
-    position of the copy to keep, and every other copy is filtered out during the scan. If
-    there are too many repeated paths to broadcast, a plain shuffle on ``path`` takes over.
+    Copies of a path are found on the narrow path column alone. The file positions of all copies
+    but the first are stored, and the scan leaves those positions out, so bodies are not grouped
+    by path. Spark broadcasts the positions if the stored table is small enough.
     """
+    position = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
     scan = spark.read.parquet(location)
-    cores = cluster_cores(scan)
-    if scan.rdd.getNumPartitions() < cores:
-        return scan.select(*CORPUS_COLUMNS).repartition(cores, "path").dropDuplicates(["path"])
-
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    )
-    repeated = (
-        scan.select("path", position.alias("pos"))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("pos").alias("keep"))
-        .where(F.col("copies") > 1)
-        .select("path", "keep")
-    )
-    n_repeated = repeated.count()
-    if n_repeated == 0:
-        return scan.select(*CORPUS_COLUMNS)
-    if n_repeated > REPEATED_PATHS_BROADCAST_LIMIT:
-        return distinct_files(scan)
-    tagged = scan.select(*CORPUS_COLUMNS, position.alias("pos"))
-    return (
-        tagged.join(F.broadcast(repeated), "path", "left")
-        .where(F.col("keep").isNull() | (F.col("pos") == F.col("keep")))
-        .select(*CORPUS_COLUMNS)
-    )
+    listed = scan.select("path", F.struct(*position).alias("at"))
+    repeated = listed.groupBy("path").agg(F.count("*").alias("n"), F.min("at").alias("first")).where("n > 1")
+    extra = listed.join(repeated, "path").where("at <> first").select("at.file", "at.row")
+    stored = work_folder(spark, "repeated-files")
+    extra.write.parquet(stored)
+    files = scan.select(*CORPUS_COLUMNS, *position)
+    extra = spark.read.schema(extra.schema).parquet(stored)
+    return files.join(extra, ["file", "row"], "left_anti").select(*CORPUS_COLUMNS)
 
 
 def read_text_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -30,5 +31,11 @@ def export_jdbc(df: DataFrame, target: JdbcTarget, table: str) -> bool:
         df.write.jdbc(target.url, table, mode="append", properties=dict(target.properties))
         return True
     except Exception as exc:
-        log.warning("export of %s to %s failed: %s", table, target.url, exc)
+        log.warning("export to %s failed: %s", table, type(exc).__name__)
         return False
+
+
+def jdbc_exporter(target: JdbcTarget) -> Callable[[DataFrame, str], bool]:
+    """An export function for screening runs: appends ``findings`` or ``run_record`` rows."""
+    names = {"findings": target.findings_table, "run_record": target.run_record_table}
+    return lambda df, kind: export_jdbc(df, target, names[kind])

@@ -39,6 +39,7 @@ def refine_table(spark: SparkSession, name: str, keep: DataFrame, on: str | list
     Spark refuses to overwrite a table it is reading, so the kept rows first go to the durable
     staging table ``staging``, which then replaces the original.
     """
-    kept = spark.table(name).join(keep, on, "left_semi")
+    table = spark.table(name)
+    kept = table.join(keep, on, "left_semi").select(*table.columns)
     kept.write.mode("overwrite").saveAsTable(staging)
     overwrite_table(spark.table(staging), name)

@@ -37,6 +37,11 @@ def file_stream(
     return reader.parquet(source)
 
 
+def table_files(folder: str, name: str) -> str:
+    """A table of a table folder as a stream source: written as a glob it may be file or folder."""
+    return f"{folder.rstrip('/')}/{name}.[p]arquet"
+
+
 def corpus_stream(
     spark: SparkSession, source: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -86,7 +91,7 @@ def streaming_word_count_from(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the corpus table of a table folder through the word counts, in a new work folder."""
     work = work_folder(spark, "stream-word-count")
     return stream_word_counts(
-        spark, folder, f"{work}/checkpoint", f"{work}/counts", pattern=f"{CORPUS_TABLE}.parquet"
+        spark, table_files(folder, CORPUS_TABLE), f"{work}/checkpoint", f"{work}/counts"
     )
 
 
@@ -94,5 +99,5 @@ def streaming_inverted_index_from(spark: SparkSession, folder: str) -> DataFrame
     """Stream the corpus table of a table folder through the term frequencies."""
     work = work_folder(spark, "stream-term-frequency")
     return stream_term_frequency(
-        spark, folder, f"{work}/checkpoint", f"{work}/tf", pattern=f"{CORPUS_TABLE}.parquet"
+        spark, table_files(folder, CORPUS_TABLE), f"{work}/checkpoint", f"{work}/tf"
     )

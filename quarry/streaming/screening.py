@@ -18,7 +18,7 @@ from quarry.operators import curves as ops
 from quarry.plans.screening import DEFAULT_T, DEFAULT_U, TABLES, MeterTables, Screening
 from quarry.session import work_folder
 from quarry.sources.tables import read_table
-from quarry.streaming.corpus import file_stream
+from quarry.streaming.corpus import file_stream, table_files
 
 STREAM_VERDICT_COLUMNS = ("dt", *ops.VERDICT_COLUMNS)
 
@@ -67,8 +67,11 @@ def stream_verdicts(
         .start()
     )
     query.awaitTermination()
-    out = spark.read.parquet(verdicts_out)
-    return out.select(F.col("dt").cast("string").alias("dt"), *ops.VERDICT_COLUMNS)
+    # The schema is given: before any phase pair has arrived there is no file to take it from.
+    curves = spark.createDataFrame([], file_stream(spark, source, pattern).schema)
+    tables = MeterTables(curves=curves, points=points, meters=None, consumers=None)
+    schema = Screening(tables, t=t, u=u).verdicts().select(*STREAM_VERDICT_COLUMNS).schema
+    return spark.read.schema(schema).parquet(verdicts_out).select(*STREAM_VERDICT_COLUMNS)
 
 
 def streaming_meter_screening_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,5 +79,5 @@ def streaming_meter_screening_from(spark: SparkSession, folder: str) -> DataFram
     work = work_folder(spark, "stream-screening")
     points = read_table(spark, folder, TABLES["points"])
     return stream_verdicts(
-        spark, folder, points, f"{work}/checkpoint", f"{work}/state", pattern=f"{TABLES['curves']}.parquet"
+        spark, table_files(folder, TABLES["curves"]), points, f"{work}/checkpoint", f"{work}/state"
     )

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from quarry.plans import meter_reports, ranking, ranking_sql, screening, screening_sql, text_jobs
+from quarry.plans import meter_reports, publishing, ranking, ranking_sql, screening, screening_sql, text_jobs
 from quarry.streaming import corpus as streaming_corpus
 from quarry.streaming import screening as streaming_screening
 
@@ -30,8 +30,8 @@ CASES = {
     "document_frequency": (text_jobs.document_frequency_from, lambda: sql_file("document_frequency")),
     "search_postings": (text_jobs.search_postings_from, lambda: sql_file("search_postings")),
     "duplicate_base_names": (text_jobs.duplicate_base_names_from, lambda: sql_file("duplicate_base_names")),
-    "findings": (screening.findings_from, lambda: screening_sql.FINDINGS_SQL),
-    "latest_only_findings": (screening.latest_only_findings_from, lambda: screening_sql.LATEST_ONLY_FINDINGS_SQL),
+    "findings": (publishing.findings_from, lambda: screening_sql.FINDINGS_SQL),
+    "latest_only_findings": (publishing.latest_only_findings_from, lambda: screening_sql.LATEST_ONLY_FINDINGS_SQL),
     "pairs": (screening.pairs_from, lambda: screening_sql.PAIR_PHASES_SQL),
     "verdicts": (screening.verdicts_from, lambda: screening_sql.JUDGE_IMBALANCE_SQL),
     "flagged_meters": (screening.flagged_meters_from, lambda: screening_sql.FLAGGED_METERS_SQL),
