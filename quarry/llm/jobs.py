@@ -64,8 +64,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's and the sites' evidence for every document, and the verdict."""
-    docs = read(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    verdicts = classify(docs, read(spark, folder, "labels"))
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    verdicts = classify(docs, labels, keep=["doc_id", "source", "lang"])
     return verdicts.select("doc.doc_id", "doc.source", "doc.lang", "quality.*")
 
 

@@ -38,7 +38,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         .orderBy(F.xxhash64("doc_id"), "good")
         .limit(rows)
     )
-    sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+    sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")  # ``rows`` bounds what is broadcast
     sample = stored(sample.repartition(32), "classifier-sample")
     counts = {row["good"]: row["count"] for row in sample.groupBy("good").count().collect()}
     if len(counts) < 2:
@@ -81,10 +81,12 @@ def _shrunk(scored: DataFrame, host: str, path: str) -> DataFrame:
     return stored(both.select(F.col(host).alias("site_host"), F.col(path).alias("site_path"), "host_share", share.alias("path_share"), site.alias("site")), "sites")
 
 
-def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+def classify(
+    docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", keep: list[str] | None = None
+) -> DataFrame:
     """``doc, quality`` of every document.
 
-    ``doc`` is the whole row; ``quality`` holds the evidence of the text, the shares of its host
+    ``doc`` is the whole row, or its columns ``keep`` (host and path among them); ``quality`` holds the evidence of the text, the shares of its host
     and path, the combined probability and ``kept``. ``docs`` has ``doc_id``, ``text`` and the
     columns that name a document's host and the part of it (``path``). Null and empty texts are
     judged as texts without words; null hosts and paths form groups of their own; repeated rows
@@ -92,7 +94,7 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     of 0.5 and stays.
     """
     model = fit_classifier(docs, labels)
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    packed = docs.select(F.struct(*(keep or docs.columns)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     if model is None:
         scored = packed.withColumn("evidence", F.lit(0.5))
     else:
