@@ -13,17 +13,14 @@ sender's out-degree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.graph_io import parse_adjacency_lines
 
 DAMPING = 0.85
-
-
-def edges(lines: DataFrame) -> DataFrame:
-    """``src, dst``: one row per non-empty link field of every line; repeats and self-links kept."""
-    return parse_adjacency_lines(lines).select(F.col("page").alias("src"), F.explode("links").alias("dst"))
+# Links of one page that share a join key; a page with more has proportionally more keys.
+LINKS_PER_SLOT = 100_000
 
 
 def page_stats(lines: DataFrame) -> DataFrame:
@@ -78,9 +75,13 @@ def vanishing_pages(lines: DataFrame) -> DataFrame:
     )
 
 
-def out_degrees(edge_rows: DataFrame) -> DataFrame:
-    """``page, out_degree`` of every page with at least one link: the ranked pages."""
-    return edge_rows.groupBy(F.col("src").alias("page")).agg(F.count(F.lit(1)).alias("out_degree"))
+def out_degrees(adjacency: DataFrame) -> DataFrame:
+    """``page, out_degree`` of every page with at least one link: the ranked pages.
+
+    ``adjacency`` holds ``page, links``; a page may have several rows.
+    """
+    degrees = adjacency.groupBy("page").agg(F.sum(F.size("links")).cast("bigint").alias("out_degree"))
+    return degrees.where(F.col("out_degree") > 0)
 
 
 def approx_page_count(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -93,64 +94,54 @@ def approx_page_count(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
     return names.agg(F.approx_count_distinct("page", rsd).cast("double").alias("n_pages_est"))
 
 
-def rank_shares(state: DataFrame) -> DataFrame:
-    """``src, share``: each ranked page's rank split evenly over its links."""
-    return state.select(F.col("page").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"))
+def _slots(out_degree: Column) -> Column:
+    """Over how many slots a page's links are dealt: one for every ``LINKS_PER_SLOT`` begun."""
+    return F.ceil(out_degree / F.lit(LINKS_PER_SLOT))
 
 
-def incoming_mass(
-    live_edges: DataFrame,
-    shares: DataFrame,
-    hot_edges: DataFrame | None = None,
-    hot_pages: DataFrame | None = None,
-) -> DataFrame:
-    """``page, mass``: rank received by each page, summed map-side before the shuffle.
+def spread_edges(adjacency: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``src, slot, dst``: the links that lead to ranked pages, dealt over slots of their source.
 
-    The join builds its hash table on the narrow shares, so the edges are streamed, never
-    sorted. Edges of hot pages (``hot_edges``, spread over all partitions) meet a broadcast of
-    just those pages' shares, whose size ``hot_pages`` bounds.
+    ``nodes`` holds ``page, out_degree`` of the ranked pages. ``(src, slot)`` is the key on which
+    ranks meet links, so no key holds much more than ``LINKS_PER_SLOT`` links. Links to pages
+    without a rank are left out: what they carry is lost anyway.
     """
-    sent = live_edges.join(shares.hint("shuffle_hash"), "src", "inner").select("src", "dst", "share")
-    if hot_edges is not None:
-        hot_src = F.broadcast(hot_pages.select(F.col("page").alias("src")))
-        hot_shares = shares.join(hot_src, "src", "left_semi")
-        hot_sent = hot_edges.join(F.broadcast(hot_shares), "src", "inner").select("src", "dst", "share")
-        sent = sent.unionByName(hot_sent)
+    sources = nodes.select("page", _slots(F.col("out_degree")).alias("n_slots"))
+    links = adjacency.join(sources, "page").select(
+        F.col("page").alias("src"), "n_slots", F.posexplode("links").alias("place", "dst")
+    )
+    slot = F.pmod(F.xxhash64("dst", "place"), F.col("n_slots"))
+    ranked = nodes.select(F.col("page").alias("dst"))
+    return links.select("src", slot.alias("slot"), "dst").join(ranked, "dst", "left_semi").select("src", "slot", "dst")
+
+
+def rank_shares(state: DataFrame) -> DataFrame:
+    """``src, slot, share``: each page's rank split evenly over its links, once per slot of them."""
+    return state.select(
+        F.col("page").alias("src"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), _slots(F.col("out_degree")) - 1)).alias("slot"),
+        (F.col("rank") / F.col("out_degree")).alias("share"),
+    )
+
+
+def incoming_mass(edges: DataFrame, shares: DataFrame) -> DataFrame:
+    """``page, mass``: rank received by each page, summed map-side before the shuffle."""
+    sent = edges.join(shares, ["src", "slot"], "inner")
     return sent.groupBy(F.col("dst").alias("page")).agg(F.sum("share").alias("mass"))
 
 
-def rank_step(
-    state: DataFrame,
-    live_edges: DataFrame,
-    n_pages: int,
-    damping: float = DAMPING,
-    hot_edges: DataFrame | None = None,
-    hot_pages: DataFrame | None = None,
-) -> DataFrame:
+def rank_step(state: DataFrame, edges: DataFrame, n_pages: int, damping: float = DAMPING) -> DataFrame:
     """One round: ``page, out_degree, mass, rank, previous`` for every ranked page.
 
-    ``state`` holds ``page, out_degree, rank``; ``live_edges`` holds the links whose target is a
-    ranked page (links to other pages carry rank that is lost anyway), and ``hot_edges`` those
-    of the hot pages listed in ``hot_pages``, when there are any.
+    ``state`` holds ``page, out_degree, rank``; ``edges`` comes from ``spread_edges``.
     """
-    mass = incoming_mass(live_edges, rank_shares(state), hot_edges, hot_pages)
+    mass = incoming_mass(edges, rank_shares(state))
     # 1 - d written as its decimal value (0.15, not 0.15000000000000002) before dividing by N
-    base = round(1.0 - damping, 12) / n_pages
-    return state.join(mass.hint("shuffle_hash"), "page", "left").select(
+    base = round(1.0 - damping, 12) / max(n_pages, 1)
+    return state.join(mass, "page", "left").select(
         "page",
         "out_degree",
         F.coalesce(F.col("mass"), F.lit(0.0)).alias("mass"),
         (F.lit(base) + F.lit(damping) * F.coalesce(F.col("mass"), F.lit(0.0)) / F.col("out_degree")).alias("rank"),
         F.col("rank").alias("previous"),
     )
-
-
-def round_summary(step: DataFrame, tol: float) -> DataFrame:
-    """One row: ranked pages, pages that moved by strictly less than ``tol``, rank sum, largest move."""
-    move = F.abs(F.col("rank") - F.col("previous"))
-    return step.agg(
-        F.count(F.lit(1)).alias("n_ranked"),
-        F.count_if(move < F.lit(tol)).alias("n_converged"),
-        F.sum("rank").alias("rank_sum"),
-        F.max(move).alias("max_change"),
-    )

@@ -1,18 +1,16 @@
 """Iterative link ranking over adjacency lines, with saved rounds and restart from a snapshot.
 
-The loop runs on the driver, one Spark job per round. The rank state, the live edges (by
-source) and the saved link lines (by page) share one hash partitioning on the page key, fixed
-for the whole run, so a round shuffles only the map-side partial sums of received rank: the
-state meets the edges, the received rank and the link lines without moving. Each round's state
-is checkpointed with that partitioning, so a lost executor costs at most one round, and a one-row
-summary observed during that write returns to the driver for the stopping rule.
-
-A page's links are saved as lines of at most ``LINKS_PER_LINE`` links, all carrying the page's
-rank, so a hub page linking to a large share of the graph never becomes one array or one line.
+The loop runs on the driver. A round joins every page's rank with its links, sums what each page
+receives and writes the new ranks as a table in the shared work folder, from which the next round
+starts; so a lost executor costs at most one round, and Spark chooses each join by the real size of
+the ranks. A one-row summary observed during that write returns to the driver for the stopping rule.
+
+A saved round has one text line for every input line that has links, with the page's rank put in.
 """
 
 from __future__ import annotations
 
+import logging
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -22,22 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import graph as ops
-from quarry.session import work_folder
-from quarry.sources.graph_io import parse_rank_lines, read_adjacency, read_rank_state, write_rank_state
+from quarry.session import remove_folder, work_folder
+from quarry.sources.graph_io import (
+    parse_adjacency_lines,
+    parse_rank_lines,
+    read_adjacency,
+    read_rank_state,
+    write_rank_state,
+)
 from quarry.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 LINKS_TABLE = "link_lines"
 SNAPSHOTS_TABLE = "rank_snapshots"
 TOLERANCE = 0.001
 MAX_ROUNDS = 100
-# Largest number of links written on one saved line; a page with more is saved on several lines.
-LINKS_PER_LINE = 10_000
-# A page with more links than this is hot: its edges are spread over all partitions instead of
-# sitting in the one partition of its page key.
-HOT_OUT_DEGREE = 1_000_000
-# Most hot pages whose rank state is broadcast each round; the hot threshold rises with the
-# link total so that no more pages than this can exceed it.
-MAX_HOT_PAGES = 100_000
+# Links that one task of a round handles, from which the number of partitions follows.
+LINKS_PER_PARTITION = 2_000_000
 TOP_K = 100
 
 HISTORY_SCHEMA = T.StructType(
@@ -53,25 +53,20 @@ HISTORY_SCHEMA = T.StructType(
 
 @dataclass
 class Graph:
-    """A prepared graph: live edges by source, ranked pages and their link lines by page, and N.
-
-    Pages with more than the hot out-degree keep their edges and lines apart, spread evenly
-    over the partitions (``hot_edges``, ``hot_lines``); ``hot_pages`` lists them and is small
-    by construction. All three are None when no page is hot.
-    """
+    """``adjacency(page, links)`` of all lines with links, ``nodes(page, out_degree)`` and N."""
 
-    live_edges: DataFrame
-    nodes: DataFrame
     adjacency: DataFrame
+    nodes: DataFrame
     n_pages: int
-    hot_pages: DataFrame | None = None
-    hot_edges: DataFrame | None = None
-    hot_lines: DataFrame | None = None
 
 
 @dataclass
 class RankingRun:
-    """Outcome of a ranking run: final ``state(page, rank, round_no)`` and per-round history."""
+    """Outcome of a ranking run.
+
+    ``state(page, out_degree, previous, rank, round_no)`` holds the last round's ranks and those
+    before it; ``history`` has one row per round, ``snapshots`` the folders of the saved rounds.
+    """
 
     state: DataFrame
     history: list[tuple] = field(default_factory=list)
@@ -81,120 +76,39 @@ class RankingRun:
     def last_round(self) -> int:
         return self.history[-1][0] if self.history else 0
 
+    @property
+    def ranks(self) -> DataFrame:
+        return self.state.select("page", "rank", "round_no")
+
     def history_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.history, HISTORY_SCHEMA)
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
+def prepare_graph(adjacency: DataFrame, n_pages: int) -> Graph:
+    """The graph of ``adjacency(page, links)`` rows; a page's links may be spread over many rows."""
+    linked = adjacency.where(F.size("links") > 0).select("page", "links")
+    return Graph(linked, ops.out_degrees(linked), n_pages)
 
-def prepare_graph(edge_rows: DataFrame, n_pages: int) -> Graph:
-    """Partition the parts of a graph that every round reuses, all on one page partitioning.
 
-    Each part is cached hash-partitioned into the session's shuffle partition count: a cached
-    relation keeps its partitioning, so the per-round joins on ``src`` and ``page`` move
-    neither edges nor link lines. Their lineage is a scan, a parse and one aggregation, so a
-    lost cache block is rebuilt from the source.
-
-    A page with more than ``max(HOT_OUT_DEGREE, links / MAX_HOT_PAGES)`` links would put all
-    of its edges in one task; such hot pages are split off and their edges and lines spread
-    round-robin. At most ``MAX_HOT_PAGES`` pages can pass that threshold, which bounds every
-    broadcast of hot pages or of their rank state.
-    """
-    spark = edge_rows.sparkSession
-    p = _partitions(spark)
-    with _fixed_cache_partitioning(spark):
-        nodes = _cache_partitioned(ops.out_degrees(edge_rows), p, "page")
-        n_links = nodes.agg(F.sum("out_degree")).first()[0] or 0
-        threshold = max(HOT_OUT_DEGREE, -(-n_links // MAX_HOT_PAGES))
-        live = edge_rows.join(nodes.select(F.col("page").alias("dst")), "dst", "left_semi")
-        lines = link_lines(edge_rows, nodes)
-        hot_pages = hot_edges = hot_lines = None
-        hot = nodes.where(F.col("out_degree") > F.lit(threshold)).select("page")
-        if hot.count() > 0:
-            hot_pages = _cache_spread(hot, 1)
-            hot_src = F.broadcast(hot_pages.select(F.col("page").alias("src")))
-            hot_edges = _cache_spread(live.join(hot_src, "src", "left_semi"), p)
-            hot_lines = _cache_spread(lines.join(F.broadcast(hot_pages), "page", "left_semi"), p)
-            live = live.join(hot_src, "src", "left_anti")
-            lines = lines.join(F.broadcast(hot_pages), "page", "left_anti")
-        live = _cache_partitioned(live, p, "src")
-        lines = _cache_partitioned(lines, p, "page")
-    return Graph(
-        live_edges=live, nodes=nodes, adjacency=lines, n_pages=n_pages,
-        hot_pages=hot_pages, hot_edges=hot_edges, hot_lines=hot_lines,
-    )
-
-
-def _cache_spread(df: DataFrame, partitions: int) -> DataFrame:
-    cached = df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
-
-
-def link_lines(edge_rows: DataFrame, nodes: DataFrame, per_line: int | None = None) -> DataFrame:
-    """``page, links``: each ranked page's links, in lines of about ``per_line`` (default ``LINKS_PER_LINE``).
-
-    A page with more links spreads them over ``ceil(out_degree / per_line)`` lines by a hash of
-    the target, so the grouping key ``(page, line_no)`` bounds every collected list; a page
-    with fewer links has one line. Links within a line are sorted.
-    """
-    per_line = per_line or LINKS_PER_LINE
-    degree = nodes.select(F.col("page").alias("src"), "out_degree")
-    n_lines = F.ceil(F.col("out_degree") / F.lit(per_line))
-    line_no = F.when(F.col("out_degree") > F.lit(per_line), F.pmod(F.xxhash64("dst"), n_lines)).otherwise(F.lit(0))
-    return (
-        edge_rows.join(degree, "src", "inner")
-        .groupBy(F.col("src").alias("page"), line_no.alias("line_no"))
-        .agg(F.array_sort(F.collect_list("dst")).alias("links"))
-        .select("page", "links")
-    )
+def graph_from_lines(lines: DataFrame) -> Graph:
+    return prepare_graph(parse_adjacency_lines(lines), count_pages(lines))
 
 
-CACHED_PARTITIONING_CONF = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-ADAPTIVE_CONF = "spark.sql.adaptive.enabled"
+def count_pages(lines: DataFrame) -> int:
+    """N: the distinct pages and link targets of adjacency lines."""
+    return ops.page_count(lines).first().n_pages
 
 
 @contextmanager
-def _session_conf(spark: SparkSession, settings: dict[str, str]):
-    """Apply session settings for the duration of a block, then restore the previous values."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def _shuffle_partitions(spark: SparkSession, partitions: int):
+    """Plan shuffles with ``partitions`` partitions inside the block, then restore the setting."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def _fixed_cache_partitioning(spark: SparkSession):
-    """Cache plans with their declared partitioning (adaptive re-planning may otherwise drop it)."""
-    return _session_conf(spark, {CACHED_PARTITIONING_CONF: "false"})
-
-
-def _fixed_round_partitioning(spark: SparkSession):
-    """Plan rounds without adaptive re-planning, which would hide the state's partitioning.
-
-    The round's only shuffle is a partially aggregated sum, and the cached sides are not
-    shuffle reads, so adaptive skew splitting and coalescing have nothing to act on here.
-    """
-    return _session_conf(spark, {ADAPTIVE_CONF: "false"})
-
-
-def _cache_partitioned(df: DataFrame, partitions: int, key: str) -> DataFrame:
-    cached = df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
-
-
-def graph_from_lines(lines: DataFrame) -> Graph:
-    n_pages = ops.page_count(lines).select("n_pages").first()[0]
-    return prepare_graph(ops.edges(lines), n_pages)
+        spark.conf.set(key, before)
 
 
 def _summary_columns(tol: float) -> list:
@@ -207,6 +121,11 @@ def _summary_columns(tol: float) -> list:
     ]
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def iterate_ranks(
     graph: Graph,
     state: DataFrame,
@@ -221,36 +140,47 @@ def iterate_ranks(
 
     ``min_converged=None`` stops after the first round in which every ranked page moved by
     less than ``tol``; a number stops once at least that many did. At most ``max_rounds``
-    rounds run, and a failing round raises. Each round's state is checkpointed, and the
-    round's summary is observed while that checkpoint is written. With ``snapshot_folder``
-    every round is also saved as ``page TAB rank TAB link...`` lines in ``part<round>``.
+    rounds run, and a failing round raises. With ``snapshot_folder`` every round is also saved as
+    ``page TAB rank TAB link...`` lines in ``part<round>``, and the counts of all rounds as a table
+    in ``history/first_round=<round>``.
+
+    The links are cached for the run and released at its end. The starting ranks stay on disk,
+    since lost cache blocks are rebuilt from them; later rounds are removed once superseded.
     """
     spark = state.sparkSession
-    run = RankingRun(state=state)
-    with _fixed_round_partitioning(spark):
-        current = state.select("page", "out_degree", "rank").repartition(_partitions(spark), "page")
-        for round_no in range(start_round + 1, start_round + max_rounds + 1):
-            observation = Observation(f"round{round_no}")
-            step = ops.rank_step(
-                current, graph.live_edges, graph.n_pages, damping, graph.hot_edges, graph.hot_pages
-            ).observe(observation, *_summary_columns(tol))
-            current = step.select("page", "out_degree", "rank").checkpoint(eager=True)
-            s = observation.get
-            n_ranked, n_converged = s["n_ranked"], s["n_converged"]
-            run.history.append((round_no, n_ranked, n_converged, s["rank_sum"], s["max_change"]))
-            if snapshot_folder is not None:
-                saved = graph.adjacency.join(current.hint("shuffle_hash"), "page", "inner").select(
-                    "page", "rank", "links"
-                )
-                if graph.hot_lines is not None:
-                    hot_ranks = current.join(F.broadcast(graph.hot_pages), "page", "left_semi").select("page", "rank")
-                    hot = graph.hot_lines.join(F.broadcast(hot_ranks), "page", "inner")
-                    saved = saved.unionByName(hot.select("page", "rank", "links"))
-                run.snapshots.append(write_rank_state(saved, snapshot_folder, round_no))
-            done = n_converged == n_ranked if min_converged is None else n_converged >= min_converged
-            if done:
-                break
-    run.state = current.select("page", "rank", F.lit(run.last_round).cast("int").alias("round_no"))
+    folder = work_folder(spark, "rank-rounds")
+    first = _written(state.select("page", "out_degree", "rank"), f"{folder}/round{start_round}")
+    n_links = first.agg(F.sum("out_degree")).first()[0] or 0
+    partitions = max(spark.sparkContext.defaultParallelism, -(-n_links // LINKS_PER_PARTITION))
+    run = RankingRun(state=first)
+    current, superseded = first, None
+    with _shuffle_partitions(spark, partitions):
+        edges = ops.spread_edges(graph.adjacency, first).repartition(partitions, "src", "slot")
+        edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for round_no in range(start_round + 1, start_round + max_rounds + 1):
+                observation = Observation(f"round{round_no}")
+                step = ops.rank_step(current, edges, graph.n_pages, damping).observe(observation, *_summary_columns(tol))
+                path = f"{folder}/round{round_no}"
+                current = _written(step.select("page", "out_degree", "previous", "rank"), path)
+                if superseded:
+                    remove_folder(spark, superseded)
+                superseded = path
+                s = observation.get
+                n_ranked, n_converged = s["n_ranked"], s["n_converged"]
+                run.history.append((round_no, n_ranked, n_converged, s["rank_sum"], s["max_change"]))
+                log.info("round %d: %d of %d ranked pages settled", round_no, n_converged, n_ranked)
+                if snapshot_folder is not None:
+                    saved = graph.adjacency.join(current, "page").select("page", "rank", "links")
+                    run.snapshots.append(write_rank_state(saved, snapshot_folder, round_no))
+                if n_converged >= (n_ranked if min_converged is None else min_converged):
+                    break
+        finally:
+            edges.unpersist()
+    if snapshot_folder is not None:
+        counts = f"{snapshot_folder.rstrip('/')}/history/first_round={start_round + 1}"
+        run.history_frame(spark).coalesce(1).write.mode("overwrite").parquet(counts)
+    run.state = current.withColumn("round_no", F.lit(run.last_round).cast("int"))
     return run
 
 
@@ -259,63 +189,83 @@ def initial_state(graph: Graph) -> DataFrame:
     return graph.nodes.select("page", "out_degree", F.lit(1.0).alias("rank"))
 
 
-def rank_lines(
-    lines: DataFrame,
+def rank_graph(
+    graph: Graph,
     min_converged: int | None = None,
     max_rounds: int = MAX_ROUNDS,
     snapshot_folder: str | None = None,
 ) -> RankingRun:
-    """The ranking job over adjacency lines (``line`` column)."""
-    graph = graph_from_lines(lines)
+    """Rank a graph from rank 1.0 everywhere."""
     return iterate_ranks(
         graph, initial_state(graph), min_converged=min_converged, max_rounds=max_rounds,
         snapshot_folder=snapshot_folder,
     )
 
 
+def rank_lines(lines: DataFrame, **options) -> RankingRun:
+    """Rank the pages of adjacency lines (``line`` column); options as in ``rank_graph``."""
+    return rank_graph(graph_from_lines(lines), **options)
+
+
+def rank_sources(graph: Graph) -> DataFrame:
+    """``page, source, n_links, gain``: what each linking page gave to a page's final rank.
+
+    A page's gains and the base ``(1 - d) / N`` add up to its rank. Links to pages without a rank
+    give no rows, yet count among their source's links.
+    """
+    state = rank_graph(graph).state
+    pairs = (
+        graph.adjacency.select(F.col("page").alias("source"), F.explode("links").alias("page"))
+        .groupBy("page", "source")
+        .agg(F.count(F.lit(1)).alias("n_links"))
+    )
+    senders = state.select(F.col("page").alias("source"), (F.col("previous") / F.col("out_degree")).alias("share"))
+    gain = F.lit(ops.DAMPING) * F.col("n_links") * F.col("share") / F.col("out_degree")
+    return (
+        pairs.join(state.select("page", "out_degree"), "page")
+        .join(senders, "source")
+        .select("page", "source", "n_links", gain.alias("gain"))
+    )
+
+
 # ---------------------------------------------------------------------------- restart
 
 
 @dataclass
 class Snapshot:
-    """The latest saved round: its number, the kept state and the unreadable line count."""
+    """The latest saved round: its number, ranks, links and how many lines were unreadable."""
 
     round_no: int
     ranks: DataFrame
-    edge_rows: DataFrame
+    adjacency: DataFrame
     n_unreadable: int
-    n_pages: int
 
 
 def latest_snapshot(snapshots: DataFrame) -> Snapshot:
-    """Read the largest saved round: readable lines only, pages merged (largest rank, all links).
-
-    N defaults to the distinct pages and links named on that round's lines, unreadable ones
-    included; callers that know the graph's N pass it to ``resume`` instead.
-    """
+    """Read the largest saved round: readable lines only, pages merged (largest rank, all links)."""
     last = snapshots.agg(F.max("round_no")).first()[0]
     if last is None:
         raise ValueError("no saved rounds")
     parsed = parse_rank_lines(snapshots.where(F.col("round_no") == F.lit(last)))
     kept = parsed.where(F.col("rank").isNotNull())
-    ranks = kept.groupBy("page").agg(F.max("rank").alias("rank"))
-    edge_rows = kept.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
     n_unreadable = parsed.where(F.col("rank").isNull()).count()
-    names = parsed.select("page").unionByName(parsed.select(F.explode("links").alias("page")))
-    n_pages = names.distinct().count()
-    return Snapshot(last, ranks, edge_rows, n_unreadable, n_pages)
+    log.info("round %d restored, %d unreadable lines set aside", last, n_unreadable)
+    return Snapshot(last, kept.groupBy("page").agg(F.max("rank").alias("rank")), kept.select("page", "links"), n_unreadable)
 
 
 def resume(
     snapshots: DataFrame,
-    n_pages: int | None = None,
+    n_pages: int,
     min_converged: int | None = None,
     max_rounds: int = MAX_ROUNDS,
     snapshot_folder: str | None = None,
 ) -> tuple[RankingRun, Snapshot]:
-    """Continue a stopped run from its latest saved round; new rounds go to their own folders."""
+    """Continue a stopped run from its latest saved round; new rounds go to their own folders.
+
+    ``n_pages`` is the N of the stopped run, which saved rounds do not hold.
+    """
     snap = latest_snapshot(snapshots)
-    graph = prepare_graph(snap.edge_rows, n_pages or snap.n_pages)
+    graph = prepare_graph(snap.adjacency, n_pages)
     state = graph.nodes.join(snap.ranks, "page", "inner").select("page", "out_degree", "rank")
     run = iterate_ranks(
         graph, state, start_round=snap.round_no, min_converged=min_converged,
@@ -333,29 +283,35 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def pagerank_job_from(spark: SparkSession, folder: str, snapshot_folder: str | None = None) -> DataFrame:
     """Rank until every ranked page settles, saving each round."""
-    run = rank_lines(_lines(spark, folder), snapshot_folder=snapshot_folder or work_folder(spark, "ranks"))
-    return run.state
+    return rank_lines(_lines(spark, folder), snapshot_folder=snapshot_folder or work_folder(spark, "ranks")).ranks
 
 
 def pagerank_literal_stop_from(spark: SparkSession, folder: str, snapshot_folder: str | None = None) -> DataFrame:
     """Rank until at least four pages settle in one round."""
-    run = rank_lines(
-        _lines(spark, folder), min_converged=4, snapshot_folder=snapshot_folder or work_folder(spark, "ranks")
-    )
-    return run.state
+    saved = snapshot_folder or work_folder(spark, "ranks")
+    return rank_lines(_lines(spark, folder), min_converged=4, snapshot_folder=saved).ranks
 
 
-def pagerank_resume_from(spark: SparkSession, folder: str, snapshot_folder: str | None = None) -> DataFrame:
+def pagerank_resume_from(
+    spark: SparkSession, folder: str, snapshot_folder: str | None = None, n_pages: int | None = None
+) -> DataFrame:
+    """Continue from the latest saved round; ``n_pages`` defaults to the pages of the link files."""
     run, _ = resume(
-        read_table(spark, folder, SNAPSHOTS_TABLE), snapshot_folder=snapshot_folder or work_folder(spark, "ranks")
+        read_table(spark, folder, SNAPSHOTS_TABLE),
+        n_pages if n_pages is not None else count_pages(_lines(spark, folder)),
+        snapshot_folder=snapshot_folder or work_folder(spark, "ranks"),
     )
-    return run.state
+    return run.ranks
 
 
 def rank_history_from(spark: SparkSession, folder: str) -> DataFrame:
     return rank_lines(_lines(spark, folder)).history_frame(spark)
 
 
+def rank_sources_from(spark: SparkSession, folder: str) -> DataFrame:
+    return rank_sources(graph_from_lines(_lines(spark, folder)))
+
+
 def top_ranked_pages_from(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` highest final ranks; ties by page in byte order.
 
@@ -370,9 +326,7 @@ def top_ranked_pages_from(spark: SparkSession, folder: str, k: int = TOP_K) -> D
 def rank_step_from(spark: SparkSession, folder: str) -> DataFrame:
     """Round one from rank 1.0 everywhere, with each page's received mass."""
     graph = graph_from_lines(_lines(spark, folder))
-    step = ops.rank_step(
-        initial_state(graph), graph.live_edges, graph.n_pages, hot_edges=graph.hot_edges, hot_pages=graph.hot_pages
-    )
+    step = ops.rank_step(initial_state(graph), ops.spread_edges(graph.adjacency, graph.nodes), graph.n_pages)
     return step.select("page", "out_degree", "mass", "rank")
 
 
@@ -437,8 +391,10 @@ def read_adjacency_from(spark: SparkSession, folder: str) -> DataFrame:
     return read_adjacency(_lines(spark, folder))
 
 
-def read_rank_state_from(spark: SparkSession, folder: str) -> DataFrame:
-    state, _ = read_rank_state(read_table(spark, folder, SNAPSHOTS_TABLE))
+def read_rank_state_from(spark: SparkSession, folder: str, rejected_folder: str | None = None) -> DataFrame:
+    """Readable lines of all saved rounds; the counts of the others are stored in ``rejected_folder``."""
+    state, rejected = read_rank_state(read_table(spark, folder, SNAPSHOTS_TABLE))
+    rejected.write.mode("overwrite").parquet(rejected_folder or work_folder(spark, "unreadable-ranks"))
     return state
 
 

@@ -103,6 +103,16 @@ SELECT CAST(row_number() OVER (ORDER BY rank DESC, page) AS INTEGER) AS pos, pag
 FROM all_ranks WHERE round_no = (SELECT round_no FROM last)
 ORDER BY rank DESC, page LIMIT 100"""
 
+RANK_SOURCES_SQL = f"""WITH {_GRAPH}, {_START}, {_ranking('n_converged = n_ranked')},
+before AS (
+  SELECT page, rank FROM (SELECT 0 AS round_no, page, rank FROM r0 UNION ALL SELECT * FROM all_ranks)
+  WHERE round_no = (SELECT round_no FROM last) - 1
+)
+SELECT e.dst AS page, e.src AS source, count(*) AS n_links,
+       CAST(0.85 AS DOUBLE) * count(*) * any_value(b.rank) / (any_value(s.out_degree) * any_value(t.out_degree)) AS gain
+FROM edges e JOIN deg s ON s.page = e.src JOIN deg t ON t.page = e.dst JOIN before b ON b.page = e.src
+GROUP BY e.dst, e.src"""
+
 # Snapshot lines cut at tabs: page, rank text, then the non-empty link fields.
 _SNAPSHOT_LINES = r"""snap AS (
   SELECT round_no, f[1] AS page, f[2] AS rank_text, list_filter(f[3:], lambda x: x <> '') AS links,
@@ -123,8 +133,11 @@ _RESUME_GRAPH = f"""{_SNAPSHOT_LINES}, latest AS (
   SELECT page AS src, unnest(links) AS dst FROM kept
 ), deg AS (
   SELECT src AS page, count(*) AS out_degree FROM edges GROUP BY src
+), listed AS (
+  SELECT f[1] AS page, list_filter(f[2:], lambda x: x <> '') AS links
+  FROM (SELECT string_split(line, chr(9)) AS f FROM link_lines)
 ), n AS (
-  SELECT count(*) AS n FROM (SELECT page FROM latest UNION SELECT unnest(links) FROM latest)
+  SELECT count(*) AS n FROM (SELECT page FROM listed UNION SELECT unnest(links) FROM listed)
 ), r0 AS MATERIALIZED (
   SELECT d.page, d.out_degree, max(k.rank) AS rank FROM deg d JOIN kept k ON k.page = d.page
   GROUP BY d.page, d.out_degree

@@ -32,7 +32,8 @@ def ranks(df) -> dict[str, float]:
 def test_first_round(spark, text, n_pages, round_1):
     graph = ranking.graph_from_lines(lines(spark, text))
     assert graph.n_pages == n_pages
-    step = ops.rank_step(ranking.initial_state(graph), graph.live_edges, graph.n_pages)
+    edges = ops.spread_edges(graph.adjacency, graph.nodes)
+    step = ops.rank_step(ranking.initial_state(graph), edges, graph.n_pages)
     assert ranks(step) == round_1
 
 
@@ -82,12 +83,12 @@ def test_restart_from_a_snapshot_equals_an_unbroken_run(spark, scratch):
 
 
 def test_snapshot_lines_with_unreadable_ranks_are_set_aside(spark):
-    # made-up saved round with a comma decimal, text, a missing rank and an exponent form
-    rows = [(3, "s", "A\t0.25\tB"), (3, "s", "B\t0,125\tA"), (3, "s", "C\tn/a"), (3, "s", "D"), (3, "s", "E\t1.5E-3\tA\t\tB")]
+    # made-up saved round with a comma decimal, text, a missing rank, an exponent form and a rank ending in CR
+    rows = [(3, "s", "A\t0.25\tB"), (3, "s", "B\t0,125\tA"), (3, "s", "C\tn/a"), (3, "s", "D"), (3, "s", "E\t1.5E-3\tA\t\tB"), (3, "s", "F\t0.5\r\tA")]
     snapshots = spark.createDataFrame(rows, "round_no int, shard string, line string")
     state, rejected = read_rank_state(snapshots)
     assert {(r.page, r.rank, tuple(r.links)) for r in state.collect()} == {("A", 0.25, ("B",)), ("E", 0.0015, ("A", "B"))}
-    assert [tuple(r) for r in rejected.collect()] == [(3, 3)]
+    assert [tuple(r) for r in rejected.collect()] == [(3, 4)]
 
 
 def test_approximate_page_count_is_close(spark):
@@ -99,22 +100,46 @@ def test_approximate_page_count_is_close(spark):
 HUB = "H\tA\tB\tC\tD\tE\tF\tA\tB\nA\tB\nB\tC\nC\tA\tH\nD\tH\nE\tH\nF\tH\tA\n"
 
 
-def test_hub_page_is_saved_on_several_lines_and_restarts_exactly(spark, scratch, monkeypatch):
-    df = lines(spark, HUB)
-    unbroken = ranking.rank_lines(df)
-    monkeypatch.setattr(ranking, "LINKS_PER_LINE", 3)
-    stopped = ranking.rank_lines(df, max_rounds=2, snapshot_folder=f"{scratch}/ranks")
-    saved_lines = [r.value for r in spark.read.text(stopped.snapshots[-1]).collect()]
-    hub = [line.split("\t") for line in saved_lines if line.startswith("H\t")]
-    assert len(hub) >= 2
-    assert len({fields[1] for fields in hub}) == 1
-    assert sorted(link for fields in hub for link in fields[2:]) == sorted("ABCDEFAB")
-    saved = spark.read.text(stopped.snapshots[-1]).select(
-        F.lit(2).alias("round_no"), F.lit("part-0").alias("shard"), F.col("value").alias("line")
-    )
-    resumed, _ = ranking.resume(saved, n_pages=7)
-    assert resumed.last_round == unbroken.last_round
-    assert ranks(resumed.state) == ranks(unbroken.state)
+def saved_round(spark, path: str):
+    return sorted((f[0], round(float(f[1]), 9), tuple(f[2:])) for f in (r.value.split("\t") for r in spark.read.text(path).collect()))
+
+
+def test_saved_round_has_one_line_per_line_with_links(spark, scratch):
+    run = ranking.rank_lines(lines(spark, "A\tB\t\tC\nA\tB\nB\tA\nC\n"), max_rounds=1, snapshot_folder=scratch)
+    rank = {r.page: round(r.rank, 9) for r in run.state.collect()}
+    assert saved_round(spark, run.snapshots[0]) == [
+        ("A", rank["A"], ("B",)), ("A", rank["A"], ("B", "C")), ("B", rank["B"], ("A",)),
+    ]
+
+
+@pytest.mark.parametrize("text", [FOUR_PAGES, EDGE_CASES, HUB], ids=["four_pages", "edge_cases", "hub"])
+def test_ranks_do_not_depend_on_how_links_are_dealt(spark, scratch, monkeypatch, text):
+    df = lines(spark, text)
+    whole = ranking.rank_lines(df, snapshot_folder=f"{scratch}/whole")
+    monkeypatch.setattr(ops, "LINKS_PER_SLOT", 2)
+    graph = ranking.graph_from_lines(df)
+    edges = ops.spread_edges(graph.adjacency, graph.nodes)
+    assert edges.select("src", "slot").distinct().count() > edges.select("src").distinct().count()
+    dealt = ranking.rank_lines(df, snapshot_folder=f"{scratch}/dealt")
+    assert ranks(dealt.state) == ranks(whole.state)
+    assert [h[:3] for h in dealt.history] == [h[:3] for h in whole.history]
+    assert saved_round(spark, dealt.snapshots[-1]) == saved_round(spark, whole.snapshots[-1])
+
+
+def test_run_saves_its_counts_and_releases_its_cache(spark, scratch):
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    run = ranking.rank_lines(lines(spark, FOUR_PAGES), snapshot_folder=scratch)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+    counts = spark.read.parquet(f"{scratch}/history").orderBy("round_no").collect()
+    assert [(r.round_no, r.n_ranked, r.n_converged) for r in counts] == [h[:3] for h in run.history]
+
+
+def test_gains_and_base_add_up_to_the_rank(spark):
+    graph = ranking.graph_from_lines(lines(spark, HUB))
+    final = {r.page: r.rank for r in ranking.rank_graph(graph).state.collect()}
+    gained = ranking.rank_sources(graph).groupBy("page").agg(F.sum("gain").alias("gain")).collect()
+    gains = {r.page: r.gain for r in gained}
+    assert {p: pytest.approx(0.15 / graph.n_pages + gains.get(p, 0.0)) for p in final} == final
 
 
 def test_rank_mass_audit_on_a_hand_worked_round(spark):
@@ -137,24 +162,3 @@ def test_rank_mass_audit_on_a_hand_worked_round(spark):
     assert one.lost_share == pytest.approx((0.4 / 3) / 0.7)
     two = got[2]
     assert (two.n_ranked, two.n_links, two.n_unreadable, two.rank_sum, two.lost_mass, two.lost_share) == (0, 0, 1, 0.0, 0.0, None)
-
-
-@pytest.mark.parametrize("text", [FOUR_PAGES, EDGE_CASES, HUB], ids=["four_pages", "edge_cases", "hub"])
-def test_hot_pages_rank_exactly_as_the_plain_path(spark, scratch, monkeypatch, text):
-    df = lines(spark, text)
-    plain = ranking.rank_lines(df, snapshot_folder=f"{scratch}/plain")
-    monkeypatch.setattr(ranking, "HOT_OUT_DEGREE", 1)
-    graph = ranking.graph_from_lines(df)
-    assert graph.hot_pages is not None and graph.hot_pages.count() > 0
-    hot = ranking.rank_lines(df, snapshot_folder=f"{scratch}/hot")
-    assert hot.last_round == plain.last_round
-    assert ranks(hot.state) == ranks(plain.state)
-    assert [h[:3] for h in hot.history] == [h[:3] for h in plain.history]
-
-    def saved(path):
-        return sorted(
-            (f[0], round(float(f[1]), 9), tuple(sorted(f[2:])))
-            for f in (r.value.split("\t") for r in spark.read.text(path).collect())
-        )
-
-    assert saved(hot.snapshots[-1]) == saved(plain.snapshots[-1])

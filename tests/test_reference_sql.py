@@ -60,6 +60,7 @@ CASES = {
     "rank_history": (ranking.rank_history_from, lambda: ranking_sql.RANK_HISTORY_SQL),
     "vanishing_pages": (ranking.vanishing_pages_from, lambda: ranking_sql.VANISHING_PAGES_SQL),
     "top_ranked_pages": (ranking.top_ranked_pages_from, lambda: ranking_sql.TOP_RANKED_PAGES_SQL),
+    "rank_sources": (ranking.rank_sources_from, lambda: ranking_sql.RANK_SOURCES_SQL),
     "rank_mass_audit": (ranking.rank_mass_audit_from, lambda: ranking_sql.RANK_MASS_AUDIT_SQL),
     "streaming_word_counts": (streaming_corpus.streaming_word_count_from, lambda: sql_file("word_counts")),
     "streaming_term_frequency": (streaming_corpus.streaming_inverted_index_from, lambda: sql_file("term_frequency")),
