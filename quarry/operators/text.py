@@ -89,13 +89,32 @@ def format_postings(index: DataFrame) -> DataFrame:
         ),
         "",
     )
-    return index.select("word", text.alias("postings_text"))
+    return index.withColumn("postings_text", text).drop("postings")
 
 
-def posting_positions(tf: DataFrame) -> DataFrame:
-    """``word, doc, tf, pos``: each document's place in its word's postings (1 = largest tf)."""
-    order = Window.partitionBy("word").orderBy(F.col("tf").desc(), F.col("doc").asc())
-    return tf.withColumn("pos", F.row_number().over(order))
+def posting_positions(postings: DataFrame, key: str = "word", weight: str = "tf") -> DataFrame:
+    """``postings`` with ``pos``: each document's place among those of its key, from 1.
+
+    The largest weight comes first, ties in byte order of the document. All rows are sorted by
+    range, so a word that most documents hold is spread over many tasks; each range numbers its own
+    rows, and the rows of the same key in earlier ranges are added. The ranges are checkpointed,
+    because sorting anew could cut them elsewhere.
+    """
+    order = [F.col(weight).desc(), F.col("doc").asc()]
+    ranges = postings.repartitionByRange(F.col(key).asc(), *order).withColumn("range", F.spark_partition_id())
+    ranges = ranges.checkpoint(eager=True)
+    earlier = Window.partitionBy(key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranges.groupBy("range", key)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select("range", key, F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias("n_before"))
+    )
+    place = F.row_number().over(Window.partitionBy("range", key).orderBy(*order))
+    return (
+        ranges.withColumn("place", place)
+        .join(offsets, ["range", key])
+        .select(*postings.columns, (F.col("place") + F.col("n_before")).alias("pos"))
+    )
 
 
 def search_postings(tf: DataFrame, words: Iterable[str]) -> DataFrame:
@@ -111,6 +130,42 @@ def search_postings(tf: DataFrame, words: Iterable[str]) -> DataFrame:
     )
 
 
+def search_documents(tf: DataFrame, queries: Iterable[str]) -> DataFrame:
+    """``query, doc, hits, pos``: the documents that hold every word of a query text.
+
+    A query is cut into words as a corpus line is; its empty words are ignored and repeated words
+    count once. ``hits`` adds up the occurrences of its words, and ``pos`` orders by them.
+    """
+    spark = tf.sparkSession
+    texts = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string")
+    words = F.array_distinct(F.filter(index_words("query"), lambda w: w != F.lit("")))
+    wanted = texts.select("query", words.alias("words")).select(
+        "query", F.size("words").alias("n_words"), F.explode("words").alias("word")
+    )
+    found = (
+        tf.join(F.broadcast(wanted), "word")
+        .groupBy("query", "n_words", "doc")
+        .agg(F.count(F.lit(1)).alias("n_found"), F.sum("tf").alias("hits"))
+        .where(F.col("n_found") == F.col("n_words"))
+    )
+    return posting_positions(found.select("query", "doc", "hits"), key="query", weight="hits")
+
+
+def postings_chunks(tf: DataFrame, chunk_size: int) -> DataFrame:
+    """``word, chunk_no, postings``: each word's posting list in pieces of ``chunk_size`` documents."""
+    chunk_no = F.ceil(F.col("pos") / F.lit(chunk_size)).cast("bigint")
+    return (
+        posting_positions(tf)
+        .groupBy("word", chunk_no.alias("chunk_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "doc", "tf"))).alias("placed"))
+        .select(
+            "word",
+            "chunk_no",
+            F.transform("placed", lambda p: F.struct(p["doc"].alias("doc"), p["tf"].alias("tf"))).alias("postings"),
+        )
+    )
+
+
 def repeated_base_names(listing: DataFrame) -> DataFrame:
     """``doc, n_files, n_unreadable``: base names held by at least two distinct paths.
 

@@ -24,6 +24,11 @@ CORPUS_TABLE = "doc_files"
 # function words in two cases, the empty word the index keeps, and a word that never occurs.
 DEFAULT_QUERY_WORDS = ("the", "The", "and", "of", "", "notes", "no-such-word")
 
+# Query texts that ``document_search_from`` answers when none are given: several words, one word,
+# punctuation and repeated words, no word at all, and a word that never occurs.
+DEFAULT_QUERY_TEXTS = ("the and", "and the", "of", "the, the and of.", " ", "the no-such-word")
+CHUNK_SIZE = 1000
+
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus of a table folder, one row per distinct path."""
@@ -119,6 +124,29 @@ def search_postings_from(
     return ops.search_postings(index_term_frequency(corpus(spark, folder)), words)
 
 
+def document_search_from(
+    spark: SparkSession, folder: str, queries: Iterable[str] = DEFAULT_QUERY_TEXTS
+) -> DataFrame:
+    return ops.search_documents(index_term_frequency(corpus(spark, folder)), queries)
+
+
+def postings_chunks_job(files: DataFrame, output: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Publish the index in posting lists of bounded length, one text line for each.
+
+    Unlike ``inverted_index_job``, no row, line or task grows with the documents that hold a word.
+    """
+    chunks = ops.postings_chunks(index_term_frequency(files), chunk_size).checkpoint(eager=True)
+    line = F.concat(F.col("word"), F.lit("\t"), F.col("postings_text"))
+    write_lines_sorted(ops.format_postings(chunks), line, ["word", "chunk_no"], output)
+    return chunks
+
+
+def postings_chunks_from(
+    spark: SparkSession, folder: str, output: str | None = None, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    return postings_chunks_job(corpus(spark, folder), output or work_folder(spark, "postings-chunks"), chunk_size)
+
+
 def duplicate_base_names_from(spark: SparkSession, folder: str) -> DataFrame:
     listing = read_table(spark, folder, CORPUS_TABLE)
     return ops.repeated_base_names(listing)

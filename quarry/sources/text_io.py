@@ -11,13 +11,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_lines_sorted(df: DataFrame, line: Column, key: str, path: str) -> None:
-    """Replace folder ``path`` with the text lines ``line``, ordered by ``key``.
+def write_lines_sorted(df: DataFrame, line: Column, key: str | list[str], path: str) -> None:
+    """Replace folder ``path`` with the text lines ``line``, ordered by the column or columns ``key``.
 
     The global sort is range-partitioned, so part files taken in name order give the lines in
     UTF-8 byte order of the key without funnelling the output through one task.
     """
-    df.select(F.col(key).alias("_key"), line.alias("_line")).orderBy("_key").select("_line").write.mode(
+    keys = F.struct(key) if isinstance(key, str) else F.struct(*key)
+    df.select(keys.alias("_key"), line.alias("_line")).orderBy("_key").select("_line").write.mode(
         "overwrite"
     ).text(path)
 

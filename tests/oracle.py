@@ -33,7 +33,7 @@ def _norm(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         if math.isfinite(v) and v.is_integer():
             return int(v)
         return round(v, 9)
@@ -52,10 +52,17 @@ def rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def assert_same(spark_df, con, sql: str) -> int:
-    """Spark rows equal the reference rows as multisets; returns the row count."""
+    """Spark rows equal the reference rows as multisets; returns the row count.
+
+    Inside arrays NaN and null differ.
+    """
     got = spark_df.toPandas()
     want = con.execute(sql).df()
     columns = list(got.columns)
+    for name, kind in spark_df.dtypes:
+        if kind != "double":  # pandas turns the nulls of a whole-number column into NaN
+            for frame in (got, want):
+                frame[name] = frame[name].astype(object).where(frame[name].notna(), None)
     assert sorted(columns) == sorted(want.columns), (columns, list(want.columns))
     a, b = rows(got, columns), rows(want, columns)
     assert len(a) == len(b), (len(a), len(b))

@@ -29,6 +29,8 @@ CASES = {
     "term_frequency": (text_jobs.term_frequency_from, lambda: sql_file("term_frequency")),
     "document_frequency": (text_jobs.document_frequency_from, lambda: sql_file("document_frequency")),
     "search_postings": (text_jobs.search_postings_from, lambda: sql_file("search_postings")),
+    "document_search": (text_jobs.document_search_from, lambda: sql_file("document_search")),
+    "postings_chunks": (text_jobs.postings_chunks_from, lambda: sql_file("postings_chunks")),
     "duplicate_base_names": (text_jobs.duplicate_base_names_from, lambda: sql_file("duplicate_base_names")),
     "findings": (publishing.findings_from, lambda: screening_sql.FINDINGS_SQL),
     "latest_only_findings": (publishing.latest_only_findings_from, lambda: screening_sql.LATEST_ONLY_FINDINGS_SQL),

@@ -156,3 +156,14 @@ def test_inverted_index_job_publishes_tab_terminated_postings(spark, scratch):
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{out}/part-*")))
     assert "hat\ta.txt->1\tb.txt->1\t\n" in text
     assert text.startswith("\ta.txt->2\tb.txt->1\t\n")
+
+
+def test_chunked_postings_join_to_the_whole_list(spark, scratch):
+    tf = [("w", f"d{i:02}", 1 + i % 3) for i in range(25)] + [("", "d00", 2), ("x", "d01", 1)]
+    frame = spark.createDataFrame(tf, "word string, doc string, tf bigint").repartition(4)
+    whole = {r.word: [tuple(p) for p in r.postings] for r in ops.collect_postings(frame).collect()}
+    joined: dict[str, list] = {}
+    for r in ops.postings_chunks(frame, 4).orderBy("word", "chunk_no").collect():
+        assert r.chunk_no == len(joined.get(r.word, [])) // 4 + 1 and 1 <= len(r.postings) <= 4
+        joined.setdefault(r.word, []).extend(tuple(p) for p in r.postings)
+    assert joined == whole
