@@ -50,17 +50,17 @@ def matched_phase_a(a: DataFrame, c: DataFrame) -> DataFrame:
 def latest_versions(a: DataFrame) -> DataFrame:
     """One curve per ``(dt, mp_id, meter_id)``: the one with the largest id.
 
-    Rows sharing an id are copies, and copies share their meter, so the final de-duplication
-    on ``(meter_id, id)`` and the window on ``(meter_id, mp_id)`` both reuse one hash
-    partitioning on ``meter_id`` - the partitioning the pairing join needs next.
+    Rows sharing an id are copies. The window and the removal of copies both reuse one hash
+    partitioning on ``(dt, meter_id)``, the key of the pairing join that follows, so the wide
+    curves are shuffled once.
     """
-    by_meter = a.repartition("meter_id")
-    newest = F.max("id").over(Window.partitionBy("meter_id", "dt", "mp_id"))
+    by_meter = a.repartition("dt", "meter_id")
+    newest = F.max("id").over(Window.partitionBy("dt", "meter_id", "mp_id"))
     return (
         by_meter.withColumn("_newest", newest)
         .where(F.col("id") == F.col("_newest"))
         .drop("_newest")
-        .dropDuplicates(["meter_id", "id"])
+        .dropDuplicates(["dt", "meter_id", "id"])
     )
 
 
