@@ -144,7 +144,7 @@ def iterate_ranks(
     ``page TAB rank TAB link...`` lines in ``part<round>``, and the counts of all rounds as a table
     in ``history/first_round=<round>``.
 
-    The links are cached for the run and released at its end. The starting ranks stay on disk,
+    Lines and links are cached for the run and released at its end. The starting ranks stay on disk,
     since lost cache blocks are rebuilt from them; later rounds are removed once superseded.
     """
     spark = state.sparkSession
@@ -155,7 +155,8 @@ def iterate_ranks(
     run = RankingRun(state=first)
     current, superseded = first, None
     with _shuffle_partitions(spark, partitions):
-        edges = ops.spread_edges(graph.adjacency, first).repartition(partitions, "src", "slot")
+        adjacency = graph.adjacency.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        edges = ops.spread_edges(adjacency, first).repartition(partitions, "src", "slot")
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for round_no in range(start_round + 1, start_round + max_rounds + 1):
@@ -171,12 +172,13 @@ def iterate_ranks(
                 run.history.append((round_no, n_ranked, n_converged, s["rank_sum"], s["max_change"]))
                 log.info("round %d: %d of %d ranked pages settled", round_no, n_converged, n_ranked)
                 if snapshot_folder is not None:
-                    saved = graph.adjacency.join(current, "page").select("page", "rank", "links")
+                    saved = adjacency.join(current, "page").select("page", "rank", "links")
                     run.snapshots.append(write_rank_state(saved, snapshot_folder, round_no))
                 if n_converged >= (n_ranked if min_converged is None else min_converged):
                     break
         finally:
             edges.unpersist()
+            adjacency.unpersist()
     if snapshot_folder is not None:
         counts = f"{snapshot_folder.rstrip('/')}/history/first_round={start_round + 1}"
         run.history_frame(spark).coalesce(1).write.mode("overwrite").parquet(counts)
