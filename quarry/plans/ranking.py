@@ -11,6 +11,7 @@ A saved round has one text line for every input line that has links, with the pa
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -142,7 +143,7 @@ def iterate_ranks(
     less than ``tol``; a number stops once at least that many did. At most ``max_rounds``
     rounds run, and a failing round raises. With ``snapshot_folder`` every round is also saved as
     ``page TAB rank TAB link...`` lines in ``part<round>``, and the counts of all rounds as a table
-    in ``history/first_round=<round>``.
+    in ``history/first_round=<round>``. A round is saved while the next one runs.
 
     Lines and links are cached for the run and released at its end. The starting ranks stay on disk,
     since lost cache blocks are rebuilt from them; later rounds are removed once superseded.
@@ -153,8 +154,8 @@ def iterate_ranks(
     n_links = first.agg(F.sum("out_degree")).first()[0] or 0
     partitions = max(spark.sparkContext.defaultParallelism, -(-n_links // LINKS_PER_PARTITION))
     run = RankingRun(state=first)
-    current, superseded = first, None
-    with _shuffle_partitions(spark, partitions):
+    current, superseded, saving = first, None, None
+    with _shuffle_partitions(spark, partitions), ThreadPoolExecutor(1) as saver:
         adjacency = graph.adjacency.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
         edges = ops.spread_edges(adjacency, first).repartition(partitions, "src", "slot")
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
@@ -164,6 +165,8 @@ def iterate_ranks(
                 step = ops.rank_step(current, edges, graph.n_pages, damping).observe(observation, *_summary_columns(tol))
                 path = f"{folder}/round{round_no}"
                 current = _written(step.select("page", "out_degree", "previous", "rank"), path)
+                if saving:
+                    run.snapshots.append(saving.result())
                 if superseded:
                     remove_folder(spark, superseded)
                 superseded = path
@@ -173,9 +176,11 @@ def iterate_ranks(
                 log.info("round %d: %d of %d ranked pages settled", round_no, n_converged, n_ranked)
                 if snapshot_folder is not None:
                     saved = adjacency.join(current, "page").select("page", "rank", "links")
-                    run.snapshots.append(write_rank_state(saved, snapshot_folder, round_no))
+                    saving = saver.submit(write_rank_state, saved, snapshot_folder, round_no)
                 if n_converged >= (n_ranked if min_converged is None else min_converged):
                     break
+            if saving:
+                run.snapshots.append(saving.result())
         finally:
             edges.unpersist()
             adjacency.unpersist()
