@@ -17,26 +17,11 @@ PHASE_C = "3"
 CURVE_KEYS = ("id", "dt", "phase_flag", "mp_id", "meter_id")
 
 
-def select_curves(curves: DataFrame, day: str, phase: str | None = None) -> DataFrame:
-    """Curves loaded on ``day`` (``dt``), optionally of one phase; both filters reach the scan."""
-    cond = F.col("dt") == F.lit(day)
-    if phase is not None:
-        cond = cond & (F.col("phase_flag") == F.lit(phase))
-    return curves.where(cond)
-
-
 def eligible_points(points: DataFrame, meas_mode: str = "1") -> DataFrame:
     """Metering points of one measuring mode, repeats kept: ``mp_id, cons_id, meas_mode``."""
     return points.where(F.col("meas_mode") == F.lit(meas_mode)).select("mp_id", "cons_id", "meas_mode")
 
 
-def curves_in_scope(day_curves: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Each curve of the day paired with every eligible point row of its ``mp_id``."""
-    return day_curves.select("id", "phase_flag", "mp_id", "meter_id").join(
-        eligible.select("mp_id", "cons_id"), "mp_id", "inner"
-    ).select("id", "phase_flag", "mp_id", "meter_id", "cons_id")
-
-
 def eligible_phase_c(c: DataFrame, eligible: DataFrame) -> DataFrame:
     """Phase C curves on eligible points."""
     return c.join(eligible.select("mp_id"), "mp_id", "left_semi")

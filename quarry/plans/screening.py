@@ -147,6 +147,9 @@ class Screening:
     def eligible(self) -> DataFrame:
         return ops.eligible_points(self.tables.points, self.meas_mode)
 
+    def screened_consumers(self) -> DataFrame:
+        return self.tables.consumers.where(F.col("cons_sort_code") == F.lit(self.consumer_class))
+
     def phase_c(self) -> DataFrame:
         return ops.eligible_phase_c(self.curves(ops.PHASE_C), self.eligible())
 
@@ -198,9 +201,7 @@ class Screening:
         """
         meters = self.tables.meters.select("meter_id", "bar_code")
         points = self.eligible().select("mp_id", "cons_id")
-        consumers = self.tables.consumers.where(
-            F.col("cons_sort_code") == F.lit(self.consumer_class)
-        ).select("cons_id", "org_no", "cons_no")
+        consumers = self.screened_consumers().select("cons_id", "org_no", "cons_no")
         return (
             self.flagged(run)
             .join(meters, "meter_id", "left")
@@ -240,16 +241,21 @@ class Screening:
         )
 
 
-def reduce_dimensions(flagged: DataFrame, meters: DataFrame, points: DataFrame, consumers: DataFrame):
-    """Cut meters and points to the flagged ones, then consumers to those points.
+def reduce_dimensions(flagged: DataFrame, tables: MeterTables) -> dict[str, DataFrame]:
+    """Each register's rows behind the flagged pairs (``dt, meter_id, mp_id``), with their ``dt``.
 
-    Useful when narrowed dimension copies are staged as tables; the enrichment joins give the
-    same findings without it, since Spark's runtime filters prune the dimensions themselves.
+    Meters and points are those of a flagged pair, consumers those of such points. Several flagged
+    pairs do not multiply a row, and a register's own repeated rows are kept.
     """
-    meters_r = meters.join(flagged.select("meter_id"), "meter_id", "left_semi")
-    points_r = points.join(flagged.select("mp_id"), "mp_id", "left_semi")
-    consumers_r = consumers.join(points_r.select("cons_id"), "cons_id", "left_semi")
-    return meters_r, points_r, consumers_r
+    def kept(register: DataFrame, behind: DataFrame, key: str) -> DataFrame:
+        return register.join(behind.select("dt", key).distinct(), key).select("dt", *register.columns)
+
+    points = kept(tables.points, flagged, "mp_id")
+    return {
+        TABLES["meters"]: kept(tables.meters, flagged, "meter_id"),
+        TABLES["points"]: points,
+        TABLES["consumers"]: kept(tables.consumers, points, "cons_id"),
+    }
 
 
 # ---------------------------------------------------------------------------- single-day queries

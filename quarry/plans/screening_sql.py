@@ -258,3 +258,55 @@ SELECT mp_id, dt, n_pairs, n_valid, n_flagged, max_exceed_share,
     PARTITION BY mp_id, is_flagged, streak ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER)
   ELSE 0 END AS flagged_run
 FROM marked"""
+
+SCREENING_COVERAGE_SQL = f"""WITH {_ALL_DAYS}, {_judged()}, known AS (
+  SELECT mp_id FROM eligible WHERE cons_id IN (SELECT cons_id FROM consumer_accounts WHERE cons_sort_code = '01')
+), judged AS (
+  SELECT dt, meter_id, valid, flagged, flagged AND mp_id IN (SELECT mp_id FROM eligible) AS on_point,
+         flagged AND mp_id IN (SELECT mp_id FROM known) AS found
+  FROM verdicts WHERE meter_id IS NOT NULL
+), best AS (
+  SELECT dt, meter_id, min(CASE WHEN found THEN 1 WHEN on_point THEN 2 WHEN flagged THEN 3 WHEN valid THEN 4 ELSE 5 END) AS k
+  FROM judged GROUP BY dt, meter_id
+), delivered AS (
+  SELECT dt, meter_id, count(*) FILTER (WHERE phase_flag = '3') AS n_c, count(*) FILTER (WHERE phase_flag = '1') AS n_a
+  FROM phase_curves GROUP BY dt, meter_id
+)
+SELECT dt, meter_id, coalesce(['published', 'no_consumer', 'no_point', 'clear', 'unreadable'][k],
+         CASE WHEN n_c = 0 THEN 'no_phase_c' WHEN n_a = 0 THEN 'no_phase_a' ELSE 'out_of_scope' END) AS outcome
+FROM delivered LEFT JOIN best USING (dt, meter_id)"""
+
+REGISTER_EXTRACT_SQL = f"""WITH {_ALL_DAYS}, {_judged()}, hit AS (
+  SELECT DISTINCT dt, meter_id, mp_id FROM verdicts WHERE flagged
+), m AS (
+  SELECT h.dt, r.meter_id AS id FROM (SELECT DISTINCT dt, meter_id FROM hit) h JOIN meter_assets r USING (meter_id)
+), p AS (
+  SELECT h.dt, r.mp_id AS id, r.cons_id FROM (SELECT DISTINCT dt, mp_id FROM hit) h JOIN metering_points r USING (mp_id)
+), k AS (
+  SELECT h.dt, r.cons_id AS id FROM (SELECT DISTINCT dt, cons_id FROM p) h JOIN consumer_accounts r USING (cons_id)
+)
+SELECT dt, 'meter_assets' AS register, id, count(*) AS n_rows FROM m GROUP BY dt, id
+UNION ALL SELECT dt, 'metering_points', id, count(*) FROM p GROUP BY dt, id
+UNION ALL SELECT dt, 'consumer_accounts', id, count(*) FROM k GROUP BY dt, id"""
+
+_LATEST_ONLY_KEYS = f"""WITH {_ALL_DAYS}, {_judged()}, {_FINDINGS}
+SELECT DISTINCT dt, org_no, bar_code, cons_no, prob_desc FROM findings""".replace(
+    "), a AS (\n  SELECT * FROM packed WHERE phase_flag = '1'\n)",
+    "), a AS (\n  SELECT DISTINCT * FROM packed WHERE phase_flag = '1'\n"
+    "  QUALIFY id = max(id) OVER (PARTITION BY dt, mp_id, meter_id)\n)",
+)
+
+LATE_CURVE_IMPACT_SQL = f"""WITH late AS (
+  SELECT * REPLACE (strftime(data_date, '%Y%m%d') AS dt) FROM phase_curves WHERE strftime(data_date, '%Y%m%d') < dt
+), with_late AS (
+  SELECT * FROM phase_curves UNION ALL SELECT * FROM late
+), before AS ({_LATEST_ONLY_KEYS}
+), after AS ({_LATEST_ONLY_KEYS.replace("FROM phase_curves WHERE dt IN", "FROM with_late WHERE dt IN")}
+), gained AS (SELECT * FROM after EXCEPT SELECT * FROM before
+), lost AS (SELECT * FROM before EXCEPT SELECT * FROM after
+)
+SELECT d.dt, (SELECT count(*) FROM late x WHERE x.dt = d.dt) AS late_curves,
+       (SELECT count(*) FROM before x WHERE x.dt = d.dt) AS findings,
+       (SELECT count(*) FROM gained x WHERE x.dt = d.dt) AS gained,
+       (SELECT count(*) FROM lost x WHERE x.dt = d.dt) AS lost
+FROM (SELECT DISTINCT dt FROM phase_curves) d"""

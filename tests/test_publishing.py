@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import meter_reports, publishing
+from quarry.plans import meter_reports, publishing, screening_followup
 from quarry.sources.graph_io import read_rank_state
 from quarry.sources.tables import refine_table
 from quarry.streaming.corpus import streaming_word_count_from
@@ -36,6 +36,35 @@ def test_backfill_records_every_day_and_works_on_late_curves(spark, sf001, scrat
     assert {r.dt for r in spark.read.parquet(f"{scratch}/out/run_record").collect()} == days != set()
 
 
+def test_extracting_a_day_again_replaces_only_that_day(spark, sf001, scratch):
+    whole = {r.dt: r.n for r in screening_followup.register_extract_from(spark, sf001, output=scratch).groupBy("dt").agg(F.sum("n_rows").alias("n")).collect()}
+    day, other = sorted(whole)[:2]
+    tables = screening_followup.MeterTables.from_folder(spark, sf001)
+    nothing = screening_followup.Screening(tables, days=[day], meas_mode="none")  # no point is screened, so nothing is flagged
+    extracts = screening_followup.write_register_extracts(nothing, scratch)
+    assert set(extracts["meter_assets"].columns) == {"dt", *tables.meters.columns}
+    left = {r.dt for r in extracts["metering_points"].select("dt").distinct().collect()}
+    assert day not in left and other in left
+    again = screening_followup.register_extract_from(spark, sf001, days=[day], output=scratch)
+    assert again.agg(F.sum("n_rows")).first()[0] == sum(whole.values())
+
+
+def test_late_curves_bring_the_findings_of_their_day(spark, sf001, scratch):
+    tables = screening_followup.MeterTables.from_folder(spark, sf001)
+    day = screening_followup.late_curve_impact_from(spark, sf001).where("findings > 0").agg(F.min("dt")).first()[0]
+    # Made up for the test: the day's phase A curves all arrive years later.
+    is_late = (F.col("dt") == day) & (F.col("phase_flag") == "1") & (F.col("data_date") == F.to_date(F.lit(day), "yyyyMMdd"))
+    curves = tables.curves.withColumn("dt", F.when(is_late, "20990101").otherwise(F.col("dt")))
+    curves.write.parquet(f"{scratch}/phase_curves.parquet")
+    for name in ("metering_points", "meter_assets", "consumer_accounts"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    impact = screening_followup.late_curve_impact_from(spark, scratch, output=f"{scratch}/changes")
+    row = impact.where(F.col("dt") == day).first()
+    assert row.gained > 0 and row.late_curves > 0
+    gained = spark.read.parquet(f"{scratch}/changes").where((F.col("dt") == day) & ~F.col("before"))
+    assert gained.count() == row.gained
+
+
 def test_rerunning_a_day_without_findings_empties_only_that_day(spark):
     rows = spark.createDataFrame([("a", "20240304"), ("b", "20240305")], "finding string, dt string")
     publishing.write_by_day(rows, "findings_by_day", ["20240304", "20240305"])

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from quarry.plans import meter_reports, publishing, ranking, ranking_sql, screening, screening_sql, text_jobs
+from quarry.plans import meter_reports, publishing, ranking, ranking_sql, screening, screening_followup, screening_sql, text_jobs
 from quarry.streaming import corpus as streaming_corpus
 from quarry.streaming import screening as streaming_screening
 
@@ -51,6 +51,9 @@ CASES = {
     "daily_screening_summary": (meter_reports.daily_screening_summary_from, lambda: screening_sql.DAILY_SCREENING_SUMMARY_SQL),
     "backfill": (meter_reports.backfill_from, lambda: screening_sql.BACKFILL_SQL),
     "point_pair_history": (meter_reports.point_pair_history_from, lambda: screening_sql.POINT_PAIR_HISTORY_SQL),
+    "coverage": (screening_followup.screening_coverage_from, lambda: screening_sql.SCREENING_COVERAGE_SQL),
+    "register_extract": (screening_followup.register_extract_from, lambda: screening_sql.REGISTER_EXTRACT_SQL),
+    "late_curve_impact": (screening_followup.late_curve_impact_from, lambda: screening_sql.LATE_CURVE_IMPACT_SQL),
     "ranking": (ranking.pagerank_job_from, lambda: ranking_sql.PAGERANK_SQL),
     "ranking_literal_stop": (ranking.pagerank_literal_stop_from, lambda: ranking_sql.PAGERANK_LITERAL_STOP_SQL),
     "ranking_resume": (ranking.pagerank_resume_from, lambda: ranking_sql.PAGERANK_RESUME_SQL),
