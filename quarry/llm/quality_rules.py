@@ -3,12 +3,16 @@
 Fixed limits reject very short and very repetitive texts. Further rules compare one measure of a
 text with a cutoff that is chosen per stratum (by default the language): going from lenient to
 strict, a cutoff is certified while an exact binomial test on the labelled good documents shows
-that it rejects less than the allowed share of them. The tests share one error level, divided by
-the number of strata and rules; within a rule the fixed order needs no further correction.
+that it rejects less than the allowed share of them. Strata with too few labelled good documents
+for any certificate are pooled and get common cutoffs. The tests share one error level, divided by
+the number of strata (the pool is one more) and rules; within a rule the fixed order needs no
+further correction.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -97,10 +101,12 @@ def choose_cutoff(
 def certified_cutoffs(
     labelled: DataFrame, stratum: str, share: float = 0.01, level: float = 0.05
 ) -> DataFrame:
-    """One row per stratum with a cutoff (or null) for every rule.
+    """A cutoff (or null) for every rule: one row per large stratum and one, ``pooled``, for the rest.
 
     ``labelled`` holds ``measures``, the stratum and ``good`` (boolean). With probability
-    ``1 - level`` no rule rejects more than ``share`` of the good documents of any stratum.
+    ``1 - level`` no rule rejects more than ``share`` of the good documents of any large stratum,
+    nor of the pool. The guarantee of the pool holds for its documents together, not for each of
+    its strata. A pool that is itself too small gets no cutoffs.
     """
     values = rule_values(F.col("measures"))
     rejected = {
@@ -114,7 +120,20 @@ def certified_cutoffs(
         F.count_if("good").alias("n_good"), *(c.alias(n) for n, c in rejected.items())
     )
     counts = stored(counts, "rule-counts")
-    tests = max(1, counts.count() * len(CUTOFFS))
+    tests = (counts.count() + 1) * len(CUTOFFS)
+    # With fewer good documents not even a cutoff that rejects none of them can be certified.
+    enough = math.ceil(math.log(level / tests) / math.log1p(-share))
+    large = counts.filter(F.col("n_good") >= enough).withColumn("pooled", F.lit(False))
+    sums = {
+        name: F.array(*(F.sum(F.col(name)[i]) for i in range(len(CUTOFFS[name.rpartition("_")[0]]))))
+        for name in rejected
+    }
+    pool = counts.filter(F.col("n_good") < enough).agg(
+        F.sum("n_good").alias("n_good"), *(total.alias(name) for name, total in sums.items())
+    )
+    pool = pool.withColumns(
+        {"stratum": F.lit(None).cast(counts.schema["stratum"].dataType), "pooled": F.lit(True)}
+    )
 
     def chosen(rule: str) -> Column:
         @F.arrow_udf("double")
@@ -126,13 +145,14 @@ def certified_cutoffs(
 
         return choose("n_good", f"{rule}_good", f"{rule}_bad").alias(rule)
 
-    return stored(counts.select("stratum", *map(chosen, CUTOFFS)), "rule-cutoffs")
+    groups = large.unionByName(pool)
+    return stored(groups.select("stratum", "pooled", *map(chosen, CUTOFFS)), "rule-cutoffs")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     """Add ``kept``: false if a fixed limit or a certified cutoff of the stratum rejects the text.
 
-    Strata without cutoffs are judged by the fixed limits alone.
+    Strata without a row of their own, also those without any label, have the cutoffs of the pool.
     """
     m = F.col("measures")
     rejects = [
@@ -142,9 +162,16 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     rejected = base_failed(m)
     for reject in rejects:
         rejected = rejected | reject
-    rows = cutoffs.select(F.col("stratum").alias("rule_stratum"), F.struct(*CUTOFFS).alias("cutoffs"))
-    joined = measured.join(rows, measured[stratum].eqNullSafe(rows["rule_stratum"]), "left")
-    return joined.withColumn("kept", ~rejected).drop("rule_stratum", "cutoffs")
+    own = cutoffs.filter("not pooled").select(
+        F.col("stratum").alias("rule_stratum"), F.struct(*CUTOFFS).alias("own_cutoffs")
+    )
+    pool = cutoffs.filter("pooled").select(F.struct(*CUTOFFS).alias("pool_cutoffs"))
+    joined = measured.join(own, measured[stratum].eqNullSafe(own["rule_stratum"]), "left")
+    joined = joined.crossJoin(F.broadcast(pool))
+    joined = joined.withColumn("cutoffs", F.coalesce("own_cutoffs", "pool_cutoffs"))
+    return joined.withColumn("kept", ~rejected).drop(
+        "rule_stratum", "own_cutoffs", "pool_cutoffs", "cutoffs"
+    )
 
 
 def rule_verdicts(

@@ -57,6 +57,19 @@ def test_certified_rules_reject_symbols_and_keep_good_texts(spark):
     assert verdicts == 3000
 
 
+def test_small_strata_share_cutoffs_certified_on_their_pool(spark):
+    # Ten languages with at most 100 good texts each: none is enough for a cutoff, all together are.
+    text = lambda i: " ".join(f"w{i}x{k}" + "###" * (i % 5 == 0) for k in range(30))
+    docs = spark.createDataFrame(
+        [(i, text(i), f"l{i % 10 if i % 5 else i // 5 % 10}") for i in range(1000)]
+        + [(5000, text(0), "unlabelled"), (5001, text(1), "unlabelled"), (5005, text(5), None)],
+        "doc_id long, text string, lang string",
+    )
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(1000)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_rules.keep_good(docs, labels).collect()}
+    assert kept == {i for i in range(1000) if i % 5} | {5001}
+
+
 def test_classifier_rejects_held_out_junk(spark):
     draw = np.random.default_rng(2)
     good, junk = [f"good{i}" for i in range(50)], [f"junk{i}" for i in range(50)]
