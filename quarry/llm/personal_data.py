@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 #: What is looked for. One expression finds all kinds, so a text is searched once.
 EMAIL = r"(?<![\w.%+-])[\w%+-][\w.%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"
-SECRET = r"(?<![0-9A-Za-z])(?=[0-9a-f]*[0-9])[0-9a-f]{32,}+(?![0-9A-Za-z])"
+SECRET = r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 CARD = r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d]|[.-]\d)"
 PHONE = (
@@ -108,11 +108,15 @@ def _email(found: Column, key: str) -> Column:
 
 
 def _secret(found: Column, key: str) -> Column:
+    """Both letter cases are one secret; its surrogate is upper-case where no letter found is lower-case."""
     hashes = F.transform(
         F.sequence(F.lit(0), F.floor(F.length(found) / 64).cast("int")),
-        lambda i: _hash(f"{key}|secret", i.cast("string"), found),
+        lambda i: _hash(f"{key}|secret", i.cast("string"), F.lower(found)),
+    )
+    upper = found.rlike("[A-F]") & ~found.rlike("[a-f]")
+    return _let(
+        F.left(F.array_join(hashes, ""), F.length(found)), lambda new: F.when(upper, F.upper(new)).otherwise(new)
     )
-    return F.left(F.array_join(hashes, ""), F.length(found))
 
 
 def _person(found: Column, key: str) -> Column:
@@ -165,13 +169,17 @@ def surrogate_collisions(docs: DataFrame, key: str, text_column: str = "text") -
 
     Returns ``surrogate, entities`` (how many entities it stands for) and ``is_real``. An empty
     result shows that distinct entities stayed distinct; otherwise choose another key. Spellings
-    that count as one entity (letter case of e-mail addresses, formats of a phone number) are one.
+    that count as one entity (letter case of e-mail addresses and secrets, formats of a phone number)
+    are one.
     """
     entity = F.explode(F.regexp_extract_all(F.col(text_column), F.lit(ENTITY), F.lit(0)))
     found = docs.select(entity.alias("entity")).distinct()
+    any_case = F.col("entity").contains("@") | F.col("entity").rlike(f"^(?:{SECRET})$")
     pairs = found.select(
-        F.when(F.col("entity").contains("@"), F.lower("entity")).otherwise(F.col("entity")).alias("entity"),
-        surrogate(F.col("entity"), key).alias("surrogate"),
+        *(
+            F.when(any_case, F.lower(each)).otherwise(each).alias(name)
+            for name, each in (("entity", F.col("entity")), ("surrogate", surrogate(F.col("entity"), key)))
+        )
     ).distinct()
     real = pairs.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real")).distinct()
     counts = pairs.groupBy("surrogate").agg(F.count("*").alias("entities"))

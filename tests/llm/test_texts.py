@@ -115,6 +115,15 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert clean == texts[5:]
 
 
+def test_secrets_in_both_letter_cases_are_one_entity(spark):
+    # Made-up secret.
+    secret = "0123456789abcdef" * 3
+    frame = spark.createDataFrame([(1, f'TOKEN = "{secret.upper()}"'), (2, f'TOKEN = "{secret}"')], "doc_id long, text string")
+    upper, lower = (r.text[9:-1] for r in personal_data.pseudonymize(frame, "k").orderBy("doc_id").collect())
+    assert upper == lower.upper() and lower == lower.lower() != secret and len(lower) == len(secret)
+    assert personal_data.surrogate_collisions(frame, "k").count() == 0
+
+
 def test_distinct_numbers_stay_distinct(spark):
     docs = spark.range(2000).selectExpr("id doc_id", "concat('call 555-', lpad(id % 1000, 3, '0'), '-', lpad(id, 4, '0')) text")
     assert personal_data.surrogate_collisions(docs, "k").count() == 0
