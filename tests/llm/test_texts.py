@@ -30,6 +30,16 @@ def test_passages_repeated_on_a_host_are_removed_from_unmarked_pages(spark):
     assert {r.page_id: r.text for r in html_text.extract_text(frame).collect()} == dict(enumerate(own))
 
 
+def test_article_tags_that_mark_nothing_leave_the_main_text(spark):
+    pages = [
+        "<body><script>x = '<article >'</script><p>Main text</p></body>",
+        "<body><!-- <main> --><p>Main text</p></body>",
+        "<body><p>Main text</p><div class='comments'><article><p>First!</p></article></div></body>",
+    ]
+    frame = spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in html_text.extract_text(frame).collect()] == ["Main text"] * 3
+
+
 def test_measures_of_texts(spark):
     text = "a b c d e x a b c d e\nsame line\n\nsame line\n#$é"
     assert quality_rules._measure(text) == (16, 30, 2, 1, 10)
