@@ -40,6 +40,13 @@ def test_article_tags_that_mark_nothing_leave_the_main_text(spark):
     assert [r.text for r in html_text.extract_text(frame).collect()] == ["Main text"] * 3
 
 
+def test_a_passage_on_few_pages_of_a_large_host_is_removed(spark):
+    shared = "subscribe now to read all of our stories every single day"
+    rows = [(i, "http://h.example/", f"<p>own{i}</p>" + f"<p>{shared}</p>" * (i % 1500 == 0)) for i in range(4500)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(frame).collect()} == {i: f"own{i}" for i in range(4500)}
+
+
 def test_measures_of_texts(spark):
     text = "a b c d e x a b c d e\nsame line\n\nsame line\n#$é"
     assert quality_rules._measure(text) == (16, 30, 2, 1, 10)
