@@ -47,6 +47,15 @@ def test_a_passage_on_few_pages_of_a_large_host_is_removed(spark):
     assert {r.page_id: r.text for r in html_text.extract_text(frame).collect()} == {i: f"own{i}" for i in range(4500)}
 
 
+def test_headings_sections_and_figures_of_an_article_stay():
+    page = (
+        "<article><h2 id='naval-history'>Ships</h2><section id=related><p>Work</p></section>"
+        "<div class='social-effects'>Effects</div><figure><img src=a><figcaption>Caption</figcaption></figure>"
+        "<div class='box share'>Share</div></article>"
+    )
+    assert html_text.blocks(page) == (True, ["Ships", "Work", "Effects", "Caption"])
+
+
 def test_measures_of_texts(spark):
     text = "a b c d e x a b c d e\nsame line\n\nsame line\n#$é"
     assert quality_rules._measure(text) == (16, 30, 2, 1, 10)
