@@ -8,6 +8,8 @@ class, and only one member of each class is compared with others.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +20,19 @@ from quarry.llm.components import connected_components
 from quarry.llm.tables import stored
 from quarry.llm.word_hashes import mix, windows, word_hashes
 
-#: 16 bands of 4 coordinates: a pair of similarity 0.85 shares no band once in 130,000 pairs.
-BANDS, ROWS = 16, 4
+#: Coordinates in a band.
+ROWS = 4
+
+
+def band_count(percent: int) -> int:
+    """Bands with which a pair of that similarity shares none only once in 130,000 pairs.
+
+    That is the rate of 16 bands at 85 %; less similar pairs need more bands.
+    """
+    if percent >= 100:
+        return 1
+    return math.ceil(16 * math.log(1 - 0.85**ROWS) / math.log(1 - (percent / 100) ** ROWS))
+
 
 SKETCH = StructType(
     [
@@ -44,31 +57,31 @@ def _permuted(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint32(16))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, bands: int) -> np.ndarray:
     """The circulant MinHash coordinates of a set."""
     places = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
-    turns = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
-    lowest = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
+    turns = np.arange(bands * ROWS, dtype=np.uint32)[:, None]
+    lowest = np.full(bands * ROWS, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(places), 4096):
         np.minimum(lowest, _permuted(places[at : at + 4096] - turns).min(axis=1), out=lowest)
     return lowest
 
 
-def _sketch(text: str, size: int) -> tuple[int, int, int, np.ndarray]:
+def _sketch(text: str, size: int, bands: int) -> tuple[int, int, int, np.ndarray]:
     """Set size, two sums that identify the set, and one number per band."""
     shingles = shingle_set(text, size)
     sums = [int(mix(shingles + np.uint64(c)).sum(dtype=np.uint64).astype(np.int64)) for c in (1, 2)]
-    return len(shingles), *sums, signature(shingles).astype("<u2").view("<i8")
+    return len(shingles), *sums, signature(shingles, bands).astype("<u2").view("<i8")
 
 
-def _sketches(docs: DataFrame, size: int) -> DataFrame:
+def _sketches(docs: DataFrame, size: int, n_bands: int) -> DataFrame:
     """``doc_id`` and the sketch of every text."""
 
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
-        rows = [_sketch(text.as_py() or "", size) for text in texts]
+        rows = [_sketch(text.as_py() or "", size, n_bands) for text in texts]
         sizes, a, b, bands = zip(*rows) if rows else ((), (), (), ())
-        ends = pa.array(np.arange(0, BANDS * len(rows) + 1, BANDS), pa.int32())
+        ends = pa.array(np.arange(0, n_bands * len(rows) + 1, n_bands), pa.int32())
         flat = pa.array(np.concatenate(bands) if rows else [], pa.int64())
         columns = [*(pa.array(c, pa.int64()) for c in (sizes, a, b)), pa.ListArray.from_arrays(ends, flat)]
         return pa.StructArray.from_arrays(columns, SKETCH.names)
@@ -174,12 +187,13 @@ def near_duplicate_classes(
     id takes the component of its class, is its own if no member has an id, and is kept only then.
     Other columns are ignored.
     """
-    sketches = stored(_sketches(docs, shingle_words), "sketches")
+    n_bands = band_count(percent)
+    sketches = stored(_sketches(docs, shingle_words, n_bands), "sketches")
     same = ["set_a", "set_b", "n_shingles"]
-    bands = [F.min(F.col("bands")[i]).alias(f"band_{i}") for i in range(BANDS)]
+    bands = [F.min(F.col("bands")[i]).alias(f"band_{i}") for i in range(n_bands)]
     classes = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), *bands)
     classes = classes.filter("rep is not null")
-    classes = classes.select(*same, "rep", F.array(*(f"band_{i}" for i in range(BANDS))).alias("bands"))
+    classes = classes.select(*same, "rep", F.array(*(f"band_{i}" for i in range(n_bands))).alias("bands"))
     classes = stored(classes, "text-classes")
 
     @F.arrow_udf("binary")

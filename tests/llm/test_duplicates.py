@@ -7,7 +7,7 @@ import numpy as np
 
 from quarry.llm.components import connected_components
 from quarry.llm.embedding_duplicates import near_duplicate_vectors
-from quarry.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes
+from quarry.llm.near_duplicates import band_count, keep_one_of_each_class, near_duplicate_classes
 
 
 def smallest_reachable(ids, linked):
@@ -28,6 +28,11 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_pairs_are_missed_equally_rarely_at_every_similarity():
+    assert band_count(85) == 16 and band_count(80) == 23 and band_count(100) == 1
+    assert all((1 - (p / 100) ** 4) ** band_count(p) < 1 / 130_000 for p in range(50, 100))
+
+
 def test_text_classes_equal_all_pairs(spark):
     draw = random.Random(4)
     words = [f"w{i}" for i in range(400)]
