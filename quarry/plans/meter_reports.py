@@ -13,7 +13,6 @@ from quarry.operators import curves as ops
 from quarry.plans import publishing
 from quarry.plans.screening import (
     DEFAULT_T,
-    FINDING_COLUMNS,
     TABLES,
     MeterTables,
     Screening,
@@ -163,20 +162,22 @@ def daily_screening_summary_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_from(
-    spark: SparkSession, folder: str, days: list[str] | None = None, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    days: list[str] | None = None,
+    output: str | None = None,
+    export: publishing.Export | None = None,
 ) -> DataFrame:
     """Findings of every load day (or of ``days``), each day screened alone, under one clock.
 
     Stores ``findings`` and one ``run_record`` row per day, by default in a new shared work folder.
+    Given ``days`` and the ``output`` of an earlier backfill, only these days are replaced in it.
     """
     screening = Screening(MeterTables.from_folder(spark, folder), days=days)
     clock = nightly_run(latest_load_day(screening.tables.curves)).clock
     output = output or work_folder(spark, "screening-backfill")
-    findings = publishing.backfill_findings(screening, clock).select("dt", *FINDING_COLUMNS)
-    findings.write.parquet(f"{output}/findings")
-    findings = spark.read.schema(findings.schema).parquet(f"{output}/findings")
-    publishing.backfill_run_records(screening, findings, clock).write.parquet(f"{output}/run_record")
-    return findings
+    findings, _ = publishing.publish_backfill(screening, clock, output, export)
+    return findings if days is None else findings.where(F.col("dt").isin(days))
 
 
 def point_pair_history(screening: Screening) -> DataFrame:

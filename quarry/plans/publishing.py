@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.plans.screening import (
     DEFAULT_T,
     DEFAULT_U,
+    FINDING_COLUMNS,
     MODEL_ID,
     RUN_EXPORT_FAILED,
     RUN_OK,
@@ -167,13 +168,55 @@ def backfill_run_records(screening: Screening, findings: DataFrame, clock: datet
     )
 
 
+def replace_days(rows: DataFrame, path: str, days: list[str] | None) -> DataFrame:
+    """Replace ``days`` of the table in ``path``, one folder per load day, and return the whole table.
+
+    A day without rows ends up empty and other days stay as they are; ``None`` replaces all days.
+    Folders are named ``day=<dt>``, and the files keep ``dt`` as text.
+    """
+    spark = rows.sparkSession
+    if days is None:
+        rows.withColumn("day", F.col("dt")).write.mode("overwrite").partitionBy("day").parquet(path)
+    elif days:
+        rows = rows.where(F.col("dt").isin(days)).checkpoint(eager=True)  # computed once, not for every day
+    for day in days or []:
+        rows.where(F.col("dt") == day).write.mode("overwrite").parquet(f"{path}/day={day}")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def publish_backfill(
+    screening: Screening, clock: datetime, output: str, export: Export | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Screen every load day of ``screening`` alone and store ``findings`` and ``run_record`` by day.
+
+    A screening of some days replaces only these in ``output``, so a failed day can be run again. With
+    ``export``, each day's findings and record are also appended to an external store: failed
+    findings give that day's record the run result '02', a failed record raises once all days are stored.
+    Returns both tables with all days that ``output`` holds.
+    """
+    findings = backfill_findings(screening, clock).select("dt", *FINDING_COLUMNS)
+    findings = replace_days(findings, f"{output}/findings", screening.days)
+    records = backfill_run_records(screening, findings, clock).checkpoint(eager=True)
+    if export is None:
+        return findings, replace_days(records, f"{output}/run_record", screening.days)
+    days = [row.dt for row in records.select("dt").orderBy("dt").collect()]
+    failed = [day for day in days if not export(findings.where(F.col("dt") == day), "findings")]
+    result = F.when(F.col("dt").isin(failed), RUN_EXPORT_FAILED).otherwise(F.col("run_result"))
+    records = records.withColumn("run_result", result)
+    stored = replace_days(records, f"{output}/run_record", screening.days)
+    lost = [day for day in days if not export(stored.where(F.col("dt") == day), "run_record")]
+    if lost:
+        raise RuntimeError(f"run records of {', '.join(lost)} could not be exported")
+    return findings, stored
+
+
 def write_by_day(df: DataFrame, table: str, days: list[str]) -> None:
-    """Replace the partitions of ``days`` in a table partitioned by ``dt``.
+    """Replace the partitions of ``days`` in a catalog table partitioned by ``dt``.
 
     A day without rows ends up empty; other days stay as they are.
     """
     spark: SparkSession = df.sparkSession
-    df = df.where(F.col("dt").isin(days))
+    df = df.where(F.col("dt").isin(days)).checkpoint(eager=True)  # computed once, not for every day
     if not spark.catalog.tableExists(table):
         df.write.partitionBy("dt").saveAsTable(table)
         return

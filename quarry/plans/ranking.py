@@ -30,6 +30,7 @@ from quarry.sources.graph_io import (
     write_rank_state,
 )
 from quarry.sources.tables import read_table
+from quarry.sources.text_io import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -293,6 +294,11 @@ def pagerank_job_from(spark: SparkSession, folder: str, snapshot_folder: str | N
     return rank_lines(_lines(spark, folder), snapshot_folder=snapshot_folder or work_folder(spark, "ranks")).ranks
 
 
+def rank_link_files(spark: SparkSession, path: str, snapshot_folder: str) -> DataFrame:
+    """Rank the pages of link files in a text folder as ``pagerank_job_from`` does, saving each round."""
+    return rank_lines(read_lines(spark, path), snapshot_folder=snapshot_folder).ranks
+
+
 def pagerank_literal_stop_from(spark: SparkSession, folder: str, snapshot_folder: str | None = None) -> DataFrame:
     """Rank until at least four pages settle in one round."""
     saved = snapshot_folder or work_folder(spark, "ranks")

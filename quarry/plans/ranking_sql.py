@@ -172,3 +172,20 @@ SELECT r.round_no, coalesce(t.n_ranked, 0) AS n_ranked, coalesce(t.n_links, 0) A
        CASE WHEN coalesce(t.rank_sum, 0.0) > 0 THEN coalesce(l.lost_mass, 0.0) / t.rank_sum END AS lost_share
 FROM (SELECT DISTINCT round_no FROM rank_snapshots) r
 LEFT JOIN totals t USING (round_no) LEFT JOIN bad b USING (round_no) LEFT JOIN lost l USING (round_no)"""
+
+LINK_REGIONS_SQL = f"""WITH RECURSIVE {_LINES}, links AS (
+  SELECT DISTINCT src, dst FROM edges WHERE src <> dst
+), pages AS (
+  SELECT page FROM lines UNION SELECT dst FROM edges
+), reach(a, b) AS (
+  SELECT page, page FROM pages UNION SELECT a, dst FROM reach JOIN links ON src = b
+), groups AS (
+  SELECT x.a AS page, min(x.b) AS group_page, count(*) AS n_pages
+  FROM reach x JOIN reach y ON y.a = x.b AND y.b = x.a GROUP BY x.a
+), core AS (
+  SELECT group_page AS c FROM groups ORDER BY n_pages DESC, group_page LIMIT 1
+)
+SELECT page, group_page, n_pages,
+       CASE WHEN group_page = c THEN 'core' WHEN (page, c) IN (SELECT (a, b) FROM reach) THEN 'in'
+            WHEN (c, page) IN (SELECT (a, b) FROM reach) THEN 'out' ELSE 'other' END AS region
+FROM groups, core"""

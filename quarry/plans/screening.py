@@ -225,19 +225,35 @@ class Screening:
         return self.enriched(run).select(*(["dt"] if with_day else []), *cols)
 
     def stage_counts(self) -> DataFrame:
-        """``dt, stage, n`` for the six stages, one row per stage and day present."""
-        def per_day(df: DataFrame, stage: str) -> DataFrame:
-            return df.groupBy("dt").agg(F.count(F.lit(1)).alias("n")).select(
-                "dt", F.lit(stage).alias("stage"), "n"
-            )
+        """``dt, stage, n`` for the five stages after the eligible points, one row per stage and day.
 
-        verdicts = self.materialized_verdicts()
+        All but the flagged pairs follow from how many curves of each phase a meter has on a day,
+        which one pass over the narrow curve keys counts: its phase A curves stay if it has a phase
+        C curve in scope, and each of those makes a pair with every one of them, or one without.
+        """
+        keys = ["dt", "meter_id", "phase_flag", "mp_id"]
+        delivered = self.curves().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        eligible = self.eligible().groupBy("mp_id").agg(F.count(F.lit(1)).alias("n_points"))
+        n, n_points = F.col("n"), F.col("n_points")
+        # Of each phase A curve only the latest version counts if only those are paired.
+        n_a = F.lit(1) if self.latest_only else n
+        meters = delivered.join(eligible, "mp_id", "left").groupBy("dt", "meter_id").agg(
+            F.sum(n * n_points).alias("scope"),
+            F.coalesce(F.sum(F.when(F.col("phase_flag") == ops.PHASE_A, n_a)), F.lit(0)).alias("a"),
+            F.coalesce(F.sum(F.when((F.col("phase_flag") == ops.PHASE_C) & n_points.isNotNull(), n)), F.lit(0)).alias("c"),
+        )
+        counts = {
+            "curves_in_scope": F.col("scope"),
+            "phase_a": F.when(F.col("c") > 0, F.col("a")),
+            "phase_c": F.col("c"),
+            "pairs": F.col("c") * F.greatest(F.col("a"), F.lit(1)),
+        }
+        days = meters.groupBy("dt").agg(*(F.coalesce(F.sum(v), F.lit(0)).alias(k) for k, v in counts.items()))
+        flagged = self.materialized_verdicts().where("flagged").groupBy("dt").agg(F.count(F.lit(1)).alias("flagged"))
         return (
-            per_day(self.in_scope(), "curves_in_scope")
-            .unionByName(per_day(self.phase_a(), "phase_a"))
-            .unionByName(per_day(self.phase_c(), "phase_c"))
-            .unionByName(per_day(verdicts, "pairs"))
-            .unionByName(per_day(verdicts.where("flagged"), "flagged"))
+            days.join(flagged, "dt", "left")
+            .fillna(0, ["flagged"])
+            .unpivot("dt", [*counts, "flagged"], "stage", "n")
         )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import curves as ops
+from quarry.plans.publishing import replace_days
 from quarry.plans.screening import MeterTables, Screening, ScreeningRun, reduce_dimensions
 from quarry.session import work_folder
 
@@ -63,17 +64,11 @@ def write_register_extracts(screening: Screening, output: str) -> dict[str, Data
     Every register lies in ``output`` under its name, in one folder per load day. A screening of
     all days replaces everything; one of some days replaces those days, also when nothing is left.
     """
-    spark = screening.tables.curves.sparkSession
     flagged = screening.materialized_verdicts().where("flagged")
-    extracts = {}
-    for register, rows in reduce_dimensions(flagged, screening.tables).items():
-        path = f"{output}/{register}"
-        if screening.days is None:
-            rows.write.mode("overwrite").partitionBy("dt").parquet(path)
-        for day in screening.days or []:
-            rows.where(F.col("dt") == day).drop("dt").write.mode("overwrite").parquet(f"{path}/dt={day}")
-        extracts[register] = spark.read.schema(rows.schema).parquet(path)
-    return extracts
+    return {
+        register: replace_days(rows, f"{output}/{register}", screening.days)
+        for register, rows in reduce_dimensions(flagged, screening.tables).items()
+    }
 
 
 def late_curve_changes(screening: Screening) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as ops
+from quarry.plans.link_regions import link_regions
 from quarry.plans import ranking
 from quarry.sources.graph_io import read_adjacency, read_rank_state
 
@@ -162,3 +165,32 @@ def test_rank_mass_audit_on_a_hand_worked_round(spark):
     assert one.lost_share == pytest.approx((0.4 / 3) / 0.7)
     two = got[2]
     assert (two.n_ranked, two.n_links, two.n_unreadable, two.rank_sum, two.lost_mass, two.lost_share) == (0, 0, 1, 0.0, 0.0, None)
+
+
+def test_regions_of_random_graphs_match_plain_reachability(spark):
+    random.seed(11)
+    for n_links in (16, 40):
+        links = {(random.randrange(24), random.randrange(24)) for _ in range(n_links)}
+        # A long chain that leads back to its start, and one that does not.
+        links |= {(i, i + 1) for i in range(30, 39)} | {(39, 30)} | {(i, i + 1) for i in range(50, 58)}
+        pages = {p for link in links for p in link}
+        reach = {p: {p} for p in pages}
+        for _ in pages:
+            for a, b in links:
+                reach[a] |= reach[b]
+        groups = {p: sorted(f"p{q}" for q in reach[p] if p in reach[q]) for p in pages}
+        core = min(groups.values(), key=lambda g: (-len(g), g[0]))
+        want = set()
+        for p in pages:
+            into, out = any(f"p{q}" in core for q in reach[p]), any(p in reach[q] for q in pages if f"p{q}" in core)
+            region = {(True, True): "core", (True, False): "in", (False, True): "out"}.get((into, out), "other")
+            want.add((f"p{p}", groups[p][0], len(groups[p]), region))
+        lines = spark.createDataFrame([(f"p{a}\tp{b}\tp{b}",) for a, b in links], "line string")
+        assert {tuple(r) for r in link_regions(lines).collect()} == want
+
+
+def test_ranking_reads_link_files_from_a_folder(spark, scratch):
+    spark.createDataFrame([(line,) for line in FOUR_PAGES.split("\n")[:-1]], "line string").repartition(2).write.text(f"{scratch}/links")
+    ranks = ranking.rank_link_files(spark, f"{scratch}/links", f"{scratch}/ranks")
+    expected = ranking.rank_lines(lines(spark, FOUR_PAGES)).ranks
+    assert {r.page: pytest.approx(r.rank) for r in ranks.collect()} == {r.page: r.rank for r in expected.collect()}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import meter_reports, publishing, screening_followup
+from quarry.plans.screening import MeterTables, Screening, latest_load_day, nightly_run
 from quarry.sources.graph_io import read_rank_state
 from quarry.sources.tables import refine_table
 from quarry.streaming.corpus import streaming_word_count_from
@@ -36,6 +37,39 @@ def test_backfill_records_every_day_and_works_on_late_curves(spark, sf001, scrat
     assert {r.dt for r in spark.read.parquet(f"{scratch}/out/run_record").collect()} == days != set()
 
 
+def test_a_backfilled_day_can_be_run_again_and_exported(spark, sf001, scratch):
+    sent = []
+
+    def export(rows, kind):  # stands for a database that refuses the findings of one day
+        days = {r.dt for r in rows.select("dt").distinct().collect()}
+        sent.append((kind, *days))
+        return not (kind == "findings" and days == {refused})
+
+    whole = meter_reports.backfill_from(spark, sf001, output=scratch)
+    counts = {r.dt: r["count"] for r in whole.groupBy("dt").count().collect()}
+    refused, other = sorted(counts)[:2]
+    again = meter_reports.backfill_from(spark, sf001, days=[refused, other], output=scratch, export=export)
+    assert {r.dt: r["count"] for r in again.groupBy("dt").count().collect()} == {d: counts[d] for d in (refused, other)}
+    assert sorted(sent) == sorted((k, d) for k in ("findings", "run_record") for d in (refused, other))
+    assert spark.read.parquet(f"{scratch}/findings").count() == sum(counts.values())  # the other days stay
+    records = {r.dt: r for r in spark.read.parquet(f"{scratch}/run_record").collect()}
+    assert {d: r.abnormal_cons_cnt for d, r in records.items() if d in counts} == counts
+    assert [d for d, r in records.items() if r.run_result == "02"] == [refused]
+
+
+def test_screening_reads_catalog_tables(spark, sf001):
+    names = {"curves": "curves_of_day", "points": "points_of_day", "meters": "meters_of_day", "consumers": "consumers_of_day"}
+    given = MeterTables.from_folder(spark, sf001)
+    day = latest_load_day(given.curves)
+    for kind, name in names.items():
+        getattr(given, kind).write.saveAsTable(name)
+    tables = MeterTables.from_catalog(spark, "default", names)
+    found = publishing.backfill_findings(Screening(tables, days=[day]), nightly_run(day).clock)
+    assert found.count() == publishing.findings_from(spark, sf001).count() > 0
+    for name in names.values():
+        spark.sql(f"DROP TABLE {name}")
+
+
 def test_extracting_a_day_again_replaces_only_that_day(spark, sf001, scratch):
     whole = {r.dt: r.n for r in screening_followup.register_extract_from(spark, sf001, output=scratch).groupBy("dt").agg(F.sum("n_rows").alias("n")).collect()}
     day, other = sorted(whole)[:2]

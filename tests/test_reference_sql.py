@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from quarry.plans import meter_reports, publishing, ranking, ranking_sql, screening, screening_followup, screening_sql, text_jobs
+from quarry.plans import curve_history, curve_history_sql, link_regions, meter_reports, publishing, ranking, ranking_sql, screening, screening_followup, screening_sql, search_jobs, search_sql, text_jobs
 from quarry.streaming import corpus as streaming_corpus
 from quarry.streaming import screening as streaming_screening
 
@@ -32,6 +32,13 @@ CASES = {
     "document_search": (text_jobs.document_search_from, lambda: sql_file("document_search")),
     "postings_chunks": (text_jobs.postings_chunks_from, lambda: sql_file("postings_chunks")),
     "duplicate_base_names": (text_jobs.duplicate_base_names_from, lambda: sql_file("duplicate_base_names")),
+    "ranked_search": (search_jobs.ranked_search_from, lambda: search_sql.RANKED_SEARCH_SQL),
+    "phrase_search": (search_jobs.phrase_search_from, lambda: search_sql.PHRASE_SEARCH_SQL),
+    "document_keywords": (search_jobs.document_keywords_from, lambda: search_sql.DOCUMENT_KEYWORDS_SQL),
+    "misspelt_words": (search_jobs.misspelt_words_from, lambda: search_sql.MISSPELT_WORDS_SQL),
+    "curve_repair": (curve_history.curve_repair_job_from, lambda: curve_history_sql.CURVE_REPAIR_SQL),
+    "load_shift": (curve_history.load_shift_days_from, lambda: curve_history_sql.LOAD_SHIFT_SQL),
+    "copied_curves": (curve_history.copied_curves_from, lambda: curve_history_sql.COPIED_CURVES_SQL),
     "findings": (publishing.findings_from, lambda: screening_sql.FINDINGS_SQL),
     "latest_only_findings": (publishing.latest_only_findings_from, lambda: screening_sql.LATEST_ONLY_FINDINGS_SQL),
     "pairs": (screening.pairs_from, lambda: screening_sql.PAIR_PHASES_SQL),
@@ -66,6 +73,7 @@ CASES = {
     "vanishing_pages": (ranking.vanishing_pages_from, lambda: ranking_sql.VANISHING_PAGES_SQL),
     "top_ranked_pages": (ranking.top_ranked_pages_from, lambda: ranking_sql.TOP_RANKED_PAGES_SQL),
     "rank_sources": (ranking.rank_sources_from, lambda: ranking_sql.RANK_SOURCES_SQL),
+    "link_regions": (link_regions.link_regions_from, lambda: ranking_sql.LINK_REGIONS_SQL),
     "rank_mass_audit": (ranking.rank_mass_audit_from, lambda: ranking_sql.RANK_MASS_AUDIT_SQL),
     "streaming_word_counts": (streaming_corpus.streaming_word_count_from, lambda: sql_file("word_counts")),
     "streaming_term_frequency": (streaming_corpus.streaming_inverted_index_from, lambda: sql_file("term_frequency")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
 from quarry.plans import text_jobs
-from quarry.sources.corpus import read_doc_files, read_text_folder
+from quarry.sources.corpus import read_doc_files, read_text_folder, with_possible_match
 
 # Two small files with doubled spaces, a tab, a blank line, punctuation and trailing spaces.
 GOLDEN_FILES = {
@@ -167,3 +167,15 @@ def test_chunked_postings_join_to_the_whole_list(spark, scratch):
         assert r.chunk_no == len(joined.get(r.word, [])) // 4 + 1 and 1 <= len(r.postings) <= 4
         joined.setdefault(r.word, []).extend(tuple(p) for p in r.postings)
     assert joined == whole
+
+
+def test_bodies_of_files_listed_once_are_not_shuffled(spark, scratch):
+    files = [(f"/docs/{i}", f"{i % 7}.txt", f"text {i}") for i in range(300)]
+    listing = spark.createDataFrame(files + files[:90] + files[:30], "path string, file_name string, body string")
+    listing.repartition(5).write.parquet(scratch + "/listing")
+    for limit in (1000, 0):  # copies broadcast by their positions, or told apart by a bitmap
+        read = read_doc_files(spark, scratch + "/listing", max_broadcast_copies=limit)
+        assert sorted(map(tuple, read.collect())) == sorted(files)
+    marked = with_possible_match(listing, spark.createDataFrame(files[:90], "path string, x string, y string"), "path", bits=1 << 20)
+    possible = {r.path for r in marked.where("possible_match").collect()}
+    assert {f[0] for f in files[:90]} <= possible and len(possible) < 100
