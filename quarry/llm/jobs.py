@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.llm.bit_sliced_search import largest_products
 from quarry.llm.byte_bpe import encode_texts, round_trip_digests
 from quarry.llm.embedding_duplicates import near_duplicate_vectors
 from quarry.llm.html_text import extract_text
@@ -16,6 +18,7 @@ from quarry.llm.quality_classifier import classify
 from quarry.llm.quality_rules import rule_verdicts
 from quarry.llm.tables import read
 from quarry.llm.token_counts import count_tokens
+from quarry.llm.whitening import whiten
 
 #: Set SURROGATE_KEY to a secret of your own: who knows the key can test guesses.
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "documents")
@@ -72,3 +75,13 @@ def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
     return pseudonymize(read(spark, folder, "documents"), SURROGATE_KEY)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors along their eight leading principal components."""
+    return whiten(read(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    return largest_products(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
