@@ -56,6 +56,24 @@ def test_headings_sections_and_figures_of_an_article_stay():
     assert html_text.blocks(page) == (True, ["Ships", "Work", "Effects", "Caption"])
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<article><p class='ad'>Buy<p>Main text</p></article>", ["Main text"]),
+    ("<article><ul><li class=promo>Buy<li>One<li>Two</ul>Rest</article>After", ["One", "Two", "Rest"]),
+    ("<article><p>Text</p><div class='ad'>Buy</article><footer>F</footer>", ["Text"]),
+    ("<article>A<div class='reader-comments'><article class=comment>No</article></div>B</article>", ["A", "B"]),
+    ("<article>A<section id='comments'><p>No</p></section></article>", ["A"]),
+    ("<main>A<article class='comment'>No</article>B</main>", ["A", "B"]),
+    ("<article>A<div class='notice'>No</div><div class='cookie-notice'>No</div>B</article>", ["A", "B"]),
+    ("<article>A <b class=\"x>bold</b> text</article>", ["A bold text"]),
+    ("<article><header><h1>Title</h1><p>By someone</p><time>today</time></header><p>A</p></article>", ["Title", "A"]),
+    ("<article>A <span class=ad>No</span> B<br>C &lt;b&gt; <p>D<p>E</article>", ["A B C <b>", "D", "E"]),
+    ("<article><table><tr><td class=share>No<td>Yes<tr><td>Too</table></article>", ["Yes", "Too"]),
+    ("<article>" + "<div>" * 3000 + "deep" + "<p>x" * 3000, ["deep"] + ["x"] * 3000),
+])
+def test_articles_keep_their_text_only(page, texts):
+    assert html_text.blocks(page) == (True, texts)
+
+
 def test_measures_of_texts(spark):
     text = "a b c d e x a b c d e\nsame line\n\nsame line\n#$é"
     assert quality_rules._measure(text) == (16, 30, 2, 1, 10)
