@@ -8,25 +8,38 @@ estimated from how much large groups differ. The two are combined as independent
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import re
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import stored
+from quarry.llm.word_hashes import word_hashes
 
 #: Labelled documents the classifier is fitted on at most.
 TRAINING_ROWS = 20_000
-#: Words and single other characters; digits are left out.
-TOKENS = r"\p{L}+|[^\s\p{L}\p{N}]"
+#: Words are told apart by this many hash values.
+FEATURES = 1 << 15
 #: Documents whose probability of being good is below this are rejected.
 REJECT_BELOW = 0.5
+#: Characters that count as words of their own; digits and underscores only separate words.
+SIGN, DIGITS = re.compile(r"([^\w\s])"), re.compile(r"[\d_]+")
+
+
+def word_features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words and signs of a text and how often each occurs, scaled to length 1."""
+    words = SIGN.sub(r" \1 ", DIGITS.sub(" ", text.lower()))
+    hashes = word_hashes(np.frombuffer(words.encode(), np.uint8)) % np.uint64(FEATURES)
+    places, counts = np.unique(hashes.astype(np.int64), return_counts=True)
+    return places, counts / max(np.linalg.norm(counts), 1.0)
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:
-    """Fit on at most ``rows`` labelled documents, those with the lowest hash of their id.
+def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float] | None:
+    """Weights and intercept, fitted on at most ``rows`` labelled documents with the lowest id hashes.
 
     Good means ``quality`` 1 and not ``toxic``. None if the labels hold only one of the classes.
     """
@@ -38,32 +51,50 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         .orderBy(F.xxhash64("doc_id"), "good")
         .limit(rows)
     )
-    sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")  # ``rows`` bounds what is broadcast
-    sample = stored(sample.repartition(32), "classifier-sample")
-    counts = {row["good"]: row["count"] for row in sample.groupBy("good").count().collect()}
-    if len(counts) < 2:
+
+    @F.udf(returnType=VectorUDT())
+    def features(text):
+        return SparseVector(FEATURES, *word_features(text))
+
+    # ``rows`` bounds what is broadcast.
+    sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = stored(sample.repartition(32).select("good", features("text").alias("features")), "classifier-sample")
+    if sample.select("good").distinct().count() < 2:
         return None
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKENS, gaps=False)
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 15)
-    scaled = Normalizer(inputCol="counts", outputCol="features", p=2.0)
-    model = LogisticRegression(labelCol="good", maxIter=50, regParam=1e-5)
-    return Pipeline(stages=[words, counted, scaled, model]).fit(sample)
+    model = LogisticRegression(labelCol="good", maxIter=50, regParam=1e-5).fit(sample)
+    return model.coefficients.toArray(), model.intercept
+
+
+def text_evidence(model: tuple[np.ndarray, float]):
+    """A column function: the probability that a text is good, as the classifier sees it."""
+    weights, intercept = model
+
+    @F.arrow_udf("double")
+    def evidence(texts: pa.Array) -> pa.Array:
+        odds = []
+        for text in texts:
+            places, counts = word_features(text.as_py() or "")
+            odds.append(weights[places] @ counts + intercept)
+        return pa.array(1 / (1 + np.exp(-np.clip(odds, -50, 50))), pa.float64())
+
+    return evidence
 
 
 def _log_odds(p: Column) -> Column:
     return F.ln(p / (1 - p))
 
 
-def _shrunk(scored: DataFrame, host: str, path: str) -> DataFrame:
-    """``host, path, site``: each path's share of good documents, shrunk to its host and the corpus.
+def _sites(scored: DataFrame, host: str, path: str) -> tuple[DataFrame, float, float, float]:
+    """Documents and summed evidence of each path and its host, the corpus's mean and two pulls.
 
-    One number for the corpus and one for each level come from moments: the pull of a parent is
-    the spread of documents within groups over the spread between groups, in documents.
+    The pull of a parent is the spread of documents within groups over the spread between groups,
+    in documents; there is one for hosts and one for paths.
     """
-    paths = scored.groupBy(host, path).agg(F.count("*").alias("n"), F.sum("evidence").alias("good"))
-    paths = stored(paths, "site-paths")
-    hosts = paths.groupBy(host).agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
+    paths = scored.groupBy(F.col(host).alias("site_host"), F.col(path).alias("site_path"))
+    paths = stored(paths.agg(F.count("*").alias("n"), F.sum("evidence").alias("good")), "site-paths")
+    hosts = paths.groupBy(F.col("site_host").alias("of_host")).agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     corpus = hosts.select(F.sum("host_good") / F.sum("host_n")).first()[0] or 0.5
+    corpus = min(max(corpus, 1e-6), 1 - 1e-6)
 
     def pull(groups: DataFrame, n: str, good: str, parent: Column) -> float:
         mean = F.col(good) / F.col(n)
@@ -72,13 +103,10 @@ def _shrunk(scored: DataFrame, host: str, path: str) -> DataFrame:
         between = groups.select(F.greatest(spread - noise, F.lit(1e-4))).first()[0] or 1e-4
         return max(1.0, corpus * (1 - corpus) / between)
 
-    strength = pull(hosts, "host_n", "host_good", F.lit(corpus))
-    hosts = hosts.withColumn("host_share", (F.col("host_good") + strength * corpus) / (F.col("host_n") + strength))
-    both = paths.join(hosts.withColumnRenamed(host, "of_host"), F.col(host).eqNullSafe(F.col("of_host")))
-    strength = pull(both, "n", "good", F.col("host_share"))
-    share = (F.col("good") + strength * F.col("host_share")) / (F.col("n") + strength)
-    site = _log_odds(share) - _log_odds(F.lit(min(max(corpus, 1e-6), 1 - 1e-6)))
-    return stored(both.select(F.col(host).alias("site_host"), F.col(path).alias("site_path"), "host_share", share.alias("path_share"), site.alias("site")), "sites")
+    host_pull = pull(hosts, "host_n", "host_good", F.lit(corpus))
+    both = paths.join(hosts, F.col("site_host").eqNullSafe(F.col("of_host"))).drop("of_host")
+    host_share = (F.col("host_good") + host_pull * corpus) / (F.col("host_n") + host_pull)
+    return stored(both, "sites"), corpus, host_pull, pull(both, "n", "good", host_share)
 
 
 def classify(
@@ -86,31 +114,31 @@ def classify(
 ) -> DataFrame:
     """``doc, quality`` of every document.
 
-    ``doc`` is the whole row, or its columns ``keep`` (host and path among them); ``quality`` holds the evidence of the text, the shares of its host
-    and path, the combined probability and ``kept``. ``docs`` has ``doc_id``, ``text`` and the
-    columns that name a document's host and the part of it (``path``). Null and empty texts are
-    judged as texts without words; null hosts and paths form groups of their own; repeated rows
-    are judged alike. If the labels cannot train a classifier, every document keeps a probability
-    of 0.5 and stays.
+    ``doc`` is the whole row, or its columns ``keep`` (host and path among them). ``quality`` holds
+    the evidence of the text, the shares of good documents among the others of its host and path,
+    the combined probability and ``kept``. ``docs`` has ``doc_id``, ``text`` and the columns that name a
+    document's host and the part of it (``path``). Null and empty texts are judged as texts without
+    words; null hosts and paths form groups of their own; repeated rows are judged alike. If the
+    labels cannot train a classifier, every document keeps a probability of 0.5 and stays.
     """
     model = fit_classifier(docs, labels)
-    packed = docs.select(F.struct(*(keep or docs.columns)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    if model is None:
-        scored = packed.withColumn("evidence", F.lit(0.5))
-    else:
-        scored = model.transform(packed)
-        scored = scored.withColumn("evidence", vector_to_array("probability")[1])
-    certain = F.least(F.greatest("evidence", F.lit(1e-6)), F.lit(1 - 1e-6))
-    scored = stored(scored.select("doc", certain.alias("evidence")), "classified")
+    evidence = text_evidence(model)("text") if model else F.lit(0.5)
+    certain = F.least(F.greatest(evidence, F.lit(1e-6)), F.lit(1 - 1e-6))
+    scored = docs.select(F.struct(*(keep or docs.columns)).alias("doc"), certain.alias("evidence"))
+    scored = stored(scored, "classified")
     names = scored.select(F.col(f"doc.{host}").alias("h"), F.col(f"doc.{path}").alias("p"), "evidence")
-    sites = _shrunk(names, "h", "p")
+    sites, corpus, host_pull, path_pull = _sites(names, "h", "p")
     joined = scored.join(
         sites,
         F.col(f"doc.{host}").eqNullSafe(F.col("site_host")) & F.col(f"doc.{path}").eqNullSafe(F.col("site_path")),
         "left",
     )
-    odds = _log_odds(F.col("evidence")) + F.coalesce("site", F.lit(0.0))
-    probability = 1 / (1 + F.exp(-odds))
+    own = F.col("evidence")  # a document is no evidence about its own site
+    host_share = (F.col("host_good") - own + host_pull * corpus) / (F.col("host_n") - 1 + host_pull)
+    joined = joined.withColumn("host_share", host_share)
+    path_share = (F.col("good") - own + path_pull * F.col("host_share")) / (F.col("n") - 1 + path_pull)
+    joined = joined.withColumn("path_share", path_share)
+    probability = 1 / (1 + F.exp(_log_odds(F.lit(corpus)) - _log_odds(own) - _log_odds(F.col("path_share"))))
     return joined.select(
         "doc",
         F.struct(

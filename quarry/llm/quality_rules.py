@@ -200,10 +200,10 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", share: float = 0.01) -> DataFrame:
     """The documents that pass, with their own columns; cases are decided as in rule_verdicts."""
-    labelled = with_labels(docs.select("doc_id", stratum, "text"), labels)
-    labelled = labelled.select(stratum, "good", text_measures("text").alias("measures"))
-    cutoffs = certified_cutoffs(labelled, stratum, share)
     measured = docs.select(
-        F.struct(*docs.columns).alias("doc"), F.col(stratum), text_measures("text").alias("measures")
+        F.struct(*docs.columns).alias("doc"), F.col("doc_id"), F.col(stratum), text_measures("text").alias("measures")
     )
+    # Texts are measured once; labels meet the numbers only.
+    measured = stored(measured, "measured-documents")
+    cutoffs = certified_cutoffs(with_labels(measured.drop("doc"), labels), stratum, share)
     return judge(measured, cutoffs, stratum).filter("kept").select("doc.*")
