@@ -36,9 +36,10 @@ LATIN_SPLIT_PATTERN = (
 )
 NOT_LATIN = re.compile(rf"[^\x00-\x7f{_LETTERS}]")
 
-#: States and pieces one worker remembers before it starts afresh (about 150 MB in all).
+#: States and pieces one worker remembers before it starts afresh (about 150 MB in all), and the
+#: characters of a piece at most; longer ones are encoded each time.
 REMEMBERED_STATES = 200_000
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 500_000, 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -156,7 +157,9 @@ class ByteBpe(dict):
     def __missing__(self, piece: str) -> bytes:
         ranks = self._transducer.ranks
         ids = [ranks[token] for token in self._transducer.tokens(piece.encode())]
-        self[piece] = found = np.array(ids, "<u4").tobytes()
+        found = np.array(ids, "<u4").tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            self[piece] = found
         return found
 
     def encode(self, text: str) -> bytes:

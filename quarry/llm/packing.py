@@ -3,7 +3,8 @@
 Every task packs the pieces it reads best-fit, longest first. Nearly full sequences are final;
 the others become the items of another round, in which fewer tasks each repack the leftovers of
 several. What counts as nearly full loosens from round to round until only sequences at most
-half full go on, of which a task leaves one at most, so the last task stays small at any size.
+half full go on. Leftovers that fit nothing else stay many, so the tasks of a round follow their
+number, and the rounds end once they no longer save a sequence.
 """
 
 from __future__ import annotations
@@ -79,12 +80,12 @@ def _joined(filled: np.ndarray, members: pa.ListArray, capacity: int) -> pa.Reco
     return pa.record_batch([pa.array(np.add.reduceat(filled[order], starts)), merged], schema=BINS)
 
 
-def _packer(capacity: int):
+def _packer(capacity: int, window: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(b.num_rows for b in held) >= WINDOW:
+            if sum(b.num_rows for b in held) >= window:
                 yield from packed(held)
                 held = []
         yield from packed(held)
@@ -148,24 +149,29 @@ def pack_documents(
     text_column: str = "text",
     capacity: int = 2048,
     end_id: int = 0,
+    window: int = WINDOW,
 ) -> DataFrame:
     """Pack every document, tokenized and closed by ``end_id``, into sequences of ``capacity``.
 
     Only documents longer than a sequence are cut. Returns one row per piece: its place in the
     document (``piece``, ``start``, ``length``), a checksum of its ids, and its place in a
     sequence (``sequence_id``, ``offset``). A null or empty text is a document of one token;
-    repeated rows are packed as often as they occur; a null id is kept. An empty table gives no
+    repeated rows are packed as often as they occur; a null id is kept. A task packs ``window`` items at
+    once. An empty table gives no
     rows, and other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    tokenize, pack = _tokenized(tokenizer_file, end_id, capacity), _packer(capacity)
+    tokenize, pack = _tokenized(tokenizer_file, end_id, capacity), _packer(capacity, window)
     bins = texts.mapInArrow(lambda batches: pack(tokenize(batches)), BINS_DDL)
     bins = stored(bins, "packing")
     tasks, slack, final = bins.rdd.getNumPartitions(), max(1, capacity // 128), []
     while tasks > 1:
-        tasks = -(-tasks // FAN_IN)
         final.append(bins.filter(F.col("filled") >= capacity - slack))
-        rest = bins.filter(F.col("filled") < capacity - slack).repartition(tasks)
-        bins = stored(rest.mapInArrow(pack, BINS_DDL), "packing")
+        rest = bins.filter(F.col("filled") < capacity - slack)
+        before = rest.count()
+        tasks = max(-(-tasks // FAN_IN), -(-before // window))
+        bins = stored(rest.repartition(tasks).mapInArrow(pack, BINS_DDL), "packing")
+        if slack == capacity // 2 and bins.count() == before:
+            break
         slack = min(2 * slack, capacity // 2)
     return reduce(DataFrame.union, [*final, bins]).mapInArrow(_placed, PLACED_DDL)

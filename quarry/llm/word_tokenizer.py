@@ -15,8 +15,9 @@ from functools import lru_cache
 import numpy as np
 import regex
 
-#: Distinct words remembered by one worker before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 500_000
+#: Distinct words remembered by one worker before it starts afresh (about 50 MB), and their characters
+#: at most; longer ones are encoded each time.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 64
 
 #: The split pattern of the vocabulary, applied to lower-case text.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -50,13 +51,15 @@ class WordIds(dict):
             found = np.array(ids, "<u4").tobytes()
         else:
             found = b"".join([self._pieces.get(p) or self._piece(p) for p in PIECES.findall(word.lower())])
-        self[word] = found
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = found
         return found
 
     def _piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self._letters)
         ids = np.array([t.id for t in self._model.tokenize(letters)], "<u4").tobytes()
-        self._pieces[piece] = ids
+        if len(piece) <= REMEMBERED_LENGTH:
+            self._pieces[piece] = ids
         return ids
 
     def of(self, text: str) -> bytes:

@@ -107,3 +107,11 @@ def test_token_counts_equal_a_search_of_every_segmentation(spark):
     rows = token_counts.count_tokens(table(spark, [(1, "the  then\nthe"), (2, None), (3, "")]), PIECES).collect()
     each = 2 * counts["the"] + counts["then"]
     assert sorted(map(tuple, rows)) == [(1, 3, each), (2, 0, 0), (3, 0, 0)]
+
+
+def test_documents_that_share_no_sequence_stay_in_several_tasks(spark):
+    texts = [(i, "word " * 39, None) for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, x int").repartition(12)
+    rows = packing.pack_documents(docs, WORDS, capacity=64, window=30).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(120)) and len({r.sequence_id for r in rows}) == 120
+    assert len({r.sequence_id >> 33 for r in rows}) > 1
