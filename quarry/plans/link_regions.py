@@ -8,7 +8,7 @@ follows the longest way through the graph, not its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import page_set
@@ -24,10 +24,14 @@ class _Store:
         self.spark, self.folder, self.tables = spark, work_folder(spark, "link-regions"), 0
 
     def __call__(self, frame: DataFrame) -> DataFrame:
+        return self.counted(frame, F.lit(True))[0]
+
+    def counted(self, frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """The stored table and how many of its rows meet ``condition``, counted while writing."""
         self.tables += 1
-        path = f"{self.folder}/{self.tables}"
-        frame.write.parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        path, counts = f"{self.folder}/{self.tables}", Observation()
+        frame.observe(counts, F.count_if(condition).alias("n")).write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path), counts.get["n"]
 
 
 def _spread(edges: DataFrame, marks: DataFrame, store: _Store) -> DataFrame:
@@ -35,30 +39,32 @@ def _spread(edges: DataFrame, marks: DataFrame, store: _Store) -> DataFrame:
 
     ``marks(node, mark)`` are the marks to begin with; only nodes whose mark fell pass it on.
     """
-    marks = store(marks.withColumn("fell", F.lit(True)))
-    while not marks.where("fell").isEmpty():
+    marks, n_fell = store.counted(marks.withColumn("fell", F.lit(True)), F.lit(True))
+    while n_fell:
         sent = edges.join(marks.where("fell").select(F.col("node").alias("src"), "mark"), "src")
         sent = sent.groupBy(F.col("dst").alias("node")).agg(F.min("mark").alias("sent"))
         lower = F.coalesce(F.col("sent") < F.col("mark"), F.col("sent").isNotNull())
         marks = marks.join(sent, "node", "full").select(
             "node", F.least("mark", "sent").alias("mark"), lower.alias("fell")
         )
-        marks = store(marks)
+        marks, n_fell = store.counted(marks, F.col("fell"))
     return marks.select("node", "mark")
 
 
-def _between_linked(edges: DataFrame, store: _Store) -> DataFrame:
-    """Edges between nodes that have links both in and out, applied until all have.
+def _between_linked(edges: DataFrame, store: _Store) -> tuple[DataFrame, int]:
+    """Edges between nodes that have links both in and out, applied until all have, and their number.
 
     A node without either is on no way back to itself.
     """
+    edges, left = store.counted(edges, F.lit(True))
     before = None
-    while (left := edges.count()) != before:
+    while left and left != before:
         before = left
         both = edges.select(F.col("src").alias("node")).intersect(edges.select(F.col("dst").alias("node")))
         kept = edges.join(both.withColumnRenamed("node", "src"), "src", "left_semi")
-        edges = store(kept.join(both.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst"))
-    return edges
+        kept = kept.join(both.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst")
+        edges, left = store.counted(kept, F.lit(True))
+    return edges, left
 
 
 def mutual_groups(edges: DataFrame, store: _Store) -> DataFrame:
@@ -69,8 +75,8 @@ def mutual_groups(edges: DataFrame, store: _Store) -> DataFrame:
     out; links between nodes of different marks join no group and go too.
     """
     found = None
-    edges = _between_linked(edges, store)
-    while not edges.isEmpty():
+    edges, n_edges = _between_linked(edges, store)
+    while n_edges:
         ends = edges.select(F.col("src").alias("node")).unionAll(edges.select(F.col("dst").alias("node")))
         owners = ends.groupBy("node").agg((-F.count("*")).alias("n")).select("node", F.struct("n", "node").alias("mark"))
         marks = _spread(edges, owners, store)
@@ -84,7 +90,7 @@ def mutual_groups(edges: DataFrame, store: _Store) -> DataFrame:
         gone = back.select("node")
         left = alike.join(gone.withColumnRenamed("node", "src"), "src", "left_anti")
         left = left.join(gone.withColumnRenamed("node", "dst"), "dst", "left_anti").select("src", "dst")
-        edges = _between_linked(store(left), store)
+        edges, n_edges = _between_linked(left, store)
     return found if found is not None else edges.select(F.col("src").alias("node"), F.col("dst").alias("root"))
 
 
