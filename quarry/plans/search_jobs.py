@@ -10,12 +10,12 @@ from quarry.operators import search
 from quarry.operators.text import index_tokens
 from quarry.plans.text_jobs import corpus, index_term_frequency
 
-# Query texts answered when none are given: common words, a rare one, punctuation, repeated words,
-# another order of the same words, no word at all and a word that never occurs.
-DEFAULT_QUERIES = ("the and", "and the", "notes", "the, the and of.", " ", "water history", "the no-such-word")
+# Query texts answered when none are given: a very common word, two words in both orders, punctuation
+# and repeated words, another script, no word at all and words that never occur.
+DEFAULT_QUERIES = ("pe", "Tor manan", "manan Tor", "pe, riteansel: pe!", "火鳥雲川 ze", " ", "gorfi no-such-word")
 
 # Phrases looked for when none are given.
-DEFAULT_PHRASES = ("of the", "in the", "the", "and the, and", "the the", " ", "no such phrase")
+DEFAULT_PHRASES = ("pe", "pe pe", "pe, riteansel; pe", "теворажи pe", "pe pe pe", " ", "no such phrase")
 
 
 def ranked_search_from(spark: SparkSession, folder: str, queries: Iterable[str] = DEFAULT_QUERIES) -> DataFrame:

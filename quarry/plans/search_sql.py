@@ -20,10 +20,9 @@ _WORDS = r"""files AS (
 )"""
 
 RANKED_SEARCH_SQL = f"""WITH {_WORDS}, wanted(query, word) AS (
-  VALUES ('the and', 'the'), ('the and', 'and'), ('and the', 'the'), ('and the', 'and'), ('notes', 'notes'),
-         ('the, the and of.', 'the'), ('the, the and of.', 'and'), ('the, the and of.', 'of'),
-         ('water history', 'water'), ('water history', 'history'),
-         ('the no-such-word', 'the'), ('the no-such-word', 'nosuchword')
+  VALUES ('pe', 'pe'), ('Tor manan', 'Tor'), ('Tor manan', 'manan'), ('manan Tor', 'manan'), ('manan Tor', 'Tor'),
+         ('pe, riteansel: pe!', 'pe'), ('pe, riteansel: pe!', 'riteansel'), ('火鳥雲川 ze', '火鳥雲川'), ('火鳥雲川 ze', 'ze'),
+         ('gorfi no-such-word', 'gorfi'), ('gorfi no-such-word', 'nosuchword')
 ), lens AS (
   SELECT doc, sum(tf) AS len FROM tf GROUP BY doc
 ), totals AS (
@@ -48,8 +47,8 @@ SELECT doc, word, tf, score, CAST(row_number() OVER (PARTITION BY doc ORDER BY s
 FROM scores QUALIFY pos <= 10"""
 
 PHRASE_SEARCH_SQL = f"""WITH {_WORDS}, wanted(phrase, w) AS (
-  VALUES ('of the', ['of', 'the']), ('in the', ['in', 'the']), ('the', ['the']),
-         ('and the, and', ['and', 'the', 'and']), ('the the', ['the', 'the']), ('no such phrase', ['no', 'such', 'phrase'])
+  VALUES ('pe', ['pe']), ('pe pe', ['pe', 'pe']), ('pe, riteansel; pe', ['pe', 'riteansel', 'pe']),
+         ('теворажи pe', ['теворажи', 'pe']), ('pe pe pe', ['pe', 'pe', 'pe']), ('no such phrase', ['no', 'such', 'phrase'])
 ), placed AS (
   SELECT *, row_number() OVER (PARTITION BY path ORDER BY line_no, pos) AS place FROM words
 ), hits AS (

@@ -20,9 +20,9 @@ WITH files AS (
   )
   SELECT path, line_no, CAST(generate_subscripts(w, 1) AS INTEGER) AS pos, doc, unnest(w) AS word FROM words
 ), wanted(query, word, n_words) AS (
-  VALUES ('the and', 'the', 2), ('the and', 'and', 2), ('and the', 'the', 2), ('and the', 'and', 2), ('of', 'of', 1),
-         ('the, the and of.', 'the', 3), ('the, the and of.', 'and', 3), ('the, the and of.', 'of', 3),
-         ('the no-such-word', 'the', 2), ('the no-such-word', 'nosuchword', 2)
+  VALUES ('pe Tor', 'pe', 2), ('pe Tor', 'Tor', 2), ('Tor pe', 'pe', 2), ('Tor pe', 'Tor', 2), ('manan', 'manan', 1),
+         ('pe, pe manan Tor.', 'pe', 3), ('pe, pe manan Tor.', 'manan', 3), ('pe, pe manan Tor.', 'Tor', 3),
+         ('pe no-such-word', 'pe', 2), ('pe no-such-word', 'nosuchword', 2)
 ), found AS (
   SELECT query, doc, CAST(count(*) AS BIGINT) AS hits
   FROM tokens JOIN wanted USING (word) GROUP BY query, doc, n_words HAVING count(DISTINCT word) = n_words

@@ -20,13 +20,13 @@ from quarry.sources.text_io import write_key_value, write_lines_sorted
 
 CORPUS_TABLE = "doc_files"
 
-# Query words looked up by ``search_postings_from`` when none are given: common English
-# function words in two cases, the empty word the index keeps, and a word that never occurs.
-DEFAULT_QUERY_WORDS = ("the", "The", "and", "of", "", "notes", "no-such-word")
+# Query words looked up by ``search_postings_from`` when none are given: common words of several
+# scripts, one in another case, the empty word the index keeps, and a word that never occurs.
+DEFAULT_QUERY_WORDS = ("pe", "Pe", "теворажи", "火鳥雲川", "Tor", "", "no-such-word")
 
 # Query texts that ``document_search_from`` answers when none are given: several words, one word,
 # punctuation and repeated words, no word at all, and a word that never occurs.
-DEFAULT_QUERY_TEXTS = ("the and", "and the", "of", "the, the and of.", " ", "the no-such-word")
+DEFAULT_QUERY_TEXTS = ("pe Tor", "Tor pe", "manan", "pe, pe manan Tor.", " ", "pe no-such-word")
 CHUNK_SIZE = 1000
 
 

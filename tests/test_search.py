@@ -6,6 +6,7 @@ import random
 
 from quarry.operators import search
 from quarry.operators.text import index_tokens
+from quarry.plans import search_jobs
 
 from .test_text import corpus
 
@@ -27,6 +28,11 @@ def test_ranked_search_prefers_rare_words_and_short_documents(spark):
     assert {(r.doc, r.score, r.pos) for r in found if r.query == "dog cat"} == {(r.doc, r.score, r.pos) for r in found if r.query == "cat dog"}
 
 
+def test_default_queries_find_something(spark, sf001):
+    for search_from in (search_jobs.ranked_search_from, search_jobs.phrase_search_from):
+        assert search_from(spark, sf001).count() > 50
+
+
 def _one_change(word: str, letters: str) -> set[str]:
     cut = [(word[:i], word[i:]) for i in range(len(word) + 1)]
     removed = {a + b[1:] for a, b in cut if b}
