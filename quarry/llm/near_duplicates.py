@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -89,11 +89,11 @@ def _sketches(docs: DataFrame, size: int, n_bands: int) -> DataFrame:
     return docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
 
 
-def _comparisons(classes: DataFrame) -> DataFrame:
-    """``doc_id, tasks``: the comparisons that each class representative takes part in.
+def _memberships(classes: DataFrame) -> DataFrame:
+    """``rep, n_shingles, bucket`` with the bucket's ``blocks`` and ``anchors``.
 
     Representatives that agree in a band share a bucket; of buckets with the same members one is
-    enough. A bucket is cut into blocks of bounded size and every two blocks meet in one task.
+    enough. A bucket is cut into blocks of bounded size; its anchors are two of its members.
     """
     members = classes.select(
         F.col("rep"), "n_shingles", F.posexplode("bands").alias("band", "value")
@@ -104,23 +104,70 @@ def _comparisons(classes: DataFrame) -> DataFrame:
             F.count("*").alias("n"),
             F.bit_xor(F.xxhash64("rep")).alias("who"),
             F.min("rep").alias("first"),
+            F.max("rep").alias("last"),
             F.sum("n_shingles").alias("shingles"),
         )
         .filter("n > 1")
-        .groupBy("n", "who", "first", "shingles")
+        .groupBy("n", "who", "first", "last", "shingles")
         .agg(F.min("bucket").alias("bucket"))
     )
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    buckets = buckets.select("bucket", blocks.alias("blocks"))
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    task = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)),
+    anchors = F.array("first", "last").alias("anchors")
+    return members.join(buckets.select("bucket", _blocks("n", "shingles").alias("blocks"), anchors), "bucket")
+
+
+def _blocks(texts: str, shingles: str) -> Column:
+    """Blocks of bounded size for that many texts and shingles."""
+    return F.ceil(F.greatest(F.col(texts) / BLOCK_TEXTS, F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("rep"), F.col(blocks)).cast("int")
+
+
+def _tasks(memberships: DataFrame, tasks: Column) -> DataFrame:
+    """``doc_id, tasks``: all comparisons that each class representative takes part in."""
+    return memberships.groupBy(F.col("rep").alias("doc_id")).agg(F.flatten(F.collect_list(tasks)).alias("tasks"))
+
+
+def _first_comparisons(memberships: DataFrame) -> DataFrame:
+    """Every block of a bucket is compared within itself and with the bucket's anchors."""
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(F.array_contains("anchors", F.col("rep")), everywhere).otherwise(F.array(_block("blocks")))
+    return _tasks(memberships, F.transform(blocks, lambda block: F.xxhash64("bucket", block)))
+
+
+def _last_comparisons(memberships: DataFrame, components: DataFrame) -> DataFrame:
+    """What the first comparisons left open: members of one bucket that no links join yet.
+
+    Members outside the bucket's largest component meet all members, block by block. A bucket of
+    near copies has few of them or none, so its work grows with its size and not with its square.
+    """
+    large = memberships.filter("blocks > 1").join(components.withColumnRenamed("node", "rep"), "rep", "left")
+    large = large.withColumn("component", F.coalesce("component", "rep"))
+    sizes = large.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("n", "shingles", "component"))
+    apart = (
+        sizes.groupBy("bucket")
+        .agg(F.sum("n").alias("n"), F.sum("shingles").alias("shingles"), largest.alias("largest"))
+        .select(
+            "bucket",
+            F.col("largest.component").alias("largest"),
+            (F.col("n") - F.col("largest.n")).alias("n"),
+            (F.col("shingles") - F.col("largest.shingles")).alias("shingles"),
+        )
+        .filter("n > 0")
+        .select("bucket", "largest", _blocks("n", "shingles").alias("others"))
     )
-    return (
-        members.join(buckets, "bucket")
-        .groupBy(F.col("rep").alias("doc_id"))
-        .agg(F.flatten(F.collect_list(task)).alias("tasks"))
+
+    def task(block: Column, other: Column) -> Column:
+        return F.xxhash64("bucket", block, other)
+
+    with_others = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda j: task(_block("blocks"), j))
+    with_all = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: task(i, _block("others")))
+    outside = F.col("component") != F.col("largest")
+    return _tasks(
+        large.join(apart, "bucket"),
+        F.when(outside, F.array_union(with_others, with_all)).otherwise(with_others),
     )
 
 
@@ -200,16 +247,24 @@ def near_duplicate_classes(
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(t.as_py() or "", shingle_words).tobytes() for t in texts], pa.binary())
 
+    def links(comparisons: DataFrame) -> DataFrame:
+        compared = (
+            docs.select("doc_id", "text")
+            .join(comparisons, "doc_id")
+            .select("doc_id", shingles("text").alias("shingles"), "tasks")
+            .select("doc_id", "shingles", F.explode("tasks").alias("task"))
+        )
+        return compared.groupBy("task").applyInArrow(_linker(percent), "a long, b long")
+
+    memberships = stored(_memberships(classes), "memberships")
     # One plan at every size: the share of texts that are compared does not shrink with the corpus.
-    comparisons = stored(_comparisons(classes), "comparisons").hint("merge")
-    compared = (
-        docs.select("doc_id", "text")
-        .join(comparisons, "doc_id")
-        .select("doc_id", shingles("text").alias("shingles"), "tasks")
-        .select("doc_id", "shingles", F.explode("tasks").alias("task"))
-    )
-    links = compared.groupBy("task").applyInArrow(_linker(percent), "a long, b long")
-    found = connected_components(links).withColumnRenamed("node", "rep")
+    first = stored(_first_comparisons(memberships), "comparisons").hint("merge")
+    found = connected_components(links(first))
+    last = stored(_last_comparisons(memberships, found), "last-comparisons")
+    if not last.isEmpty():
+        joined = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        found = connected_components(joined.union(links(last)))
+    found = found.withColumnRenamed("node", "rep")
     classes = classes.select(*same, "rep").join(found, "rep", "left")
     classes = classes.select(*same, F.coalesce("component", "rep").alias("component"))
     component = F.coalesce("component", "doc_id")

@@ -4,7 +4,10 @@ import random
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from quarry.llm import near_duplicates
 from quarry.llm.components import connected_components
 from quarry.llm.embedding_duplicates import near_duplicate_vectors
 from quarry.llm.near_duplicates import band_count, keep_one_of_each_class, near_duplicate_classes
@@ -33,7 +36,9 @@ def test_pairs_are_missed_equally_rarely_at_every_similarity():
     assert all((1 - (p / 100) ** 4) ** band_count(p) < 1 / 130_000 for p in range(50, 100))
 
 
-def test_text_classes_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_texts", [1000, 2])
+def test_text_classes_equal_all_pairs(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
     draw = random.Random(4)
     words = [f"w{i}" for i in range(400)]
     texts = {}
@@ -56,6 +61,20 @@ def test_text_classes_equal_all_pairs(spark):
     assert {r[0]: tuple(r[1:]) for r in rows} == {i: (len(sets[i]), lowest[i], lowest[i] == i) for i in texts}
 
 
+def test_comparisons_of_a_group_of_near_copies_grow_with_its_size(spark):
+    def copies(n, apart):
+        classes = spark.range(n).select(F.col("id").alias("rep"), F.lit(50).alias("n_shingles"), F.array(F.lit(7)).alias("bands"))
+        memberships = near_duplicates._memberships(classes)
+        linked = spark.range(apart, n).select(F.col("id").alias("node"), F.lit(apart).alias("component"))
+        first = near_duplicates._first_comparisons(memberships)
+        last = near_duplicates._last_comparisons(memberships, linked)
+        return [frame.agg(F.coalesce(F.sum(F.size("tasks")), F.lit(0))).first()[0] for frame in (first, last)]
+
+    assert copies(50_000, 0) == [50_000 + 2 * 49, 0]
+    first, last = copies(50_000, 10)
+    assert first == 50_000 + 2 * 49 and 50_000 < last <= 50_000 + 10 * 50
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(2, text, 1), (1, text, 2), (1, text, 2), (3, None, 3), (4, "", 4), (None, text, 5), (5, "other words here", 6)]
