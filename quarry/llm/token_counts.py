@@ -1,5 +1,8 @@
 """Token counts under a unigram vocabulary, scoring shared beginnings of words once.
 
+How probable each piece is comes from the corpus itself: its distinct words are counted, and
+expectation-maximisation finds the piece probabilities under which these words are most likely.
+
 The best segmentation of a word is found from left to right, so words with the same beginning
 share its scores. The distinct words of a batch are walked in sorted order, which is a depth-first
 walk of their trie: the scores of the current path lie on a stack, only nodes that the previous
@@ -9,25 +12,32 @@ word did not have are computed, and the count at a word's last node is stored fo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct words remembered by one worker before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+from quarry.llm.tables import stored
+
+#: Distinct words remembered by one task before it starts afresh, and their characters at most;
+#: longer ones are scored each time.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 64
+#: Longer words are cut into runs of this many characters when piece probabilities are estimated.
+LONGEST_RUN = 1000
+#: Distinct words whose segmentations one task sums up.
+WORDS_PER_TASK = 50_000
 WORD_START = "▁"
 #: How much worse than the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
 
 
 def read_vocabulary(model_file: str) -> dict[str, float]:
-    """piece -> log probability.
+    """piece -> log probability to start the estimation from.
 
-    The vocabulary lists its pieces by falling frequency, so a piece's probability is taken as
-    proportional to 1 / place (Zipf's law).
+    The vocabulary lists its pieces by falling frequency, so a piece's probability is first taken
+    as proportional to 1 / place (Zipf's law).
     """
     import sentencepiece
 
@@ -41,6 +51,110 @@ def read_vocabulary(model_file: str) -> dict[str, float]:
     return {piece: -math.log(place) - total for place, piece in enumerate(pieces, 1)}
 
 
+def shared_length(a: str, b: str) -> int:
+    """Characters that both words begin with."""
+    n = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        n += 1
+    return n
+
+
+def expected_uses(runs: Iterable[tuple[str, int]], scores: dict[str, float]) -> tuple[Counter[str], float]:
+    """How often each piece is expected in counted runs of characters, and their log likelihood.
+
+    All segmentations count, each by its probability. Runs are walked in trie order. A node keeps
+    how its probability divides among the pieces that end there; once no further run passes it,
+    the occurrences that reached it are handed back to the nodes where those pieces begin.
+    """
+    uses, likelihood, longest = Counter(), 0.0, max(map(len, scores), default=1)
+    path, reached, pieces, occurrences = "", [0.0], [[]], [0.0]
+
+    def leave(depth: int) -> None:
+        while len(reached) > depth + 1:
+            reached.pop()
+            n = occurrences.pop()
+            for start, piece, share in pieces.pop():
+                occurrences[start] += n * share
+                if piece is not None:
+                    uses[piece] += n * share
+
+    for run, n in sorted(runs):
+        shared = shared_length(path, run)
+        leave(shared)
+        for end in range(shared + 1, len(run) + 1):
+            ways = []
+            for start in range(max(0, end - longest), end):
+                score = scores.get(run[start:end])
+                if score is not None:
+                    ways.append((start, run[start:end], reached[start] + score))
+            if run[end - 1] not in scores:
+                ways.append((end - 1, None, reached[end - 1] - UNKNOWN_PENALTY))
+            top = max(way[2] for way in ways)
+            total = top + math.log(sum(math.exp(way[2] - top) for way in ways))
+            reached.append(total)
+            pieces.append([(start, piece, math.exp(value - total)) for start, piece, value in ways])
+            occurrences.append(0.0)
+        path = run
+        occurrences[-1] += n
+        likelihood += n * reached[-1]
+    leave(0)
+    return uses, likelihood
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``run, n``: the distinct words of a one-column table with their marks, long ones cut."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Counter()
+            for text in batch.column(0):
+                words.update((text.as_py() or "").split())
+            runs = Counter()
+            for word, n in words.items():
+                marked = WORD_START + word
+                for at in range(0, len(marked), LONGEST_RUN):
+                    runs[marked[at : at + LONGEST_RUN]] += n
+            columns = [pa.array(runs.keys(), pa.string()), pa.array(runs.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["run", "n"])
+
+    return texts.mapInArrow(counted, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
+
+
+def improved_scores(words: DataFrame, scores: dict[str, float]) -> tuple[dict[str, float], float]:
+    """One round of expectation-maximisation over ``run, n``.
+
+    Returns better log probabilities, of the pieces that can occur in the words, and the log
+    likelihood of the words under the given ones. Only one number per piece reaches the driver.
+    """
+
+    def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses, likelihood = Counter(), 0.0
+        for batch in batches:
+            found, value = expected_uses(zip(*(column.to_pylist() for column in batch.columns)), scores)
+            uses.update(found)
+            likelihood += value
+        columns = [pa.array([*uses, None], pa.string()), pa.array([*uses.values(), likelihood], pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, ["piece", "uses"])
+
+    sums = words.mapInArrow(expected, "piece string, uses double").groupBy("piece").agg(F.sum("uses"))
+    uses = dict(map(tuple, sums.collect()))
+    likelihood = uses.pop(None, 0.0)
+    total = sum(uses.values())
+    smallest = 1e-300
+    return {piece: math.log(max(n / total, smallest)) for piece, n in uses.items()} or scores, likelihood
+
+
+def estimated_scores(texts: DataFrame, scores: dict[str, float], rounds: int = 4) -> dict[str, float]:
+    """Log probabilities of pieces after some rounds over all words of a one-column table."""
+    words = stored(word_counts(texts), "word-counts")
+    words = stored(words.repartition(1 + words.count() // WORDS_PER_TASK, "run"), "word-counts")
+    for _ in range(rounds):
+        scores, _ = improved_scores(words, scores)
+    return scores
+
+
 class TokenCounts(dict):
     """word -> tokens of its best segmentation."""
 
@@ -60,11 +174,7 @@ class TokenCounts(dict):
         get, longest = self._scores.get, self._longest
         for word in sorted(words):
             marked = WORD_START + word
-            shared = 0
-            for a, b in zip(path, marked):
-                if a != b:
-                    break
-                shared += 1
+            shared = shared_length(path, marked)
             del best[shared + 1 :], tokens[shared + 1 :]
             for end in range(shared + 1, len(marked) + 1):
                 last = marked[end - 1]
@@ -82,32 +192,34 @@ class TokenCounts(dict):
             self[word] = tokens[-1]
 
 
-@lru_cache(maxsize=2)
-def _token_counts(model_file: str) -> TokenCounts:
-    return TokenCounts(read_vocabulary(model_file))
-
-
 def count_tokens(
     docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """``doc_id, n_words, n_tokens`` of every text, cut into words at white space.
 
-    Null and empty texts have no words and no tokens. Rows are kept as they are, repeated ones
-    and null ids included; other columns are ignored.
+    Pieces come from the vocabulary file, their probabilities from all of these texts. Null and
+    empty texts have no words and no tokens. Rows are kept as they are, repeated ones and null ids
+    included; other columns are ignored.
     """
+    text = F.col(text_column).cast("string")
+    scores = estimated_scores(docs.select(text), read_vocabulary(model_file))
 
     @F.arrow_udf("n_words long, n_tokens long")
-    def counted(texts: pa.Array) -> pa.Array:
-        counts = _token_counts(model_file)
-        words = [(text.as_py() or "").split() for text in texts]
-        if len(counts) > REMEMBERED_WORDS:
-            counts.clear()
-        counts.add(set().union(*words).difference(counts))
-        tokens = [sum(map(counts.__getitem__, each)) for each in words]
-        columns = [pa.array([len(each) for each in words], pa.int64()), pa.array(tokens, pa.int64())]
-        return pa.StructArray.from_arrays(columns, ["n_words", "n_tokens"])
-
-    counts = counted(F.col(text_column).cast("string"))
-    return docs.select(F.col(id_column).alias("doc_id"), counts.alias("counts")).select(
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counts = TokenCounts(scores)
+        for texts in batches:
+            words = [(text.as_py() or "").split() for text in texts]
+            if len(counts) > REMEMBERED_WORDS:
+                counts.clear()
+            new = set().union(*words).difference(counts)
+            counts.add(new)
+            tokens = [sum(map(counts.__getitem__, each)) for each in words]
+            for word in new:
+                if len(word) > REMEMBERED_LENGTH:
+                    del counts[word]
+            columns = [pa.array([len(each) for each in words], pa.int64()), pa.array(tokens, pa.int64())]
+            yield pa.StructArray.from_arrays(columns, ["n_words", "n_tokens"])
+
+    return docs.select(F.col(id_column).alias("doc_id"), counted(text).alias("counts")).select(
         "doc_id", "counts.*"
     )

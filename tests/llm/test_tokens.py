@@ -1,8 +1,10 @@
 """Encoding, token counts and packing against the tokenizer libraries and plain searches."""
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -104,9 +106,50 @@ def test_token_counts_equal_a_search_of_every_segmentation(spark):
     counts = token_counts.TokenCounts(scores)
     counts.add(words)
     assert dict(counts) == {word: best("▁" + word)[1] for word in words}
-    rows = token_counts.count_tokens(table(spark, [(1, "the  then\nthe"), (2, None), (3, "")]), PIECES).collect()
-    each = 2 * counts["the"] + counts["then"]
-    assert sorted(map(tuple, rows)) == [(1, 3, each), (2, 0, 0), (3, 0, 0)]
+
+
+def test_tokens_are_counted_under_scores_of_the_texts_themselves(spark):
+    docs = table(spark, [(1, "the  then\nthe"), (2, None), (3, ""), (4, "🎉" * 3000), (4, "🎉" * 3000)])
+    learned = token_counts.estimated_scores(docs.select("text"), token_counts.read_vocabulary(PIECES))
+    counts = token_counts.TokenCounts(learned)
+    counts.add(["the", "then", "🎉" * 3000])
+    rows = sorted(map(tuple, token_counts.count_tokens(docs, PIECES).collect()))
+    long = (4, 1, counts["🎉" * 3000])
+    assert rows == [(1, 3, 2 * counts["the"] + counts["then"]), (2, 0, 0), (3, 0, 0), long, long]
+    assert token_counts.count_tokens(table(spark, []), PIECES).count() == 0
+
+
+def test_expected_uses_equal_a_sum_over_every_segmentation():
+    scores = {p: math.log(v) for p, v in {"a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.15, "aba": 0.05, "bb": 0.2}.items()}
+
+    def segmentations(run):
+        if not run:
+            yield []
+        for n in range(1, len(run) + 1):
+            if run[:n] in scores:
+                yield from ([run[:n], *rest] for rest in segmentations(run[n:]))
+
+    runs, expected, likelihood = [("abab", 3), ("aba", 2), ("abbab", 1), ("b", 4)], Counter(), 0.0
+    for run, n in runs:
+        ways = [(way, math.exp(sum(map(scores.get, way)))) for way in segmentations(run)]
+        total = sum(p for _, p in ways)
+        likelihood += n * math.log(total)
+        for way, p in ways:
+            for piece in way:
+                expected[piece] += n * p / total
+    uses, found = token_counts.expected_uses(runs, scores)
+    assert uses == pytest.approx(expected) and found == pytest.approx(likelihood)
+
+
+def test_every_round_makes_the_words_more_likely(spark):
+    texts = ["the then other there", "statement of statements, stated", "été 🎉a the", None]
+    words = token_counts.word_counts(spark.createDataFrame([(t,) for t in texts], "text string"))
+    scores, likelihoods = token_counts.read_vocabulary(PIECES), []
+    for _ in range(5):
+        scores, likelihood = token_counts.improved_scores(words, scores)
+        likelihoods.append(likelihood)
+        assert sum(map(math.exp, scores.values())) == pytest.approx(1)
+    assert likelihoods == sorted(likelihoods) and likelihoods[-1] > likelihoods[0] + 1
 
 
 def test_documents_that_share_no_sequence_stay_in_several_tasks(spark):
