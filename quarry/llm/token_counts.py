@@ -149,7 +149,9 @@ def improved_scores(words: DataFrame, scores: dict[str, float]) -> tuple[dict[st
 def estimated_scores(texts: DataFrame, scores: dict[str, float], rounds: int = 4) -> dict[str, float]:
     """Log probabilities of pieces after some rounds over all words of a one-column table."""
     words = stored(word_counts(texts), "word-counts")
-    words = stored(words.repartition(1 + words.count() // WORDS_PER_TASK, "run"), "word-counts")
+    # Words with the same beginning meet in one task, so that it is scored once.
+    tasks = 1 + words.count() // WORDS_PER_TASK
+    words = stored(words.repartitionByRange(tasks, "run").sortWithinPartitions("run"), "sorted-words")
     for _ in range(rounds):
         scores, _ = improved_scores(words, scores)
     return scores
