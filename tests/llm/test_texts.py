@@ -165,10 +165,40 @@ def test_secrets_in_both_letter_cases_are_one_entity(spark):
     frame = spark.createDataFrame([(1, f'TOKEN = "{secret.upper()}"'), (2, f'TOKEN = "{secret}"')], "doc_id long, text string")
     upper, lower = (r.text[9:-1] for r in personal_data.pseudonymize(frame, "k").orderBy("doc_id").collect())
     assert upper == lower.upper() and lower == lower.lower() != secret and len(lower) == len(secret)
-    assert personal_data.surrogate_collisions(frame, "k").count() == 0
+    assert personal_data.surrogate_collisions(frame, personal_data.distinct_codes(frame, "k")).count() == 0
 
 
 def test_distinct_numbers_stay_distinct(spark):
     docs = spark.range(2000).selectExpr("id doc_id", "concat('call 555-', lpad(id % 1000, 3, '0'), '-', lpad(id, 4, '0')) text")
-    assert personal_data.surrogate_collisions(docs, "k").count() == 0
+    assert personal_data.surrogate_collisions(docs, personal_data.distinct_codes(docs, "k")).count() == 0
     assert personal_data.pseudonymize(docs, "k").select("text").distinct().count() == 2000
+
+
+def test_names_found_once_are_replaced_without_title_too(spark):
+    # Made-up people.
+    texts = ["Smith came. Mrs. Anna Smith said: Anna's dog, not Smithson's. Bob Smith left.", "Anna Smith"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    named, untitled = (r.text for r in personal_data.pseudonymize(frame, "k").orderBy("doc_id").collect())
+    given, family = named.split("Mrs. ")[1].split()[:2]
+    assert given.endswith("na") and family.endswith("s") and "Smith" not in (given, family)
+    assert named == f"{family} came. Mrs. {given} {family} said: {given}'s dog, not Smithson's. Bob {family} left."
+    assert untitled == texts[1]
+
+
+def test_short_hashes_keep_entities_distinct(spark):
+    # Made-up people and addresses; 150 values share 4,096 hashes.
+    names = [f"Nn{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    rows = [(i, f"Mr. {name}") for i, name in enumerate(names)] + [(100 + i, f"p{i}@a.example") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    codes = personal_data.distinct_codes(docs, "k", digits=3)
+    assert codes.rehashed
+    assert personal_data.surrogate_collisions(docs, codes).count() == 0
+    replaced = docs.select(personal_data.replace_personal_data(docs.text, codes).alias("text"))
+    assert replaced.distinct().count() == 150
+
+
+def test_surrogates_of_an_empty_table_and_odd_rows(spark):
+    docs = spark.createDataFrame([(None, None), (1, ""), (1, ""), (2, "clean " * 200_000)], "doc_id long, text string")
+    assert personal_data.pseudonymize(docs.limit(0), "k").count() == 0
+    key = lambda r: (r.doc_id or 0, r.text or "")
+    assert sorted(personal_data.pseudonymize(docs, "k").collect(), key=key) == sorted(docs.collect(), key=key)
