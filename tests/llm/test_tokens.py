@@ -1,12 +1,15 @@
 """Encoding, token counts and packing against the tokenizer libraries and plain searches."""
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -84,7 +87,8 @@ def test_best_fit_leaves_no_two_bins_that_would_fit_together():
 
 
 def test_token_counts_equal_a_search_of_every_segmentation(spark):
-    scores = token_counts.read_vocabulary(PIECES)
+    texts = [(1, "the  then\nthe"), (2, None), (3, "")]
+    scores = token_counts.estimated_scores(table(spark, texts).select("text"), PIECES)
     unknown = min(scores.values()) - token_counts.UNKNOWN_PENALTY
 
     def best(text):
@@ -104,11 +108,28 @@ def test_token_counts_equal_a_search_of_every_segmentation(spark):
     counts = token_counts.TokenCounts(scores)
     counts.add(words)
     assert dict(counts) == {word: best("▁" + word)[1] for word in words}
-    rows = token_counts.count_tokens(table(spark, [(1, "the  then\nthe"), (2, None), (3, "")]), PIECES).collect()
+    rows = token_counts.count_tokens(table(spark, texts), PIECES).collect()
     each = 2 * counts["the"] + counts["then"]
     assert sorted(map(tuple, rows)) == [(1, 3, each), (2, 0, 0), (3, 0, 0)]
 
 
+def test_piece_scores_are_their_shares_of_all_texts(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    uses = Counter(piece for _, text in TEXTS for piece in model.encode(" ".join((text or "").split())))
+    frame = table(spark).select("text")
+    assert dict(map(tuple, token_counts.piece_uses(frame, PIECES).collect())) == uses
+    scores = token_counts.estimated_scores(frame, PIECES)
+    assert sum(map(math.exp, scores.values())) == pytest.approx(1)
+    long, test = (model.piece_to_id(piece) for piece in ("▁long", "▁test"))
+    assert scores["▁long"] - scores["▁test"] == pytest.approx(math.log((uses[long] + 1) / (uses[test] + 1)))
+
+
+def test_token_counts_of_an_empty_table_and_of_long_words(spark):
+    assert token_counts.count_tokens(table(spark).limit(0), PIECES).count() == 0
+    rows = token_counts.count_tokens(table(spark, [(1, "ab" * 100_000), (1, "ab" * 100_000)]), PIECES).collect()
+    assert rows[0] == rows[1] and rows[0].n_words == 1 and rows[0].n_tokens >= 10_000
+
+
 def test_documents_that_share_no_sequence_stay_in_several_tasks(spark):
     texts = [(i, "word " * 39, None) for i in range(120)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, x int").repartition(12)
