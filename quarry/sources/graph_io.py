@@ -78,7 +78,7 @@ def rank_state_lines(state: DataFrame) -> DataFrame:
 
 
 def write_rank_state(state: DataFrame, folder: str, round_no: int) -> str:
-    """Save one round as text lines under ``<folder>/part<round_no>``; other rounds stay untouched."""
+    """Save one round as gzipped text lines under ``<folder>/part<round_no>``; other rounds stay untouched."""
     path = f"{folder.rstrip('/')}/part{round_no}"
-    rank_state_lines(state).write.mode("overwrite").text(path)
+    rank_state_lines(state).write.mode("overwrite").text(path, compression="gzip")
     return path

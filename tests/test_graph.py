@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,13 @@ def test_run_saves_its_counts_and_releases_its_cache(spark, scratch):
     assert [(r.round_no, r.n_ranked, r.n_converged) for r in counts] == [h[:3] for h in run.history]
 
 
+def test_saved_rounds_are_compressed(spark, scratch):
+    # made-up pages with long names, so that a saved round is mostly names
+    text = "".join(f"{'p' * 500}{i}\t{'p' * 500}{(i + 1) % 50}\n" for i in range(50))
+    run = ranking.rank_lines(lines(spark, text), max_rounds=1, snapshot_folder=scratch)
+    assert sum(f.stat().st_size for f in Path(run.snapshots[0]).glob("part-*")) < len(text) / 4
+
+
 def test_gains_and_base_add_up_to_the_rank(spark):
     graph = ranking.graph_from_lines(lines(spark, HUB))
     final = {r.page: r.rank for r in ranking.rank_graph(graph).state.collect()}
