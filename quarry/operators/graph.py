@@ -99,28 +99,38 @@ def _slots(out_degree: Column) -> Column:
     return F.ceil(out_degree / F.lit(LINKS_PER_SLOT))
 
 
-def spread_edges(adjacency: DataFrame, nodes: DataFrame) -> DataFrame:
+def spread_edges(adjacency: DataFrame, nodes: DataFrame, name: str = "page") -> DataFrame:
     """``src, slot, dst``: the links that lead to ranked pages, dealt over slots of their source.
 
-    ``nodes`` holds ``page, out_degree`` of the ranked pages. ``(src, slot)`` is the key on which
+    ``nodes`` holds ``page, out_degree`` of the ranked pages, one row each; ``name`` is its column that
+    stands for a page in the result, such as a number. ``(src, slot)`` is the key on which
     ranks meet links, so no key holds much more than ``LINKS_PER_SLOT`` links. Links to pages
     without a rank are left out: what they carry is lost anyway.
     """
-    sources = nodes.select("page", _slots(F.col("out_degree")).alias("n_slots"))
-    links = adjacency.join(sources, "page").select(
-        F.col("page").alias("src"), "n_slots", F.posexplode("links").alias("place", "dst")
-    )
-    slot = F.pmod(F.xxhash64("dst", "place"), F.col("n_slots"))
-    ranked = nodes.select(F.col("page").alias("dst"))
-    return links.select("src", slot.alias("slot"), "dst").join(ranked, "dst", "left_semi").select("src", "slot", "dst")
+    sources = nodes.select("page", F.col(name).alias("src"), _slots(F.col("out_degree")).alias("n_slots"))
+    links = adjacency.join(sources, "page").select("src", "n_slots", F.posexplode("links").alias("place", "target"))
+    slot = F.pmod(F.xxhash64("target", "place"), F.col("n_slots"))
+    ranked = nodes.select(F.col("page").alias("target"), F.col(name).alias("dst"))
+    return links.select("src", slot.alias("slot"), "target").join(ranked, "target").select("src", "slot", "dst")
+
+
+def spread_lines(adjacency: DataFrame, nodes: DataFrame, name: str = "page") -> DataFrame:
+    """``src, slot, page, links``: every line of the ranked pages, dealt over the slots of its page.
+
+    ``nodes`` and ``name`` are those of ``spread_edges``.
+    """
+    sources = nodes.select("page", F.col(name).alias("src"), _slots(F.col("out_degree")).alias("n_slots"))
+    numbered = adjacency.select("page", "links", F.monotonically_increasing_id().alias("place"))
+    return numbered.join(sources, "page").select("src", F.pmod("place", "n_slots").alias("slot"), "page", "links")
 
 
 def rank_shares(state: DataFrame) -> DataFrame:
-    """``src, slot, share``: each page's rank split evenly over its links, once per slot of them."""
+    """``src, slot, share, rank``: each page's rank, also split evenly over its links, once per slot of them."""
     return state.select(
         F.col("page").alias("src"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), _slots(F.col("out_degree")) - 1)).alias("slot"),
         (F.col("rank") / F.col("out_degree")).alias("share"),
+        "rank",
     )
 
 

@@ -2,8 +2,9 @@
 
 The loop runs on the driver. A round joins every page's rank with its links, sums what each page
 receives and writes the new ranks as a table in the shared work folder, from which the next round
-starts; so a lost executor costs at most one round, and Spark chooses each join by the real size of
-the ranks. A one-row summary observed during that write returns to the driver for the stopping rule.
+starts; so a lost executor costs at most one round. Pages are numbered once, so that rounds move
+numbers instead of page names. A one-row summary observed during the write returns to the driver for
+the stopping rule.
 
 A saved round has one text line for every input line that has links, with the page's rank put in.
 """
@@ -102,15 +103,17 @@ def count_pages(lines: DataFrame) -> int:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int):
+def _round_settings(spark: SparkSession, partitions: int):
     """Plan shuffles with ``partitions`` partitions inside the block, then restore the setting."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _summary_columns(tol: float) -> list:
@@ -128,6 +131,12 @@ def _written(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _named(state: DataFrame, names: DataFrame) -> DataFrame:
+    """``state`` with the page names of ``names(number, name)`` in place of page numbers."""
+    others = [c for c in state.columns if c != "page"]
+    return state.join(names, F.col("page") == F.col("number")).select(F.col("name").alias("page"), *others)
+
+
 def iterate_ranks(
     graph: Graph,
     state: DataFrame,
@@ -146,20 +155,26 @@ def iterate_ranks(
     ``page TAB rank TAB link...`` lines in ``part<round>``, and the counts of all rounds as a table
     in ``history/first_round=<round>``. A round is saved while the next one runs.
 
-    Lines and links are cached for the run and released at its end. The starting ranks stay on disk,
+    Links, and lines if rounds are saved, are cached for the run where the ranks meet them, and
+    released at its end. The numbered pages stay on disk,
     since lost cache blocks are rebuilt from them; later rounds are removed once superseded.
     """
     spark = state.sparkSession
     folder = work_folder(spark, "rank-rounds")
-    first = _written(state.select("page", "out_degree", "rank"), f"{folder}/round{start_round}")
-    n_links = first.agg(F.sum("out_degree")).first()[0] or 0
+    numbered = state.select(F.monotonically_increasing_id().alias("number"), "page", "out_degree", "rank")
+    pages = _written(numbered, f"{folder}/round{start_round}")
+    n_links = pages.agg(F.sum("out_degree")).first()[0] or 0
     partitions = max(spark.sparkContext.defaultParallelism, -(-n_links // LINKS_PER_PARTITION))
-    run = RankingRun(state=first)
-    current, superseded, saving = first, None, None
-    with _shuffle_partitions(spark, partitions), ThreadPoolExecutor(1) as saver:
-        adjacency = graph.adjacency.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
-        edges = ops.spread_edges(adjacency, first).repartition(partitions, "src", "slot")
+    run = RankingRun(state=state)
+    current = pages.select(F.col("number").alias("page"), "out_degree", "rank")
+    names = pages.select("number", F.col("page").alias("name"))
+    superseded, saving = None, None
+    with _round_settings(spark, partitions), ThreadPoolExecutor(1) as saver:
+        edges = ops.spread_edges(graph.adjacency, pages, "number").repartition(partitions, "src", "slot")
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+        lines = ops.spread_lines(graph.adjacency, pages, "number").repartition(partitions, "src", "slot")
+        if snapshot_folder is not None:
+            lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for round_no in range(start_round + 1, start_round + max_rounds + 1):
                 observation = Observation(f"round{round_no}")
@@ -176,7 +191,7 @@ def iterate_ranks(
                 run.history.append((round_no, n_ranked, n_converged, s["rank_sum"], s["max_change"]))
                 log.info("round %d: %d of %d ranked pages settled", round_no, n_converged, n_ranked)
                 if snapshot_folder is not None:
-                    saved = adjacency.join(current, "page").select("page", "rank", "links")
+                    saved = lines.join(ops.rank_shares(current), ["src", "slot"]).select("page", "rank", "links")
                     saving = saver.submit(write_rank_state, saved, snapshot_folder, round_no)
                 if n_converged >= (n_ranked if min_converged is None else min_converged):
                     break
@@ -184,11 +199,11 @@ def iterate_ranks(
                 run.snapshots.append(saving.result())
         finally:
             edges.unpersist()
-            adjacency.unpersist()
+            lines.unpersist()
     if snapshot_folder is not None:
         counts = f"{snapshot_folder.rstrip('/')}/history/first_round={start_round + 1}"
         run.history_frame(spark).coalesce(1).write.mode("overwrite").parquet(counts)
-    run.state = current.withColumn("round_no", F.lit(run.last_round).cast("int"))
+    run.state = _named(current, names).withColumn("round_no", F.lit(run.last_round).cast("int"))
     return run
 
 

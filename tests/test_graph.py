@@ -145,6 +145,24 @@ def test_saved_rounds_are_compressed(spark, scratch):
     assert sum(f.stat().st_size for f in Path(run.snapshots[0]).glob("part-*")) < len(text) / 4
 
 
+def rounds_written(monkeypatch) -> list:
+    """The tables that rounds write from now on, the starting one first."""
+    written, write = [], ranking._written
+
+    def noting(frame, path):
+        written.append((frame, frame._jdf.queryExecution().executedPlan().toString()))
+        return write(frame, path)
+
+    monkeypatch.setattr(ranking, "_written", noting)
+    return written
+
+
+def test_rounds_move_numbers_instead_of_page_names(spark, monkeypatch):
+    written = rounds_written(monkeypatch)
+    ranking.rank_lines(lines(spark, HUB), max_rounds=2)
+    assert [dict(frame.dtypes)["page"] for frame, _plan in written] == ["string", "bigint", "bigint"]
+
+
 def test_gains_and_base_add_up_to_the_rank(spark):
     graph = ranking.graph_from_lines(lines(spark, HUB))
     final = {r.page: r.rank for r in ranking.rank_graph(graph).state.collect()}
