@@ -104,8 +104,11 @@ def count_pages(lines: DataFrame) -> int:
 
 @contextmanager
 def _round_settings(spark: SparkSession, partitions: int):
-    """Plan shuffles with ``partitions`` partitions inside the block, then restore the setting."""
-    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    """Plan shuffles with ``partitions`` partitions and no broadcasts inside the block, then restore both.
+
+    A broadcast passes through the driver, which would take in the ranks again in every round.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():

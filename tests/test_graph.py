@@ -163,6 +163,14 @@ def test_rounds_move_numbers_instead_of_page_names(spark, monkeypatch):
     assert [dict(frame.dtypes)["page"] for frame, _plan in written] == ["string", "bigint", "bigint"]
 
 
+def test_rounds_broadcast_nothing(spark, monkeypatch):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    written = rounds_written(monkeypatch)
+    ranking.rank_lines(lines(spark, HUB), max_rounds=3)
+    assert not any("Broadcast" in plan for _frame, plan in written[1:])
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
 def test_gains_and_base_add_up_to_the_rank(spark):
     graph = ranking.graph_from_lines(lines(spark, HUB))
     final = {r.page: r.rank for r in ranking.rank_graph(graph).state.collect()}
