@@ -174,10 +174,10 @@ def iterate_ranks(
     superseded, saving = None, None
     with _round_settings(spark, partitions), ThreadPoolExecutor(1) as saver:
         edges = ops.spread_edges(graph.adjacency, pages, "number").repartition(partitions, "src", "slot")
-        edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+        edges = edges.sortWithinPartitions("src", "slot").persist(StorageLevel.MEMORY_AND_DISK)
         lines = ops.spread_lines(graph.adjacency, pages, "number").repartition(partitions, "src", "slot")
         if snapshot_folder is not None:
-            lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+            lines = lines.sortWithinPartitions("src", "slot").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for round_no in range(start_round + 1, start_round + max_rounds + 1):
                 observation = Observation(f"round{round_no}")

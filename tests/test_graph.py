@@ -171,6 +171,13 @@ def test_rounds_broadcast_nothing(spark, monkeypatch):
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
 
 
+def test_rounds_find_links_in_order(spark, monkeypatch):
+    written = rounds_written(monkeypatch)
+    ranking.rank_lines(lines(spark, HUB), max_rounds=2)
+    # of all that the plan names before the links, only the ranks and what they received are sorted
+    assert written[-1][1].split("InMemoryRelation")[0].count("Sort [") == 2
+
+
 def test_gains_and_base_add_up_to_the_rank(spark):
     graph = ranking.graph_from_lines(lines(spark, HUB))
     final = {r.page: r.rank for r in ranking.rank_graph(graph).state.collect()}
