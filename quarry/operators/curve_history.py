@@ -117,29 +117,47 @@ def load_shift_days(repaired: DataFrame, min_days: int = 4) -> DataFrame:
     return tied.withColumn("first", first).where("first = 1").drop("best", "first")
 
 
-def copied_curves(repaired: DataFrame, limit: float = 0.05, parts: int = 4) -> DataFrame:
+def _swing() -> Column:
+    """The square root of the summed squared differences between the readings and their mean.
+
+    Differences are taken from the first reading: it is no farther from the mean than the swing, so
+    hardly a digit is lost, and the mean is not worked out again for every reading.
+    """
+    first = F.get("readings", 0)
+    off = F.aggregate("readings", F.lit(0.0), lambda total, x: total + (x - first))
+    squares = F.aggregate("readings", F.lit(0.0), lambda total, x: total + (x - first) * (x - first))
+    return F.sqrt(F.greatest(squares - off * off / cf.SLOTS, F.lit(0.0)))
+
+
+def _part_sums(parts: int) -> list[Column]:
+    """Sums over equal parts of the day, so scaled that two curves are no farther apart in them than in their readings."""
+    size = cf.SLOTS // parts
+    return [
+        F.aggregate(F.slice("readings", i * size + 1, size), F.lit(0.0), lambda t, x: t + x) / math.sqrt(size)
+        for i in range(parts)
+    ]
+
+
+def copied_curves(repaired: DataFrame, limit: float = 0.05, parts: int = 4, fine_parts: int = 16) -> DataFrame:
     """``data_date, meter_id, other_meter_id, distance``: meters with nearly the same curve on a day.
 
     The distance of two curves is that of their readings, divided by the larger swing (how far a
     curve's readings are from their mean). All pairs at most ``limit`` apart are found, and no curve
     is compared with all others: such curves have nearly the same swing and nearly the same sums
     over each of ``parts`` equal parts of the day. So curves of one range of swings are dealt into
-    cells by these sums, and the one with the larger swing looks into every cell within reach.
+    cells by these sums, and the one with the larger swing looks into every cell within reach. Of the
+    curves it meets there, it is compared reading by reading only with those that are also within
+    reach in their sums over ``fine_parts`` parts, which few others are.
     Curves with equal readings throughout are left out.
     """
-    size = cf.SLOTS // parts
-    mean = cf.series_sum("readings") / cf.SLOTS
-    squares = F.aggregate("readings", F.lit(0.0), lambda total, x: total + (x - F.col("mean")) ** 2)
     top = F.greatest(F.abs(F.array_max("readings")), F.abs(F.array_min("readings")))
-    curves = complete_phase_a(repaired).select("data_date", "meter_id", "mp_id", "readings", mean.alias("mean"))
-    curves = curves.select("data_date", "meter_id", "mp_id", "readings", F.sqrt(squares).alias("swing"), top.alias("top"))
+    curves = complete_phase_a(repaired).select("data_date", "meter_id", "mp_id", "readings", _swing().alias("swing"), top.alias("top"))
     curves = curves.where(F.col("swing") > ROUNDING * F.col("top") * math.sqrt(cf.SLOTS))
     # Two curves in reach differ by at most ``limit`` in swing: their levels are equal or neighbours.
     step = -math.log1p(-limit) * (1 + ROUNDING)
     level = F.floor(F.ln("swing") / step)
-    # Sums over a part, so scaled that no two curves differ more in one than in their distance.
-    sums = [F.aggregate(F.slice("readings", i * size + 1, size), F.lit(0.0), lambda t, x: t + x) / math.sqrt(size) for i in range(parts)]
-    placed = curves.withColumns({"level": level, "sums": F.array(*sums)})
+    fine = [f"fine{i}" for i in range(fine_parts)]
+    placed = curves.withColumns({"level": level, "sums": F.array(*_part_sums(parts)), **dict(zip(fine, _part_sums(fine_parts)))})
 
     def cell(value: Column, of_level: Column) -> Column:
         # Four reaches wide, so that a curve looks into 1.5 cells of a part on average.
@@ -147,7 +165,7 @@ def copied_curves(repaired: DataFrame, limit: float = 0.05, parts: int = 4) -> D
 
     home = placed.select(
         "data_date", F.explode(F.array("level", F.col("level") + 1)).alias("level"), "sums",
-        *(F.col(c).alias(f"other_{c}") for c in ("meter_id", "swing", "readings")),
+        *(F.col(c).alias(f"other_{c}") for c in ("meter_id", "swing", "readings", *fine)),
     )
     home = home.select("*", *(cell(F.col("sums")[i], F.col("level")).alias(f"cell{i}") for i in range(parts))).drop("sums")
     looking = placed.drop("mp_id", "top")
@@ -160,10 +178,13 @@ def copied_curves(repaired: DataFrame, limit: float = 0.05, parts: int = 4) -> D
     )
     met = looking.drop("sums").join(home, ["data_date", "level", *(f"cell{i}" for i in range(parts))])
     met = met.where((F.col("swing") >= F.col("other_swing")) & (F.col("meter_id") != F.col("other_meter_id")))
-    near = met.select(
+    apart_in_sums = sum(((F.col(c) - F.col(f"other_{c}")) * (F.col(c) - F.col(f"other_{c}")) for c in fine), F.lit(0.0))
+    near = met.where(apart_in_sums <= reach * reach).select(
         "data_date",
         F.least("meter_id", "other_meter_id").alias("meter_id"),
         F.greatest("meter_id", "other_meter_id").alias("other_meter_id"),
         (F.sqrt(apart) / F.col("swing")).alias("distance"),
-    ).where(F.col("distance") <= limit)
-    return near.groupBy("data_date", "meter_id", "other_meter_id").agg(F.min("distance").alias("distance"))
+    )
+    # The limit is applied after grouping, so that the join itself compares sums only.
+    pairs = near.groupBy("data_date", "meter_id", "other_meter_id").agg(F.min("distance").alias("distance"))
+    return pairs.where(F.col("distance") <= limit)

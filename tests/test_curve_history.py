@@ -76,3 +76,11 @@ def test_copied_curves_match_a_comparison_of_all_pairs(spark):
             want[m, n] = np.linalg.norm(x - y) / swing
     assert got.keys() == want.keys() and len(want) > 300
     assert all(abs(got[pair] - want[pair]) < 1e-9 for pair in want)
+
+
+def test_curves_of_one_cell_are_compared_by_their_sums_first(spark):
+    random = np.random.default_rng(3)
+    given = ops.repair_curves(curves(spark, [(1, DAY, f"m{i}", random.normal(0, 1, 96)) for i in range(4)]))
+    plan = ops.copied_curves(given)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("lambda" in line for line in joins)
