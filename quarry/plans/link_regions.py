@@ -1,6 +1,7 @@
 """Which pages of a link graph reach each other, and how the rest hangs on the largest such group.
 
-Pages that can reach each other by links form a group. The loops run on the driver; every round is a
+Pages that can reach each other by links form a group. Pages are numbered first, so that rounds move
+numbers instead of page names. The loops run on the driver; every round is a
 few joins and aggregations of narrow rows whose result is written to the shared work folder, so a
 lost executor costs one round and no page or link passes through the driver. The number of rounds
 follows the longest way through the graph, not its size.
@@ -94,6 +95,13 @@ def mutual_groups(edges: DataFrame, store: _Store) -> DataFrame:
     return found if found is not None else edges.select(F.col("src").alias("node"), F.col("dst").alias("root"))
 
 
+def _numbered_edges(lines: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``src, dst``: the distinct links between different pages, by the numbers of ``numbers(page, node)``."""
+    links = parse_adjacency_lines(lines).select("page", F.explode("links").alias("target")).where("page <> target")
+    from_pages = links.join(numbers.withColumnRenamed("node", "src"), "page").select("src", "target")
+    return from_pages.join(numbers.toDF("target", "dst"), "target").select("src", "dst").distinct()
+
+
 def link_regions(lines: DataFrame) -> DataFrame:
     """``page, group_page, n_pages, region`` of every page and link target of adjacency lines.
 
@@ -102,12 +110,12 @@ def link_regions(lines: DataFrame) -> DataFrame:
     from it, and ``other`` pages are neither. Repeated links and links to oneself change nothing.
     """
     store = _Store(lines.sparkSession)
-    links = parse_adjacency_lines(lines).select(F.col("page").alias("src"), F.explode("links").alias("dst"))
-    edges = store(links.where("src <> dst").distinct())
+    numbers = store(page_set(lines).where("page is not null").select("page", F.monotonically_increasing_id().alias("node")))
+    edges = store(_numbered_edges(lines, numbers))
     groups = mutual_groups(edges, store)
-    named = page_set(lines).select(F.col("page").alias("node")).join(groups, "node", "left")
-    named = store(named.select("node", F.coalesce("root", "node").alias("root")))
-    sizes = named.groupBy("root").agg(F.min("node").alias("group_page"), F.count("*").alias("n_pages"))
+    named = numbers.join(groups, "node", "left")
+    named = store(named.select("node", "page", F.coalesce("root", "node").alias("root")))
+    sizes = named.groupBy("root").agg(F.min("page").alias("group_page"), F.count("*").alias("n_pages"))
     sizes = store(sizes)
     core = sizes.orderBy(F.col("n_pages").desc(), "group_page").limit(1)
     pages = store(named.join(sizes, "root"))
@@ -118,7 +126,7 @@ def link_regions(lines: DataFrame) -> DataFrame:
         F.when(F.col("out") & F.col("in"), "core").when(F.col("in"), "in").when(F.col("out"), "out").otherwise("other")
     )
     return pages.join(reached, "node", "left").join(reaching, "node", "left").select(
-        F.col("node").alias("page"), "group_page", "n_pages", region.alias("region")
+        "page", "group_page", "n_pages", region.alias("region")
     )
 
 

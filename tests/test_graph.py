@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as ops
-from quarry.plans.link_regions import link_regions
+from quarry.plans import link_regions as regions
 from quarry.plans import ranking
+from quarry.plans.link_regions import link_regions
 from quarry.sources.graph_io import read_adjacency, read_rank_state
 
 FOUR_PAGES = "A\tB\tC\nB\tC\nC\tA\tD\nD\tA\tB\tC\n"
@@ -235,3 +236,17 @@ def test_ranking_reads_link_files_from_a_folder(spark, scratch):
     ranks = ranking.rank_link_files(spark, f"{scratch}/links", f"{scratch}/ranks")
     expected = ranking.rank_lines(lines(spark, FOUR_PAGES)).ranks
     assert {r.page: pytest.approx(r.rank) for r in ranks.collect()} == {r.page: r.rank for r in expected.collect()}
+
+
+def test_rounds_of_link_regions_move_numbers_instead_of_page_names(spark, monkeypatch):
+    seen = []
+
+    def noting(edges, marks, store):
+        seen.extend([dict(edges.dtypes)["src"], dict(marks.dtypes)["node"]])
+        return spread(edges, marks, store)
+
+    spread = regions._spread
+    monkeypatch.setattr(regions, "_spread", noting)
+    got = {r.page: (r.group_page, r.n_pages, r.region) for r in link_regions(lines(spark, "B\tC\nC\tB\tD\nA\tB\n")).collect()}
+    assert got == {"A": ("A", 1, "in"), "B": ("B", 2, "core"), "C": ("B", 2, "core"), "D": ("D", 1, "out")}
+    assert set(seen) == {"bigint"}
