@@ -155,3 +155,21 @@ def rank_step(state: DataFrame, edges: DataFrame, n_pages: int, damping: float =
         (F.lit(base) + F.lit(damping) * F.coalesce(F.col("mass"), F.lit(0.0)) / F.col("out_degree")).alias("rank"),
         F.col("rank").alias("previous"),
     )
+
+
+def rank_change_step(state: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """The round of ``rank_step``, in which only pages whose rank moved in the last round send anything.
+
+    ``state`` also holds ``move``, by how much. Received mass is a sum over links, so a page's rank
+    moves by what its linking pages' moves add to it; here ``mass`` is that addition.
+    """
+    moves = state.where(F.col("move") != 0).select("page", "out_degree", F.col("move").alias("rank"))
+    mass = incoming_mass(edges, rank_shares(moves))
+    added = F.coalesce(F.col("mass"), F.lit(0.0))
+    return state.select("page", "out_degree", "rank").join(mass, "page", "left").select(
+        "page",
+        "out_degree",
+        added.alias("mass"),
+        (F.col("rank") + F.lit(damping) * added / F.col("out_degree")).alias("rank"),
+        F.col("rank").alias("previous"),
+    )

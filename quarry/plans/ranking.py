@@ -3,7 +3,8 @@
 The loop runs on the driver. A round joins every page's rank with its links, sums what each page
 receives and writes the new ranks as a table in the shared work folder, from which the next round
 starts; so a lost executor costs at most one round. Pages are numbered once, so that rounds move
-numbers instead of page names. A one-row summary observed during the write returns to the driver for
+numbers instead of page names. Once most pages have settled, only those whose rank still moves send
+anything along their links. A one-row summary observed during the write returns to the driver for
 the stopping rule.
 
 A saved round has one text line for every input line that has links, with the page's rank put in.
@@ -169,9 +170,9 @@ def iterate_ranks(
     n_links = pages.agg(F.sum("out_degree")).first()[0] or 0
     partitions = max(spark.sparkContext.defaultParallelism, -(-n_links // LINKS_PER_PARTITION))
     run = RankingRun(state=state)
-    current = pages.select(F.col("number").alias("page"), "out_degree", "rank")
+    current = pages.select(F.col("number").alias("page"), "out_degree", F.lit(0.0).alias("move"), "rank")
     names = pages.select("number", F.col("page").alias("name"))
-    superseded, saving = None, None
+    superseded, saving, settled = None, None, False
     with _round_settings(spark, partitions), ThreadPoolExecutor(1) as saver:
         edges = ops.spread_edges(graph.adjacency, pages, "number").repartition(partitions, "src", "slot")
         edges = edges.sortWithinPartitions("src", "slot").persist(StorageLevel.MEMORY_AND_DISK)
@@ -181,9 +182,15 @@ def iterate_ranks(
         try:
             for round_no in range(start_round + 1, start_round + max_rounds + 1):
                 observation = Observation(f"round{round_no}")
-                step = ops.rank_step(current, edges, graph.n_pages, damping).observe(observation, *_summary_columns(tol))
+                if settled:
+                    step = ops.rank_change_step(current, edges, damping)
+                else:
+                    step = ops.rank_step(current, edges, graph.n_pages, damping)
+                step = step.observe(observation, *_summary_columns(tol))
                 path = f"{folder}/round{round_no}"
-                current = _written(step.select("page", "out_degree", "previous", "rank"), path)
+                # Of pages at rest the move is zero, which takes less room than their previous rank.
+                move = (F.col("rank") - F.col("previous")).alias("move")
+                current = _written(step.select("page", "out_degree", move, "rank"), path)
                 if saving:
                     run.snapshots.append(saving.result())
                 if superseded:
@@ -191,6 +198,8 @@ def iterate_ranks(
                 superseded = path
                 s = observation.get
                 n_ranked, n_converged = s["n_ranked"], s["n_converged"]
+                # Earlier, ranks move by far more than their size, and adding up moves would round them.
+                settled = settled or 2 * n_converged > n_ranked
                 run.history.append((round_no, n_ranked, n_converged, s["rank_sum"], s["max_change"]))
                 log.info("round %d: %d of %d ranked pages settled", round_no, n_converged, n_ranked)
                 if snapshot_folder is not None:
@@ -206,7 +215,8 @@ def iterate_ranks(
     if snapshot_folder is not None:
         counts = f"{snapshot_folder.rstrip('/')}/history/first_round={start_round + 1}"
         run.history_frame(spark).coalesce(1).write.mode("overwrite").parquet(counts)
-    run.state = _named(current, names).withColumn("round_no", F.lit(run.last_round).cast("int"))
+    last = current.select("page", "out_degree", (F.col("rank") - F.col("move")).alias("previous"), "rank")
+    run.state = _named(last, names).withColumn("round_no", F.lit(run.last_round).cast("int"))
     return run
 
 

@@ -179,6 +179,25 @@ def test_rounds_find_links_in_order(spark, monkeypatch):
     assert written[-1][1].split("InMemoryRelation")[0].count("Sort [") == 2
 
 
+def test_pages_that_stopped_moving_send_nothing(spark, monkeypatch):
+    senders, receive = [], ops.incoming_mass
+
+    def noting(edges, shares):
+        senders.append(shares.count())
+        return receive(edges, shares)
+
+    monkeypatch.setattr(ops, "incoming_mass", noting)
+    # A and B keep passing rank to each other; nothing links to the others, so they stop after one round
+    links = {"A": "B", "B": "A"} | {f"p{i}": "A" for i in range(8)}
+    run = ranking.rank_lines(lines(spark, "".join(f"{page}\t{link}\n" for page, link in links.items())), max_rounds=6)
+    assert senders[0] == 10 and senders[-1] == 2
+    expected = dict.fromkeys(links, 1.0)
+    for _ in run.history:
+        sent = {page: sum(expected[p] for p, link in links.items() if link == page) for page in links}
+        expected = {page: 0.15 / 10 + 0.85 * mass for page, mass in sent.items()}
+    assert {r.page: r.rank for r in run.state.collect()} == pytest.approx(expected, rel=1e-12)
+
+
 def test_gains_and_base_add_up_to_the_rank(spark):
     graph = ranking.graph_from_lines(lines(spark, HUB))
     final = {r.page: r.rank for r in ranking.rank_graph(graph).state.collect()}
