@@ -51,6 +51,20 @@ def test_a_token_is_given_out_before_its_text_ends():
     assert next(tokens) == b" statement"
 
 
+def test_long_pieces_equal_the_library(library):
+    encoder, draw = byte_bpe.byte_bpe(RANKS), random.Random(3)
+    for letters in ("ab", "etaoinshr", "=-*", "aé日") * 100:
+        text = "".join(draw.choice(letters) for _ in range(draw.randint(30, 300)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode_ordinary(text)
+
+
+def test_new_words_need_few_new_states():
+    transducer, draw = byte_bpe.Transducer(byte_bpe.read_ranks(RANKS)), random.Random(4)
+    words = {"".join(draw.choices("abcde", k=12)).encode() for _ in range(2000)}
+    assert all(b"".join(transducer.tokens(word)) == word for word in words)
+    assert len(transducer._states) < len(words) / 2
+
+
 def test_encode_texts_keeps_every_row(spark, library):
     rows = byte_bpe.encode_texts(table(spark), RANKS).collect()
     expected = [(i, library.encode_ordinary(t or "")) for i, t in TEXTS]
