@@ -8,12 +8,13 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from quarry.llm import byte_bpe, packing, token_counts
+from quarry.llm import byte_bpe, packing, token_counts, word_tokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, WORDS, PIECES = (
@@ -93,6 +94,36 @@ def test_packed_pieces_equal_the_tokenizer_and_fill_sequences(spark):
     assert packing.pack_documents(table(spark, []), WORDS).count() == 0
 
 
+def test_word_ids_equal_the_library_for_any_cut_of_a_batch(monkeypatch):
+    tokenizer, draw = Tokenizer.from_file(WORDS), random.Random(5)
+    letters = "abT 's,.-1²éß日🎉Σσİ\u0301\n\t\x0b\x1c\x85\xa0\u2028"
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 60))) for _ in range(2000)] + [None, "", "x" * 500]
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    monkeypatch.setattr(word_tokenizer, "REMEMBERED_PIECES", 50)
+    for size in (1, 300, 1 << 25):
+        monkeypatch.setattr(word_tokenizer, "TEXT_BYTES", size)
+        found = word_tokenizer.PieceIds(WORDS).of_texts(pa.array(["before", *texts])[1:])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    assert list(word_tokenizer.PieceIds(WORDS).of_texts(pa.array([], pa.string()))) == []
+
+
+def test_a_piece_is_encoded_once_however_many_words_hold_it():
+    class Counted:
+        def __init__(self, model):
+            self.model, self.calls = model, Counter()
+
+        def tokenize(self, piece):
+            self.calls[piece] += 1
+            return self.model.tokenize(piece)
+
+    known = word_tokenizer.PieceIds(WORDS)
+    known._model = Counted(known._model)
+    numbers = " ".join(map(str, range(210_000)))
+    first, second = known.of_texts(pa.array([numbers, numbers]))
+    assert first == second and len(first) == 4 * len(numbers.replace(" ", ""))
+    assert known._model.calls == dict.fromkeys("0123456789", 1)
+
+
 def test_best_fit_leaves_no_two_bins_that_would_fit_together():
     lengths = np.random.default_rng(0).integers(1, 101, 3000)
     filled = np.bincount(packing.best_fit(lengths, 100), lengths)
