@@ -62,8 +62,14 @@ def _run(updates: DataFrame, checkpoint: str, output: str) -> None:
 
 
 def latest_values(spark: SparkSession, output: str, keys: list[str], value: str) -> DataFrame:
-    """The newest value of every key in a changelog folder (``max_by`` over the epoch)."""
+    """The newest value of every key in a changelog folder (``max_by`` over the epoch).
+
+    An epoch holds every key once, so a changelog of a single epoch is returned as it is.
+    """
     log = spark.read.parquet(output)
+    oldest, newest = log.agg(F.min("epoch"), F.max("epoch")).first()
+    if oldest == newest:
+        return log.select(*keys, value)
     return log.groupBy(*keys).agg(F.max_by(value, "epoch").alias(value))
 
 
