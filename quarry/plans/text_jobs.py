term_frequency: short documents are shuffled as text, not word by word

Symptom: Counting words per document shuffled three times as much as it read, and the map side held a group for every word of every document.
Evidence: Over 58 MB of corpus files 160 of 176 MB shuffled were one row for each word and document; counting before the shuffle had removed only few of them, as most documents are short. The text itself is about half as large.
Fix: Documents of up to 100,000 characters are brought together as text and counted there. Longer ones, also those that pool many files, are counted before the shuffle as before, so no task gets a whole one. A bitmap of at most 1 MiB tells them apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 809 -> 776 s, shuffle 1.94 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.61 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 839 -> 270 MB; at 6 GB of input CPU 4722 -> 3012 s, shuffle 9.61 -> 6.16 GB, spill 5.82 -> 0.00 GB, read 3.48 -> 9.68 GB, longest task 110 -> 36 s, peak JVM execution memory of a task 1411 -> 506 MB; with hot keys, at 1 GB of input CPU 781 -> 732 s, shuffle 1.94 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.61 GB, longest task 42 -> 19 s, peak JVM execution memory of a task 839 -> 270 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
 from quarry.session import work_folder
-from quarry.sources.corpus import read_doc_files
+from quarry.sources.corpus import CORPUS_COLUMNS, read_doc_files, with_possible_match
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.text_io import write_key_value, write_lines_sorted
 
@@ -29,6 +29,11 @@ DEFAULT_QUERY_WORDS = ("pe", "Pe", "теворажи", "火鳥雲川", "Tor", ""
 DEFAULT_QUERY_TEXTS = ("pe Tor", "Tor pe", "manan", "pe, pe manan Tor.", " ", "pe no-such-word")
 CHUNK_SIZE = 1000
 
+# Characters from which a document is counted before it is shuffled: longer texts repeat most of their words.
+LONG_DOCUMENT = 100_000
+# Bits of the bitmap that tells apart short documents: 1 MiB.
+LONG_DOCUMENT_BITS = 1 << 23
+
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus of a table folder, one row per distinct path."""
@@ -79,6 +84,25 @@ def index_term_frequency(files: DataFrame) -> DataFrame:
     return ops.term_frequency(ops.index_tokens(files))
 
 
+def whole_term_frequency(files: DataFrame, long_document: int = LONG_DOCUMENT) -> DataFrame:
+    """``word, doc, tf`` as ``index_term_frequency`` gives it, for jobs that keep every word.
+
+    The text of a short document takes less room than a row for each of its words, so short documents
+    are brought together as text and counted there. Long documents, also those that pool many files,
+    are counted where they are read, so no task receives the whole of one. The bitmap may take a
+    short document for a long one, but always does so for all of its files.
+    """
+    length = files.groupBy("file_name").agg(F.sum(F.length("body")).alias("length"))
+    marked = with_possible_match(
+        files, length.where(F.col("length") > long_document), "file_name", LONG_DOCUMENT_BITS
+    )
+    short = marked.where(~F.col("possible_match")).select(*CORPUS_COLUMNS)
+    long = marked.where(F.col("possible_match")).select(*CORPUS_COLUMNS)
+    # Text grows when it is cut into words, so it is spread over more tasks than its size asks for.
+    n_tasks = 2 * int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index_term_frequency(short.repartition(n_tasks, "file_name")).unionByName(index_term_frequency(long))
+
+
 def inverted_index(files: DataFrame) -> DataFrame:
     """``word, postings`` with postings most frequent first."""
     return ops.collect_postings(index_term_frequency(files))
@@ -111,7 +135,7 @@ def index_tokens_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_frequency_from(spark: SparkSession, folder: str) -> DataFrame:
-    return index_term_frequency(corpus(spark, folder))
+    return whole_term_frequency(corpus(spark, folder))
 
 
 def document_frequency_from(spark: SparkSession, folder: str) -> DataFrame:

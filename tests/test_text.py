@@ -80,6 +80,18 @@ def test_non_ascii_punctuation_stays(spark):
     assert words == ["«bonjour»", "你好，world"]
 
 
+def test_short_documents_are_counted_after_one_shuffle_of_their_text(spark):
+    rows = [(f"/{i}", f"d{i % 9}", "the cat, the hat\n\n") for i in range(40)]
+    rows += [("/n1", None, "cat"), ("/n2", None, "cat hat"), ("/u", "d1", None), ("/e", "e", ""), ("/t", "d2", "the " * 50)]
+    files = spark.createDataFrame(rows, "path string, file_name string, body string")
+    expected = sorted(map(tuple, text_jobs.index_term_frequency(files).collect()), key=str)
+    for long_document in (0, 100, 10**6):  # every document is long, some are, none is
+        counts = text_jobs.whole_term_frequency(files, long_document)
+        assert sorted(map(tuple, counts.collect()), key=str) == expected
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(word") == 1  # words are shuffled for long documents only
+
+
 def test_postings_ordered_by_tf_then_byte_order(spark):
     files = {"b": "w w", "a": "w w", "Z": "w", "é": "w w w"}
     index = dict(text_jobs.inverted_index(corpus(spark, files)).collect())
