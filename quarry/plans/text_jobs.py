inverted_index_job: short documents are shuffled as text before counting

Symptom: Building the index shuffled almost seven times as much as it read.
Evidence: Over 58 MB of corpus files it shuffled 396 MB, 160 MB of it for counting words per document, one row for each word and document.
Fix: The index uses the counts that term_frequency returns, which bring short documents together as text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1269 -> 1438 s, shuffle 3.67 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.61 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 839 -> 270 MB; at 6 GB of input CPU 6413 -> 4759 s, shuffle 18.08 -> 14.25 GB, spill 5.97 -> 0.00 GB, read 3.48 -> 9.68 GB, longest task 118 -> 32 s, peak JVM execution memory of a task 1378 -> 506 MB; with hot keys, at 1 GB of input CPU 1289 -> 1326 s, shuffle 3.67 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.61 GB, longest task 46 -> 18 s, peak JVM execution memory of a task 839 -> 270 MB.

@@ -105,7 +105,7 @@ def whole_term_frequency(files: DataFrame, long_document: int = LONG_DOCUMENT) -
 
 def inverted_index(files: DataFrame) -> DataFrame:
     """``word, postings`` with postings most frequent first."""
-    return ops.collect_postings(index_term_frequency(files))
+    return ops.collect_postings(whole_term_frequency(files))
 
 
 def inverted_index_job(files: DataFrame, output: str) -> DataFrame:

@@ -98,6 +98,14 @@ def test_postings_ordered_by_tf_then_byte_order(spark):
     assert [(p.doc, p.tf) for p in index["w"]] == [("é", 3), ("a", 2), ("b", 2), ("Z", 1)]
 
 
+def test_index_brings_short_documents_together_as_text(spark):
+    files = corpus(spark, {"b": "w w", "a": "w", "": "", "n": None})
+    index = text_jobs.inverted_index(files)
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+    assert [(r.word, [tuple(p) for p in r.postings]) for r in index.collect()] == [("w", [("b", 2), ("a", 1)])]
+
+
 def test_search_postings_counts_repeated_query_words_once(spark):
     tf = text_jobs.index_term_frequency(corpus(spark, GOLDEN_FILES))
     rows = ops.search_postings(tf, ["the", "the", "nothing", ""]).orderBy("word", "pos").collect()
