inverted_index_job: postings carry their count once while they are gathered

Symptom: The largest shuffle of the index moves every posting to its word with two copies of its count.
Evidence: Over 58 MB of corpus files it wrote 171 of 328 MB. Each posting held its count and the negated count that sorts the list.
Fix: Only the negated count is gathered; the published count is taken back from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1269 -> 1438 s, shuffle 3.67 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.61 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 839 -> 270 MB; at 6 GB of input CPU 6413 -> 4759 s, shuffle 18.08 -> 14.25 GB, spill 5.97 -> 0.00 GB, read 3.48 -> 9.68 GB, longest task 118 -> 32 s, peak JVM execution memory of a task 1378 -> 506 MB; with hot keys, at 1 GB of input CPU 1289 -> 1326 s, shuffle 3.67 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.61 GB, longest task 46 -> 18 s, peak JVM execution memory of a task 839 -> 270 MB.

@@ -70,14 +70,15 @@ def collect_postings(tf: DataFrame) -> DataFrame:
     """``word, postings``: each word's documents, most frequent first, ties by document name.
 
     Sorting on ``(-tf, doc)`` gives the order in one ``sort_array`` with natural struct
-    ordering; string comparison in Spark is UTF-8 byte order.
+    ordering; string comparison in Spark is UTF-8 byte order. The count is not carried a second
+    time: it is the negated sort key.
     """
-    keyed = F.struct((-F.col("tf")).alias("neg_tf"), F.col("doc"), F.col("tf"))
+    keyed = F.struct((-F.col("tf")).alias("neg_tf"), F.col("doc"))
     return tf.groupBy("word").agg(F.sort_array(F.collect_list(keyed)).alias("keyed")).select(
         "word",
-        F.transform("keyed", lambda p: F.struct(p["doc"].alias("doc"), p["tf"].alias("tf"))).alias(
-            "postings"
-        ),
+        F.transform(
+            "keyed", lambda p: F.struct(p["doc"].alias("doc"), (-p["neg_tf"]).alias("tf"))
+        ).alias("postings"),
     )
 
 

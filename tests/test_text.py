@@ -106,6 +106,17 @@ def test_index_brings_short_documents_together_as_text(spark):
     assert [(r.word, [tuple(p) for p in r.postings]) for r in index.collect()] == [("w", [("b", 2), ("a", 1)])]
 
 
+def test_postings_are_gathered_with_one_count_each(spark):
+    tf = spark.createDataFrame([("w", "a", 1), ("w", None, 1), ("w", "b", 3), (None, "a", 2)], "word string, doc string, tf bigint")
+    index = ops.collect_postings(tf)
+    assert index.schema["postings"].dataType.simpleString() == "array<struct<doc:string,tf:bigint>>"
+    assert {r.word: [tuple(p) for p in r.postings] for r in index.collect()} == {
+        "w": [("b", 3), (None, 1), ("a", 1)], None: [("a", 2)],
+    }
+    gathered = index._jdf.queryExecution().optimizedPlan().toString().split("collect_list(")[1].split(", 0, 0)")[0]
+    assert gathered.count("tf#") == 1
+
+
 def test_search_postings_counts_repeated_query_words_once(spark):
     tf = text_jobs.index_term_frequency(corpus(spark, GOLDEN_FILES))
     rows = ops.search_postings(tf, ["the", "the", "nothing", ""]).orderBy("word", "pos").collect()
