@@ -1,15 +1,17 @@
 """Incremental word counts and term frequencies over a stream of arriving corpus files.
 
 The corpus listing is read as a file stream. A path that arrives again is dropped by a
-streaming de-duplication on ``path`` (its state holds only the keys), and the counts live in
-the streaming aggregation's state store; the checkpoint folder makes both survive restarts, so
-no file is counted twice. Each micro-batch's updated counts are written to their own
-``epoch=<n>`` folder, replaced if the epoch is replayed, so the sink is idempotent; the current
-result is the newest value of every key across epochs.
+streaming de-duplication on ``path``, whose state holds only the keys; the checkpoint folder
+makes it survive restarts, so no file is counted twice. The new files of each micro-batch are
+counted on their own, and their counts are written to their own ``epoch=<n>`` folder, replaced if
+the epoch is replayed, so the sink is idempotent; the current result is the sum of every key's
+counts across epochs. No task holds counts of earlier batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from quarry.session import work_folder
 CORPUS_TABLE = "doc_files"
 
 
-def _changelog_sink(output: str):
+def _changelog_sink(output: str, count: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/epoch={epoch_id}")
+        count(batch).write.mode("overwrite").parquet(f"{output.rstrip('/')}/epoch={epoch_id}")
 
     return write
 
@@ -50,10 +52,10 @@ def corpus_stream(
     return files.select("path", "file_name", "body").dropDuplicates(["path"])
 
 
-def _run(updates: DataFrame, checkpoint: str, output: str) -> None:
+def _run(files: DataFrame, count: Callable[[DataFrame], DataFrame], checkpoint: str, output: str) -> None:
     query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_changelog_sink(output))
+        files.writeStream.outputMode("append")
+        .foreachBatch(_changelog_sink(output, count))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -62,7 +64,7 @@ def _run(updates: DataFrame, checkpoint: str, output: str) -> None:
 
 
 def latest_values(spark: SparkSession, output: str, keys: list[str], value: str) -> DataFrame:
-    """The newest value of every key in a changelog folder (``max_by`` over the epoch).
+    """The current value of every key in a changelog folder: the sum of its epochs' counts.
 
     An epoch holds every key once, so a changelog of a single epoch is returned as it is.
     """
@@ -70,7 +72,7 @@ def latest_values(spark: SparkSession, output: str, keys: list[str], value: str)
     oldest, newest = log.agg(F.min("epoch"), F.max("epoch")).first()
     if oldest == newest:
         return log.select(*keys, value)
-    return log.groupBy(*keys).agg(F.max_by(value, "epoch").alias(value))
+    return log.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def stream_word_counts(
@@ -79,7 +81,7 @@ def stream_word_counts(
 ) -> DataFrame:
     """Process every file available under ``source`` and return the current ``word, n``."""
     files = corpus_stream(spark, source, pattern, max_files_per_trigger)
-    _run(ops.count_tokens(ops.whitespace_tokens(files)), checkpoint, output)
+    _run(files, lambda new: ops.count_tokens(ops.whitespace_tokens(new)), checkpoint, output)
     return latest_values(spark, output, ["word"], "n")
 
 
@@ -89,7 +91,7 @@ def stream_term_frequency(
 ) -> DataFrame:
     """Process every file available under ``source`` and return the current ``word, doc, tf``."""
     files = corpus_stream(spark, source, pattern, max_files_per_trigger)
-    _run(ops.term_frequency(ops.index_tokens(files)), checkpoint, output)
+    _run(files, lambda new: ops.term_frequency(ops.index_tokens(new)), checkpoint, output)
     return latest_values(spark, output, ["word", "doc"], "tf")
 
 

@@ -28,6 +28,7 @@ def test_counts_continue_after_a_restart(spark, scratch):
     assert second == sorted(
         [("", "x", 1), ("cat", "x", 3), ("dog", "x", 1), ("hat", "x", 1), ("cat", None, 1)], key=str
     )
+    assert os.listdir(f"{checkpoint}/state") == ["0"]  # the known paths; counts are not kept in memory
 
 
 def test_changelog_of_one_epoch_is_not_shuffled(spark, scratch):
